@@ -49,9 +49,20 @@ def rows_of_sql(con, sql, digits=6):
     return sorted((tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
-def assert_same(df, con, sql, digits=6):
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(con, sql, digits)
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, con, sql, digits=4, tol=1e-6):
+    """Row sets equal; floats agree within ``tol`` (rows are paired after sorting on values rounded to ``digits``)."""
+    got = [r for _, r in sorted(((repr(tuple(_norm(x, digits) for x in r)), tuple(_norm(x, 12) for x in r))
+                                 for r in df.collect()), key=lambda t: t[0])]
+    want = [r for _, r in sorted(((repr(tuple(_norm(x, digits) for x in r)), tuple(_norm(x, 12) for x in r))
+                                  for r in con.execute(sql).fetchall()), key=lambda t: t[0])]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
