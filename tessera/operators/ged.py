@@ -140,16 +140,11 @@ def ged_label_table(spark, catalog: DataFrame, edges: DataFrame, path: str, n_sl
     if todo:
         sigs = cut_lineage(signature_multiplicity(edges))
         best = cut_lineage(best_substitution(pairs, sigs))
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            for s in todo:
-                part = pairs.filter(F.col("slice") == s)
-                h = _hausdorff_from(part, sigs, best)
-                rows = mirror_labels(h, part).withColumn("slice", F.lit(s))
-                rows.write.mode("overwrite").partitionBy("slice").parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        for s in todo:
+            part = pairs.filter(F.col("slice") == s)
+            h = _hausdorff_from(part, sigs, best)
+            rows = mirror_labels(h, part).withColumn("slice", F.lit(s))
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slice").parquet(path)
     return spark.read.parquet(path).select("i", "j", "ged")
 
 

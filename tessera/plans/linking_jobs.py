@@ -153,12 +153,7 @@ def write_link_results(spark: SparkSession, rows: DataFrame, path: str, n_bucket
         merged = cut_lineage(carried.select(*new.columns).unionByName(new))
     else:
         merged = new
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
     return spark.read.parquet(path).drop("bucket")
 
 
