@@ -198,45 +198,74 @@ _MATCH_SCHEMA = T.StructType([
 ])
 
 
-def _greedy_match(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Assign nodes of one pair by repeatedly taking the cheapest remaining (a, b).
+def _greedy_assign(fa: np.ndarray, fb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column indexes chosen by repeatedly taking the cheapest remaining (a, b).
 
     Cost of a substitution is the L1 distance of the node signatures; ties go
     to the smallest (a, b). The cheapest remaining entry is always the mutual
     best of its row and column, so this equals iterated mutual-best picking.
     """
-    i, j = int(pdf["i"].iloc[0]), int(pdf["j"].iloc[0])
-    left = pdf[pdf["side"] == 0].sort_values("node")
-    right = pdf[pdf["side"] == 1].sort_values("node")
-    if left.empty or right.empty:
-        return pd.DataFrame({"i": [], "j": [], "a": [], "b": []}).astype(
-            {"i": "int64", "j": "int64", "a": "int32", "b": "int32"})
-    fa = left[["self_loops", "n_in", "n_out"]].to_numpy(dtype=np.float64)
-    fb = right[["self_loops", "n_in", "n_out"]].to_numpy(dtype=np.float64)
     cost = np.abs(fa[:, None, :] - fb[None, :, :]).sum(axis=2)
     na, nb = cost.shape
-    out_a, out_b = [], []
+    rows, cols = [], []
     for _ in range(min(na, nb)):
-        k = int(np.argmin(cost))
-        r, c = divmod(k, nb)
-        out_a.append(int(left["node"].iloc[r]))
-        out_b.append(int(right["node"].iloc[c]))
+        r, c = divmod(int(np.argmin(cost)), nb)
+        rows.append(r)
+        cols.append(c)
         cost[r, :] = np.inf
         cost[:, c] = np.inf
-    n = len(out_a)
-    return pd.DataFrame({
-        "i": np.full(n, i, dtype=np.int64), "j": np.full(n, j, dtype=np.int64),
-        "a": np.array(out_a, dtype=np.int32), "b": np.array(out_b, dtype=np.int32),
-    })
+    return np.array(rows, dtype=np.int64), np.array(cols, dtype=np.int64)
+
+
+def _match_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Greedy matching of every pair in a frame sorted by (i, j, side, node)."""
+    pdf = pdf.sort_values(["i", "j", "side", "node"], kind="stable")
+    i, j = pdf["i"].to_numpy(), pdf["j"].to_numpy()
+    side, node = pdf["side"].to_numpy(), pdf["node"].to_numpy()
+    feats = pdf[["self_loops", "n_in", "n_out"]].to_numpy(dtype=np.float64)
+    starts = np.flatnonzero(np.r_[True, (i[1:] != i[:-1]) | (j[1:] != j[:-1])])
+    ends = np.r_[starts[1:], len(i)]
+    out_i, out_j, out_a, out_b = [], [], [], []
+    for s0, e0 in zip(starts, ends):
+        split = s0 + int(np.searchsorted(side[s0:e0], 1))
+        if split == s0 or split == e0:
+            continue
+        r, c = _greedy_assign(feats[s0:split], feats[split:e0])
+        out_a.append(node[s0:split][r])
+        out_b.append(node[split:e0][c])
+        out_i.append(np.full(len(r), i[s0]))
+        out_j.append(np.full(len(r), j[s0]))
+    def cat(xs: list, dt) -> np.ndarray:
+        return np.concatenate(xs).astype(dt) if xs else np.array([], dtype=dt)
+
+    return pd.DataFrame({"i": cat(out_i, np.int64), "j": cat(out_j, np.int64),
+                         "a": cat(out_a, np.int32), "b": cat(out_b, np.int32)})
+
+
+def _match_batches(batches):
+    """Match every pair of a partition; rows arrive sorted by pair, a pair may span two batches."""
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last_i, last_j = pdf["i"].iloc[-1], pdf["j"].iloc[-1]
+        tail = (pdf["i"] == last_i) & (pdf["j"] == last_j)
+        carry = pdf[tail]
+        done = pdf[~tail]
+        if len(done):
+            yield _match_pairs(done)
+    if carry is not None and len(carry):
+        yield _match_pairs(carry)
 
 
 def node_matching(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """(i, j, a, b): a one-to-one map from nodes of i to nodes of j for every pair.
 
-    A graph against itself gets the identity map. Other pairs ship only the
-    two node-signature lists (at most a few dozen rows) to one grouped
-    pandas call per pair; the groups are bounded by graph size and spread
-    over the cluster by the pair key.
+    A graph against itself gets the identity map. For other pairs the two
+    node-signature lists (bounded by graph size) are hash-partitioned by
+    pair, sorted, and matched in one vectorised pass per partition.
     """
     sig = node_signature(edges)
     p = pairs.select("i", "j")
@@ -247,7 +276,10 @@ def node_matching(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     cols = ["node", "self_loops", "n_in", "n_out"]
     side0 = other.join(sig.withColumnRenamed("gid", "i"), "i").select("i", "j", F.lit(0).alias("side"), *cols)
     side1 = other.join(sig.withColumnRenamed("gid", "j"), "j").select("i", "j", F.lit(1).alias("side"), *cols)
-    matched = side0.unionByName(side1).groupBy("i", "j").applyInPandas(_greedy_match, schema=_MATCH_SCHEMA)
+    # an explicit partition count keeps adaptive execution from merging the pairs into one Python worker
+    n_parts = 4 * pairs.sparkSession.sparkContext.defaultParallelism
+    rows = side0.unionByName(side1).repartition(n_parts, "i", "j").sortWithinPartitions("i", "j")
+    matched = rows.mapInPandas(_match_batches, schema=_MATCH_SCHEMA)
     return same.unionByName(matched)
 
 

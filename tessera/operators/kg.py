@@ -158,18 +158,17 @@ def phrase_vectors(phrases: DataFrame, vectors: DataFrame) -> DataFrame:
     """(phrase, vec, known): sum of word vectors of the lower-cased phrase; known = every word has one.
 
     The cosine of two mean vectors equals that of the sums, so sums are kept.
+    The sum is one aggregate per vector channel, combined map-side.
     """
     words = phrases.select("phrase").distinct().select(
-        "phrase", F.posexplode(F.filter(F.split(F.lower("phrase"), r"\s+"), lambda t: t != "")).alias("pos", "word"))
+        "phrase", F.explode(F.filter(F.split(F.lower("phrase"), r"\s+"), lambda t: t != "")).alias("word"))
     v = vectors.select("word", "vec")
+    width = v.agg(F.max(F.size("vec"))).first()[0] or 0
     v = F.broadcast(v) if _small(v) else v
     j = words.join(v, "word", "left")
-    dims = j.select("phrase", "pos", F.posexplode("vec").alias("k", "x"))
-    sums = dims.groupBy("phrase", "k").agg(F.sum("x").alias("x"))
-    vec = sums.groupBy("phrase").agg(F.array_sort(F.collect_list(F.struct("k", "x"))).alias("_kv")).select(
-        "phrase", F.transform("_kv", lambda e: e["x"]).alias("vec"))
-    flags = j.groupBy("phrase").agg((F.count(F.lit(1)) == F.count("vec")).alias("known"))
-    return flags.join(vec, "phrase", "left")
+    return j.groupBy("phrase").agg(
+        (F.count(F.lit(1)) == F.count("vec")).alias("known"),
+        F.array(*[F.sum(F.col("vec")[c]) for c in range(width)]).alias("vec"))
 
 
 def cosine(a: F.Column, b: F.Column) -> F.Column:

@@ -418,3 +418,65 @@ SELECT host, 'suspicious' AS kind, count(*) AS n_graphs, CAST(round_even(avg(nn)
        max(nn) AS max_nodes, min(nn) AS min_nodes
 FROM sizes GROUP BY host
 """
+
+
+# ------------------------------------------------------- greedy IOC cover
+
+def _cover_host(pdf):
+    """Greedy indicator cover of one host; yields (host, graph_no, root) for every emitted subgraph.
+
+    Indicators are taken rarest first; each node of the current indicator
+    adds its ego network to the subgraph under construction and covers every
+    indicator with a node inside it. While indicators remain uncovered, the
+    first one is marked covered and its nodes extend the current subgraph
+    (depth first); when none remain, the subgraph so far is emitted. The
+    covered set is shared by the whole search, as in the original method.
+    """
+    import pandas as pd
+
+    host = pdf["host"].iloc[0]
+    order = pdf.drop_duplicates("ioc").sort_values("ioc_rank")["ioc"].tolist()
+    nodes_of = {i: sorted(g["node_id"].tolist()) for i, g in pdf.groupby("ioc")}
+    cover = {r: set(c) for r, c in zip(pdf["node_id"], pdf["covers"])}
+    covered = {order[0]} if order else set()
+    out_graph, out_root = [], []
+    emitted = 0
+    stack = [(nodes_of.get(order[0], []) if order else [], 0, [])]
+    while stack:
+        nodes, k, path = stack.pop()
+        if k >= len(nodes):
+            continue
+        node = nodes[k]
+        local = path + [node]
+        stack.append((nodes, k + 1, local))
+        covered |= cover.get(node, set())
+        remain = [i for i in order if i not in covered]
+        if not remain:
+            out_graph += [emitted] * len(local)
+            out_root += local
+            emitted += 1
+        else:
+            covered.add(remain[0])
+            stack.append((nodes_of[remain[0]], 0, local))
+    return pd.DataFrame({"host": [host] * len(out_root), "graph_no": out_graph, "root": out_root})
+
+
+def suspicious_subgraphs(links: DataFrame, nodes: DataFrame, iocs: DataFrame) -> DataFrame:
+    """Subgraphs emitted by the greedy indicator cover, as (host, graph_no, link_id, source, target, link_key).
+
+    Spark computes the ego networks of every matched node and, per root, the
+    indicators whose nodes lie inside its network. Only that compact table
+    (one row per matched node and indicator) reaches the per-host search;
+    the emitted root lists are joined back to the ego edges in Spark.
+    """
+    ego = suspicious_ego_networks(links, nodes, iocs)
+    hits = node_ioc_matches(nodes, iocs)
+    inside = network_nodes(ego, "root").join(hits, ["host", "node_id"]).groupBy("host", "root").agg(
+        F.collect_set("ioc").alias("covers"))
+    rank = ioc_match_counts(nodes, iocs).select("host", "ioc", F.col("first_rank").alias("ioc_rank"))
+    entries = hits.join(rank, ["host", "ioc"]).join(
+        inside.withColumnRenamed("root", "node_id"), ["host", "node_id"], "left").select(
+        "host", "ioc", "ioc_rank", "node_id", F.coalesce("covers", F.array().cast("array<string>")).alias("covers"))
+    members = entries.groupBy("host").applyInPandas(_cover_host, schema="host string, graph_no long, root string")
+    return members.join(ego, ["host", "root"]).select(
+        "host", "graph_no", "link_id", "source", "target", "link_key").distinct()

@@ -78,3 +78,26 @@ def test_substring_trigram_path(spark):
     small = {(r.t, r.p) for r in substring_matches(texts, "t", pats, "p").collect()}
     big = {(r.t, r.p) for r in substring_matches(texts, "t", pats, "p", max_broadcast=0).collect()}
     assert small == big == {("abcdef", "cde"), ("abcdef", "ab"), ("xyz", "yz"), ("zzab", "ab"), ("abcdef", "bcdef")}
+
+
+def test_greedy_cover_small_case():
+    import pandas as pd
+    # Invented host with three indicators: A (1 node), B (2 nodes), C (2 nodes).
+    pdf = pd.DataFrame({
+        "host": ["h"] * 5, "ioc": ["A", "B", "B", "C", "C"], "ioc_rank": [1, 2, 2, 3, 3],
+        "node_id": ["a1", "b1", "b2", "c1", "c2"],
+        "covers": [["A", "B"], ["B"], ["B", "C"], ["C"], ["C"]],
+    })
+    out = prov._cover_host(pdf)
+    graphs = out.groupby("graph_no")["root"].apply(list).to_dict()
+    # a1 covers A and B; C remains, so C's nodes extend the path; the first emit is [a1, c1], the next [a1, c1, c2]
+    assert graphs[0] == ["a1", "c1"] and graphs[1] == ["a1", "c1", "c2"]
+    assert len(graphs) == 2
+
+
+def test_suspicious_subgraphs_edges_come_from_ego_networks(spark, sf01):
+    t = Tables(spark, sf01)
+    sub = prov.suspicious_subgraphs(t.prov_links, t.prov_nodes, t.ioc_entries)
+    ego = prov.suspicious_ego_networks(t.prov_links, t.prov_nodes, t.ioc_entries)
+    assert sub.count() > 0
+    assert sub.select("host", "link_id").subtract(ego.select("host", "link_id")).count() == 0
