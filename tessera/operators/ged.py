@@ -17,6 +17,8 @@ signature multiplicities instead of nodes:
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -443,3 +445,108 @@ SELECT p.i, p.j, p.score, -ln(p.score) AS nged,
        CAST(round_even(-ln(p.score) * (coalesce(a.n, 0) + coalesce(b.n, 0)) / 2.0, 0) AS BIGINT) AS predicted_ged
 FROM p LEFT JOIN nc a ON a.gid = p.i LEFT JOIN nc b ON b.gid = p.j
 """
+
+
+# ------------------------------------------------------------- label costs
+
+class EditCosts:
+    """Edit costs for labelled edges and unlabelled nodes.
+
+    ``edge_sub`` maps (label, label) to a substitution cost (same label costs
+    0, a missing pair costs ``default_sub``); ``edge_ins`` and ``edge_del`` map
+    a label to its cost (missing labels cost ``default_edge``). Cost tables
+    are bounded by the label vocabulary and are inlined into the plan.
+    """
+
+    def __init__(self, node_ins: float = 1.0, node_del: float = 1.0, edge_ins: dict | None = None,
+                 edge_del: dict | None = None, edge_sub: dict | None = None, default_edge: float = 1.0,
+                 default_sub: float = 1.0):
+        self.node_ins, self.node_del = node_ins, node_del
+        self.edge_ins, self.edge_del = edge_ins or {}, edge_del or {}
+        self.edge_sub = {f"{a}\u0001{b}": v for (a, b), v in (edge_sub or {}).items()}
+        self.default_edge, self.default_sub = default_edge, default_sub
+
+    def _lookup(self, table: dict, key: F.Column, default: float) -> F.Column:
+        if not table:
+            return F.lit(default)
+        m = F.from_json(F.lit(json.dumps(table)), "map<string,double>")
+        return F.coalesce(F.element_at(m, key), F.lit(default))
+
+    def ins(self, label: F.Column) -> F.Column:
+        return self._lookup(self.edge_ins, label, self.default_edge)
+
+    def dele(self, label: F.Column) -> F.Column:
+        return self._lookup(self.edge_del, label, self.default_edge)
+
+    def sub(self, a: F.Column, b: F.Column) -> F.Column:
+        other = self._lookup(self.edge_sub, F.concat(a, F.lit("\u0001"), b), self.default_sub)
+        return F.when(a == b, F.lit(0.0)).otherwise(other)
+
+    def min_edge(self) -> float:
+        vals = [self.default_edge, *self.edge_ins.values(), *self.edge_del.values()]
+        return float(min(vals))
+
+
+def incident_labels(edges: DataFrame) -> DataFrame:
+    """(gid, node, inc, degree): incident edge counts by (category, label); category 0 self, 1 in, 2 out."""
+    loop = F.col("src") == F.col("dst")
+    outs = edges.select("gid", F.col("src").alias("node"), F.when(loop, 0).otherwise(2).alias("t"), "relation")
+    ins = edges.filter(~loop).select("gid", F.col("dst").alias("node"), F.lit(1).alias("t"), "relation")
+    c = outs.unionByName(ins).groupBy("gid", "node", "t", F.col("relation").alias("l")).agg(
+        F.count(F.lit(1)).cast("double").alias("c"))
+    return c.groupBy("gid", "node").agg(
+        F.collect_list(F.struct("t", "l", "c")).alias("inc"), F.sum("c").alias("degree"))
+
+
+def ged_label_costs(pairs: DataFrame, edges: DataFrame, costs: EditCosts | None = None) -> DataFrame:
+    """Hausdorff lower bound of GED under label-dependent edge costs: (i, j, ged, n_i, n_j).
+
+    Same construction as the unit-cost bound: a node's substitution cost is
+    a quarter of the Hausdorff distance of its incident edge sets (each edge
+    matched to its cheapest same-category counterpart at half the
+    substitution cost, or inserted/deleted), bounded below by the degree
+    difference times the cheapest edge cost; a node is deleted or inserted
+    with its incident edges at half cost. Node pairs are formed per graph
+    pair by an equi-join on the pair, bounded by the two graphs' sizes.
+    """
+    k = costs or EditCosts()
+    inc = incident_labels(edges)
+
+    def del_cost(arr: str) -> F.Column:
+        return k.node_del + F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x["c"] * k.dele(x["l"]) / 2)
+
+    def ins_cost(arr: str) -> F.Column:
+        return k.node_ins + F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x["c"] * k.ins(x["l"]) / 2)
+
+    def side(own: str, other: str, own_cost, flip: bool) -> F.Column:
+        def cheapest(x):
+            cands = F.transform(F.filter(other, lambda y: y["t"] == x["t"]),
+                                lambda y: (k.sub(y["l"], x["l"]) if flip else k.sub(x["l"], y["l"])) / 2)
+            return F.least(own_cost(x["l"]), F.array_min(cands))
+        return F.aggregate(own, F.lit(0.0), lambda acc, x: acc + x["c"] * cheapest(x))
+
+    a = inc.select(F.col("gid").alias("i"), F.col("node").alias("a"), F.col("inc").alias("ia"), F.col("degree").alias("da"))
+    b = inc.select(F.col("gid").alias("j"), F.col("node").alias("b"), F.col("inc").alias("ib"), F.col("degree").alias("db"))
+    p = pairs.select("i", "j")
+    nn = p.join(a, "i").join(b, "j")
+    he = side("ia", "ib", k.dele, False) + side("ib", "ia", k.ins, True)
+    sc = 0.25 * F.greatest(he, F.abs(F.col("da") - F.col("db")) * k.min_edge())
+    nn = nn.withColumn("sc", sc)
+    ca = nn.groupBy("i", "j", "a").agg(F.min("sc").alias("m")).join(a, ["i", "a"]).groupBy("i", "j").agg(
+        F.sum(F.least(del_cost("ia"), F.col("m"))).alias("c_i"))
+    cb = nn.groupBy("i", "j", "b").agg(F.min("sc").alias("m")).join(b, ["j", "b"]).groupBy("i", "j").agg(
+        F.sum(F.least(ins_cost("ib"), F.col("m"))).alias("c_j"))
+    counts = inc.groupBy("gid").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    alone_i = p.join(a, "i").join(b.select("j").distinct(), "j", "left_anti").groupBy("i", "j").agg(
+        F.sum(del_cost("ia")).alias("ai"))
+    alone_j = p.join(b, "j").join(a.select("i").distinct(), "i", "left_anti").groupBy("i", "j").agg(
+        F.sum(ins_cost("ib")).alias("aj"))
+    out = (p.join(ca, ["i", "j"], "left").join(cb, ["i", "j"], "left").join(alone_i, ["i", "j"], "left")
+           .join(alone_j, ["i", "j"], "left")
+           .join(counts.select(F.col("gid").alias("i"), F.col("n").alias("n_i")), "i", "left")
+           .join(counts.select(F.col("gid").alias("j"), F.col("n").alias("n_j")), "j", "left"))
+    n_i, n_j = F.coalesce("n_i", F.lit(0)), F.coalesce("n_j", F.lit(0))
+    total = sum(F.coalesce(c, F.lit(0.0)) for c in ["c_i", "c_j", "ai", "aj"])
+    node_min = min(k.node_ins, k.node_del)
+    return out.select("i", "j", F.greatest(F.abs(n_i - n_j) * node_min, total).cast("double").alias("ged"),
+                      n_i.cast("int").alias("n_i"), n_j.cast("int").alias("n_j"))

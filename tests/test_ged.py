@@ -109,3 +109,20 @@ def test_label_table_resumes(spark, sf01, tmp_path):
     again = sorted(ged.ged_label_table(spark, t.graph_catalog, t.graph_edges, path, n_slices=4).collect())
     assert rows == again
     assert full.groupBy("i", "j").count().filter("count > 1").count() == 0
+
+
+def test_label_costs_reduce_to_unit_bound(spark, sf01):
+    t = Tables(spark, sf01)
+    pairs = ged.ged_pairs(t.graph_catalog)
+    unit = {(r.i, r.j): r.ged for r in ged.ged_hausdorff(pairs, t.graph_edges).collect()}
+    rels = [r.relation for r in t.graph_edges.select("relation").distinct().collect()]
+    free = ged.EditCosts(edge_sub={(a, b): 0.0 for a in rels for b in rels})
+    blind = {(r.i, r.j): r.ged for r in ged.ged_label_costs(pairs, t.graph_edges, free).collect()}
+    assert blind.keys() == unit.keys()
+    assert all(abs(blind[k] - unit[k]) < 1e-9 for k in unit)
+    aware = {(r.i, r.j): r.ged for r in ged.ged_label_costs(pairs, t.graph_edges).collect()}
+    assert all(aware[k] >= unit[k] - 1e-9 for k in unit)
+    assert all(aware[(g, g)] == 0.0 for (g, h) in unit if g == h)
+    dear = ged.EditCosts(node_ins=2.0, node_del=2.0, default_edge=3.0, default_sub=4.0)
+    scaled = {(r.i, r.j): r.ged for r in ged.ged_label_costs(pairs, t.graph_edges, dear).collect()}
+    assert all(scaled[k] >= aware[k] - 1e-9 for k in unit)
