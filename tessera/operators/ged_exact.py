@@ -1,0 +1,252 @@
+"""Exact graph edit distance for labelled pairs of small graphs, under unit costs.
+
+Costs are those of the bound operators in :mod:`tessera.operators.ged`: node
+and edge insertion and deletion cost 1, substitution is free. With these
+costs an optimal edit path maps every node of the smaller graph, so with
+``n1 <= n2`` nodes and edge-count matrices ``A1``, ``A2``
+
+    GED = (n2 - n1) + E1 + E2 - 2 * max over injections f of
+          sum over (u, v) of min(A1[u, v], A2[f(u), f(v)]).
+
+The job settles what it can with Spark alone: the Hausdorff lower bound and
+the greedy-matching upper bound are computed for every pair, and a pair whose
+bounds meet is exact. Only the remaining pairs ship their two edge-count
+lists (bounded by graph size) to a grouped pandas call that runs a
+depth-first branch and bound over node injections. The search is exact:
+
+* the optimistic completion bound splits the undecided edges into
+  decided-to-undecided, undecided-to-decided and undecided-to-undecided
+  classes, each bounded by the smaller of its two sides;
+* structurally equivalent nodes (same self-loops, same edges to every other
+  node, symmetric edges between them) are interchangeable: in the larger
+  graph only the smallest free node of each class is tried, and in the
+  smaller graph the members of a class, which are searched consecutively,
+  take increasing images.
+
+The search stops after ``max_expansions`` search nodes for one pair; that
+pair then keeps ``ged`` null (not solved) with its best lower and upper
+bound, the same convention as logged distances. The budget counts work,
+not time, so reruns and task retries give the same rows.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tessera.operators import ged
+from tessera.session import cut_lineage
+
+# Search nodes expanded per pair before the pair is reported unsolved.
+DEFAULT_MAX_EXPANSIONS = 5_000
+
+_EXACT_SCHEMA = T.StructType([
+    T.StructField("i", T.LongType()), T.StructField("j", T.LongType()),
+    T.StructField("ged", T.DoubleType()), T.StructField("lower", T.DoubleType()),
+    T.StructField("upper", T.DoubleType()), T.StructField("expansions", T.LongType()),
+])
+
+
+def twin_classes(a: np.ndarray) -> np.ndarray:
+    """Class id per node; nodes of one class can be swapped by an automorphism."""
+    n = a.shape[0]
+    cls = np.full(n, -1, dtype=np.int64)
+    diag = np.diag(a)
+    for x in range(n):
+        if cls[x] >= 0:
+            continue
+        cls[x] = x
+        for y in range(x + 1, n):
+            if cls[y] >= 0 or diag[x] != diag[y] or a[x, y] != a[y, x]:
+                continue
+            keep = np.ones(n, dtype=bool)
+            keep[[x, y]] = False
+            if np.array_equal(a[x, keep], a[y, keep]) and np.array_equal(a[keep, x], a[keep, y]):
+                cls[y] = x
+    return cls
+
+
+def search_order(a: np.ndarray, cls: np.ndarray) -> list[int]:
+    """Nodes of the smaller graph in search order: most connected to the placed
+    nodes first (then by degree), each node followed at once by its class."""
+    n = a.shape[0]
+    und = a + a.T
+    deg = und.sum(axis=1)
+    placed = np.zeros(n, dtype=bool)
+    link = np.zeros(n, dtype=und.dtype)
+    order: list[int] = []
+    while len(order) < n:
+        score = np.where(placed, -1, link * (2 * int(deg.max()) + 2) + deg)
+        x = int(np.argmax(score))
+        for y in [x] + [int(v) for v in np.flatnonzero((cls == cls[x]) & ~placed) if v != x]:
+            placed[y] = True
+            order.append(y)
+            link += und[:, y]
+    return order
+
+
+def _sorted_min_sum(a: np.ndarray, b: np.ndarray) -> float:
+    """Largest sum of min(a[k], b[f(k)]) over injections f: both sorted descending, paired in order."""
+    k = min(len(a), len(b))
+    if k == 0:
+        return 0.0
+    return float(np.minimum(np.sort(a)[::-1][:k], np.sort(b)[::-1][:k]).sum())
+
+
+def exact_overlap_search(a1: np.ndarray, a2: np.ndarray, best_cost: float,
+                         lower: float, max_expansions: int) -> tuple[float, float, bool, int]:
+    """Exact GED of edge-count matrices ``a1`` (n1 x n1) and ``a2`` (n2 x n2), n1 <= n2.
+
+    ``best_cost`` is a known upper bound (an achievable cost), ``lower`` a
+    known lower bound. Returns (best cost found, lower bound, solved, expansions).
+    """
+    a1 = a1.astype(np.float64)
+    a2 = a2.astype(np.float64)
+    n1, n2 = a1.shape[0], a2.shape[0]
+    base = float((n2 - n1) + a1.sum() + a2.sum())
+    cls1, cls2 = twin_classes(a1), twin_classes(a2)
+    order = search_order(a1, cls1)
+    same_as_prev = [t > 0 and cls1[order[t]] == cls1[order[t - 1]] for t in range(n1)]
+    by_class = np.argsort(cls2, kind="stable")
+    class_of = cls2[by_class]
+    diag1, diag2 = np.diag(a1), np.diag(a2)
+    idx2 = np.arange(n2)
+
+    phi = np.full(n1, -1, dtype=np.int64)
+    free = np.ones(n2, dtype=bool)
+    rem = np.ones(n1, dtype=bool)
+    # edge counts from / to the undecided nodes (rows of every node), kept incrementally
+    s = {"o1": a1.sum(axis=1), "i1": a1.sum(axis=0), "o2": a2.sum(axis=1), "i2": a2.sum(axis=0),
+         "rr1": float(a1.sum()), "ff2": float(a2.sum())}
+    state = {"best": float(best_cost), "exp": 0, "stopped": False}
+
+    root_bound = base - 2.0 * min(_sorted_min_sum(s["o1"], s["o2"]), _sorted_min_sum(s["i1"], s["i2"]))
+    lower = max(lower, root_bound)
+
+    def expand(t: int, overlap: float) -> None:
+        if state["best"] <= lower or state["stopped"]:
+            return
+        if t == n1:
+            cost = base - 2.0 * overlap
+            if cost < state["best"]:
+                state["best"] = cost
+            return
+        state["exp"] += 1
+        if state["exp"] > max_expansions:
+            state["stopped"] = True
+            return
+        a = order[t]
+        cand = free.copy()
+        if same_as_prev[t]:
+            cand &= idx2 > phi[order[t - 1]]
+        hit = np.flatnonzero(cand[by_class])
+        if not len(hit):
+            return
+        grp = class_of[hit]
+        xs = by_class[hit[np.r_[True, grp[1:] != grp[:-1]]]]
+
+        # remove a from the undecided side of the smaller graph
+        rem[a] = False
+        rr_old = s["rr1"]
+        o1, i1 = s["o1"], s["i1"]
+        o1 -= a1[:, a]
+        i1 -= a1[a, :]
+        rr1 = rr_old - o1[a] - i1[a] - a1[a, a]
+        s["rr1"] = rr1
+
+        assigned = order[:t]
+        imgs = phi[assigned]
+        delta = np.minimum(diag1[a], diag2[xs])
+        fut = np.minimum(o1[a], s["o2"][xs] - diag2[xs]) + np.minimum(i1[a], s["i2"][xs] - diag2[xs])
+        if t:
+            sub = a2[xs]
+            delta = delta + np.minimum(a1[a, assigned], sub[:, imgs]).sum(axis=1)
+            delta = delta + np.minimum(a1[assigned, a], a2[imgs][:, xs].T).sum(axis=1)
+            c2o = s["o2"][imgs][None, :] - a2[imgs][:, xs].T
+            c2i = s["i2"][imgs][None, :] - sub[:, imgs]
+            fut = fut + np.minimum(o1[assigned][None, :], c2o).sum(axis=1)
+            fut = fut + np.minimum(i1[assigned][None, :], c2i).sum(axis=1)
+        e2_ff = s["ff2"] - s["o2"][xs] - s["i2"][xs] + diag2[xs]
+        rr = min(rr1, _sorted_min_sum(o1[rem], s["o2"][free]), _sorted_min_sum(i1[rem], s["i2"][free]))
+        fut = fut + np.minimum(rr, e2_ff)
+
+        gain = delta + fut
+        ff_old = s["ff2"]
+        for k in np.argsort(-gain, kind="stable"):
+            if base - 2.0 * (overlap + gain[k]) >= state["best"] or state["stopped"]:
+                break
+            x = int(xs[k])
+            phi[a] = x
+            free[x] = False
+            s["o2"] -= a2[:, x]
+            s["i2"] -= a2[x, :]
+            s["ff2"] = float(e2_ff[k])
+            expand(t + 1, overlap + float(delta[k]))
+            s["ff2"] = ff_old
+            s["o2"] += a2[:, x]
+            s["i2"] += a2[x, :]
+            free[x] = True
+            phi[a] = -1
+        o1 += a1[:, a]
+        i1 += a1[a, :]
+        s["rr1"] = rr_old
+        rem[a] = True
+
+    expand(0, 0.0)
+    solved = not state["stopped"]
+    best = state["best"]
+    return best, (best if solved else lower), solved, state["exp"]
+
+
+def _solve_pair(pdf: pd.DataFrame, max_expansions: int) -> pd.DataFrame:
+    i, j = int(pdf["i"].iloc[0]), int(pdf["j"].iloc[0])
+    lower, upper = float(pdf["lower"].iloc[0]), float(pdf["upper"].iloc[0])
+    mats = []
+    for side in (0, 1):
+        part = pdf[pdf["side"] == side]
+        nodes = np.unique(np.concatenate([part["src"].to_numpy(), part["dst"].to_numpy()]))
+        m = np.zeros((len(nodes), len(nodes)), dtype=np.int64)
+        np.add.at(m, (np.searchsorted(nodes, part["src"].to_numpy()),
+                      np.searchsorted(nodes, part["dst"].to_numpy())), part["c"].to_numpy())
+        mats.append(m)
+    a1, a2 = sorted(mats, key=lambda m: m.shape[0])
+    best, low, solved, n_exp = exact_overlap_search(a1, a2, upper, lower, max_expansions)
+    return pd.DataFrame({"i": [i], "j": [j], "ged": [best if solved else None], "lower": [low],
+                         "upper": [best], "expansions": [n_exp]})
+
+
+def ged_exact(pairs: DataFrame, edges: DataFrame, max_expansions: int = DEFAULT_MAX_EXPANSIONS) -> DataFrame:
+    """Exact unit-cost GED per pair: (i, j, ged, lower, upper, solved, expansions).
+
+    ``ged`` is the exact distance, or null when the pair's search ran out of
+    budget; ``lower`` and ``upper`` bracket it and are equal when solved.
+    """
+    p = pairs.select("i", "j")
+    low = ged.ged_hausdorff(p, edges).select("i", "j", F.col("ged").alias("lower"))
+    up = ged.matching_cost(p, edges, cut_lineage(ged.node_matching(p, edges)))
+    bounds = cut_lineage(p.join(low, ["i", "j"], "left").join(up, ["i", "j"], "left").select(
+        "i", "j", F.coalesce("lower", F.lit(0.0)).alias("lower"), "upper"))
+
+    settled = bounds.filter((F.col("i") == F.col("j")) | (F.col("upper") <= F.col("lower"))).select(
+        "i", "j", F.when(F.col("i") == F.col("j"), 0.0).otherwise(F.col("upper")).alias("ged"),
+        F.when(F.col("i") == F.col("j"), 0.0).otherwise(F.col("upper")).alias("lower"),
+        F.when(F.col("i") == F.col("j"), 0.0).otherwise(F.col("upper")).alias("upper"),
+        F.lit(0).cast("long").alias("expansions"))
+    open_ = bounds.filter((F.col("i") != F.col("j")) & (F.col("upper") > F.col("lower")))
+
+    cnt = edges.groupBy("gid", "src", "dst").agg(F.count(F.lit(1)).alias("c"))
+    side0 = open_.join(cnt.withColumnRenamed("gid", "i"), "i").select(
+        "i", "j", "lower", "upper", F.lit(0).alias("side"), "src", "dst", "c")
+    side1 = open_.join(cnt.withColumnRenamed("gid", "j"), "j").select(
+        "i", "j", "lower", "upper", F.lit(1).alias("side"), "src", "dst", "c")
+    # an explicit partition count keeps adaptive execution from packing every
+    # open pair into one Python worker: each pair is a separate search
+    n_parts = 4 * pairs.sparkSession.sparkContext.defaultParallelism
+    rows = side0.unionByName(side1).repartition(n_parts, "i", "j")
+    solved = rows.groupBy("i", "j").applyInPandas(
+        lambda pdf: _solve_pair(pdf, max_expansions), schema=_EXACT_SCHEMA)
+    out = settled.unionByName(solved)
+    return out.select("i", "j", "ged", "lower", "upper", F.col("ged").isNotNull().alias("solved"), "expansions")

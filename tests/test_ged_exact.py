@@ -1,0 +1,81 @@
+"""Exact edit distance: the Spark job against brute force over every node injection."""
+
+import itertools
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from tessera.operators import ged_exact
+
+
+def brute_force_ged(a1: np.ndarray, a2: np.ndarray) -> float:
+    """Unit-cost GED by trying every partial node map (deletions and insertions included)."""
+    n1, n2 = len(a1), len(a2)
+    best = None
+    for k in range(min(n1, n2) + 1):
+        for left in itertools.combinations(range(n1), k):
+            for right in itertools.permutations(range(n2), k):
+                f = dict(zip(left, right))
+                cost = (n1 - k) + (n2 - k)
+                covered = np.zeros_like(a2)
+                for u in range(n1):
+                    for v in range(n1):
+                        if u in f and v in f:
+                            cost += abs(int(a1[u, v]) - int(a2[f[u], f[v]]))
+                            covered[f[u], f[v]] = 1
+                        else:
+                            cost += int(a1[u, v])
+                cost += int((a2 * (1 - covered)).sum())
+                best = cost if best is None or cost < best else best
+    return float(best)
+
+
+def matrix(edges: list[tuple[int, int]]) -> np.ndarray:
+    nodes = sorted({x for e in edges for x in e})
+    m = np.zeros((len(nodes), len(nodes)), dtype=np.int64)
+    for s, d in edges:
+        m[nodes.index(s), nodes.index(d)] += 1
+    return m
+
+
+# small graphs with self-loops, parallel edges, twins and sparse node numbers
+GRAPHS = {
+    1: [(0, 1), (0, 2), (0, 3), (0, 4)],
+    2: [(0, 1), (0, 2), (0, 3), (1, 1), (2, 0)],
+    3: [(5, 7), (7, 9), (9, 5), (5, 7)],
+    4: [(1, 2), (2, 3), (3, 4), (4, 1), (2, 2), (2, 2)],
+    5: [(0, 1), (1, 0), (2, 3), (3, 2), (4, 4)],
+    6: [(3, 3)],
+}
+
+
+def test_search_matches_brute_force():
+    for g, h in itertools.combinations_with_replacement(GRAPHS, 2):
+        a, b = sorted([matrix(GRAPHS[g]), matrix(GRAPHS[h])], key=len)
+        want = brute_force_ged(a, b)
+        got, low, solved, _ = ged_exact.exact_overlap_search(a, b, want + 3.0, 0.0, 10**6)
+        assert solved and got == want and low == want, (g, h)
+
+
+def test_job_matches_brute_force(spark):
+    rows = [(g, e, s, d, "read") for g, es in GRAPHS.items() for e, (s, d) in enumerate(es)]
+    edges = spark.createDataFrame(rows, "gid long, eid int, src int, dst int, relation string")
+    pairs = spark.createDataFrame(
+        [(i, j) for i, j in itertools.combinations_with_replacement(GRAPHS, 2)], "i long, j long")
+    out = {(r.i, r.j): r for r in ged_exact.ged_exact(pairs, edges).collect()}
+    assert len(out) == pairs.count()
+    for (i, j), r in out.items():
+        want = brute_force_ged(matrix(GRAPHS[i]), matrix(GRAPHS[j]))
+        assert r.solved and r.ged == want and r.lower <= want <= r.upper, (i, j, r)
+
+
+def test_budget_leaves_null_with_bounds(spark, sf01):
+    from tessera.operators import ged
+    from tessera.sources.tables import Tables
+    t = Tables(spark, sf01)
+    pairs = ged.ged_pairs(t.graph_catalog)
+    out = ged_exact.ged_exact(pairs, t.graph_edges, max_expansions=50)
+    assert out.count() == pairs.count()
+    assert out.filter(F.col("lower") > F.col("upper")).count() == 0
+    assert out.filter(F.col("solved") != (F.col("lower") == F.col("upper"))).count() == 0
+    assert out.filter((F.col("i") == F.col("j")) & (F.col("ged") != 0)).count() == 0
