@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.matching import substring_matches
+from tessera.functions.ranking import global_positions
 from tessera.session import cut_lineage
 
 # The 14 event relations of the provenance log, in model index order.
@@ -422,61 +423,103 @@ FROM sizes GROUP BY host
 
 # ------------------------------------------------------- greedy IOC cover
 
-def _cover_host(pdf):
-    """Greedy indicator cover of one host; yields (host, graph_no, root) for every emitted subgraph.
-
-    Indicators are taken rarest first; each node of the current indicator
-    adds its ego network to the subgraph under construction and covers every
-    indicator with a node inside it. While indicators remain uncovered, the
-    first one is marked covered and its nodes extend the current subgraph
-    (depth first); when none remain, the subgraph so far is emitted. The
-    covered set is shared by the whole search, as in the original method.
+def cover_descent(firsts: DataFrame) -> DataFrame:
+    """(host, level, ioc, depth): the indicators the greedy cover descends into, per host.
+
+    The cover takes indicators rarest first. The first node of the current
+    indicator adds the indicators inside its ego network to the covered set;
+    while some remain, the first remaining one is marked covered and the
+    search descends into its nodes. Every descent covers one more indicator,
+    so the path has at most one level per indicator. ``firsts`` holds, per
+    host and indicator, the indicator's cover order and the indicators inside
+    the ego network of its first node; the walk is a fold over that short
+    list, evaluated per host inside the JVM.
+    """
+    per_host = firsts.groupBy("host").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("ioc_rank", "ioc"))), lambda x: x["ioc"]).alias("order"),
+        F.map_from_entries(F.collect_list(F.struct("ioc", "covers"))).alias("covers"))
+    order, covers = F.col("order"), F.col("covers")
+    empty = F.array().cast("array<string>")
+
+    def step(state, _):
+        cur = F.element_at(state["path"], -1)
+        now = F.array_union(state["covered"], F.coalesce(F.element_at(covers, cur), empty))
+        remain = F.filter(order, lambda o: ~F.array_contains(now, o))
+        nxt = F.element_at(remain, 1)
+        return (F.when(state["done"], state)
+                .when(F.size(remain) == 0, F.struct(now.alias("covered"), state["path"].alias("path"),
+                                                    F.lit(True).alias("done")))
+                .otherwise(F.struct(F.array_union(now, F.array(nxt)).alias("covered"),
+                                    F.concat(state["path"], F.array(nxt)).alias("path"),
+                                    F.lit(False).alias("done"))))
+
+    first = F.slice(order, 1, 1)
+    init = F.struct(first.alias("covered"), first.alias("path"), F.lit(False).alias("done"))
+    walk = per_host.select("host", F.aggregate(F.sequence(F.lit(1), F.size(order)), init, step)["path"].alias("path"))
+    return walk.select("host", F.posexplode("path").alias("level", "ioc"), F.size("path").alias("depth")).select(
+        "host", (F.col("level") + 1).cast("int").alias("level"), "ioc", F.col("depth").cast("int").alias("depth"))
+
+
+def cover_members(hits: DataFrame, rank: DataFrame, covers: DataFrame) -> DataFrame:
+    """(host, graph_no, root): the roots of every subgraph the greedy cover emits.
+
+    Once the descent has covered every indicator, each further node emits
+    the subgraph built so far: at level ``l`` the node at position ``k`` of
+    its indicator's sorted node list emits the first nodes of the levels
+    above plus positions 0..k of level ``l``. Emits run deepest level first,
+    so graph numbers are level offsets plus positions. Positions come from a
+    range-partitioned global order, and a node's memberships from a
+    ``sequence`` over the emits it belongs to, so no indicator's node list is
+    gathered into one task.
     """
-    import pandas as pd
-
-    host = pdf["host"].iloc[0]
-    order = pdf.drop_duplicates("ioc").sort_values("ioc_rank")["ioc"].tolist()
-    nodes_of = {i: sorted(g["node_id"].tolist()) for i, g in pdf.groupby("ioc")}
-    cover = {r: set(c) for r, c in zip(pdf["node_id"], pdf["covers"])}
-    covered = {order[0]} if order else set()
-    out_graph, out_root = [], []
-    emitted = 0
-    stack = [(nodes_of.get(order[0], []) if order else [], 0, [])]
-    while stack:
-        nodes, k, path = stack.pop()
-        if k >= len(nodes):
-            continue
-        node = nodes[k]
-        local = path + [node]
-        stack.append((nodes, k + 1, local))
-        covered |= cover.get(node, set())
-        remain = [i for i in order if i not in covered]
-        if not remain:
-            out_graph += [emitted] * len(local)
-            out_root += local
-            emitted += 1
-        else:
-            covered.add(remain[0])
-            stack.append((nodes_of[remain[0]], 0, local))
-    return pd.DataFrame({"host": [host] * len(out_root), "graph_no": out_graph, "root": out_root})
+    listed = hits.join(rank, ["host", "ioc"]).select("host", "ioc", "ioc_rank", "node_id").distinct()
+    ranked = global_positions(listed, ["host", "ioc", "node_id"], "gpos")
+    starts = ranked.groupBy("host", "ioc").agg(F.min("gpos").alias("g0"), F.count(F.lit(1)).alias("n_nodes"))
+    ranked = cut_lineage(ranked.join(starts, ["host", "ioc"]).select(
+        "host", "ioc", "ioc_rank", "node_id", (F.col("gpos") - F.col("g0")).alias("pos"), "n_nodes"))
+
+    firsts = ranked.filter(F.col("pos") == 0).join(
+        covers.withColumnRenamed("root", "node_id"), ["host", "node_id"], "left").select(
+        "host", "ioc", "ioc_rank", "node_id", F.coalesce("covers", F.array().cast("array<string>")).alias("covers"))
+    path = cut_lineage(cover_descent(firsts).join(starts.select("host", "ioc", "n_nodes"), ["host", "ioc"]))
+
+    # emits per level: every node of the deepest level, all but the first elsewhere
+    lead = F.when(F.col("level") == F.col("depth"), 0).otherwise(1)
+    deeper = Window.partitionBy("host").orderBy(F.col("level").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = path.withColumn("lead", lead).withColumn(
+        "offset", F.coalesce(F.sum(F.col("n_nodes") - F.col("lead")).over(deeper), F.lit(0)))
+    heads = ranked.filter(F.col("pos") == 0).select("host", "ioc", F.col("node_id").alias("root"))
+
+    # roots at the emit's own level: node at position p belongs to emits p..n_nodes-1
+    lv = levels.select("host", "ioc", "level", "lead", "offset")
+    lo, hi = F.greatest(F.col("pos"), F.col("lead")), F.col("n_nodes") - 1
+    ks = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+    own = ranked.join(lv, ["host", "ioc"]).select(
+        "host", "level", "offset", "lead", F.col("node_id").alias("root"), F.explode(ks).alias("k"))
+    own = own.select("host", (F.col("offset") + F.col("k") - F.col("lead")).alias("graph_no"), "root")
+
+    # first nodes of the levels above the emit's level
+    emits = ranked.join(lv, ["host", "ioc"]).filter(
+        F.col("pos") >= F.col("lead")).select(
+        "host", "level", (F.col("offset") + F.col("pos") - F.col("lead")).alias("graph_no"))
+    above = levels.select("host", F.col("level").alias("up"), "ioc").join(heads, ["host", "ioc"])
+    upper = emits.join(above, "host").filter(F.col("up") < F.col("level")).select("host", "graph_no", "root")
+    return own.unionByName(upper).distinct()
 
 
 def suspicious_subgraphs(links: DataFrame, nodes: DataFrame, iocs: DataFrame) -> DataFrame:
     """Subgraphs emitted by the greedy indicator cover, as (host, graph_no, link_id, source, target, link_key).
 
     Spark computes the ego networks of every matched node and, per root, the
-    indicators whose nodes lie inside its network. Only that compact table
-    (one row per matched node and indicator) reaches the per-host search;
-    the emitted root lists are joined back to the ego edges in Spark.
+    indicators whose nodes lie inside its network; the cover's descent is a
+    fold over one short list per host, and the emitted root lists are joined
+    back to the ego edges.
     """
     ego = suspicious_ego_networks(links, nodes, iocs)
     hits = node_ioc_matches(nodes, iocs)
-    inside = network_nodes(ego, "root").join(hits, ["host", "node_id"]).groupBy("host", "root").agg(
+    covers = network_nodes(ego, "root").join(hits, ["host", "node_id"]).groupBy("host", "root").agg(
         F.collect_set("ioc").alias("covers"))
     rank = ioc_match_counts(nodes, iocs).select("host", "ioc", F.col("first_rank").alias("ioc_rank"))
-    entries = hits.join(rank, ["host", "ioc"]).join(
-        inside.withColumnRenamed("root", "node_id"), ["host", "node_id"], "left").select(
-        "host", "ioc", "ioc_rank", "node_id", F.coalesce("covers", F.array().cast("array<string>")).alias("covers"))
-    members = entries.groupBy("host").applyInPandas(_cover_host, schema="host string, graph_no long, root string")
+    members = cover_members(hits, rank, covers)
     return members.join(ego, ["host", "root"]).select(
         "host", "graph_no", "link_id", "source", "target", "link_key").distinct()

@@ -80,19 +80,85 @@ def test_substring_trigram_path(spark):
     assert small == big == {("abcdef", "cde"), ("abcdef", "ab"), ("xyz", "yz"), ("zzab", "ab"), ("abcdef", "bcdef")}
 
 
-def test_greedy_cover_small_case():
-    import pandas as pd
-    # Invented host with three indicators: A (1 node), B (2 nodes), C (2 nodes).
-    pdf = pd.DataFrame({
-        "host": ["h"] * 5, "ioc": ["A", "B", "B", "C", "C"], "ioc_rank": [1, 2, 2, 3, 3],
-        "node_id": ["a1", "b1", "b2", "c1", "c2"],
-        "covers": [["A", "B"], ["B"], ["B", "C"], ["C"], ["C"]],
-    })
-    out = prov._cover_host(pdf)
-    graphs = out.groupby("graph_no")["root"].apply(list).to_dict()
-    # a1 covers A and B; C remains, so C's nodes extend the path; the first emit is [a1, c1], the next [a1, c1, c2]
-    assert graphs[0] == ["a1", "c1"] and graphs[1] == ["a1", "c1", "c2"]
-    assert len(graphs) == 2
+def sequential_cover(entries: list[tuple[str, int, str, list[str]]]) -> list[list[str]]:
+    """The greedy indicator cover of one host, run step by step: the emitted root lists in order.
+
+    ``entries`` are (ioc, ioc_rank, node_id, covers) rows.
+    """
+    order = [i for _, i in sorted({(r, i) for i, r, _, _ in entries})]
+    nodes_of = {i: sorted({n for j, _, n, _ in entries if j == i}) for i in order}
+    cover = {n: set(c) for _, _, n, c in entries}
+    covered = {order[0]} if order else set()
+    out = []
+    stack = [(nodes_of[order[0]] if order else [], 0, [])]
+    while stack:
+        nodes, k, path = stack.pop()
+        if k >= len(nodes):
+            continue
+        local = path + [nodes[k]]
+        stack.append((nodes, k + 1, local))
+        covered |= cover.get(nodes[k], set())
+        remain = [i for i in order if i not in covered]
+        if not remain:
+            out.append(local)
+        else:
+            covered.add(remain[0])
+            stack.append((nodes_of[remain[0]], 0, local))
+    return out
+
+
+def spark_cover(spark, entries_by_host):
+    hits = spark.createDataFrame(
+        [(h, n, i) for h, es in entries_by_host.items() for i, _, n, _ in es], "host string, node_id string, ioc string")
+    rank = spark.createDataFrame(
+        list({(h, i, r) for h, es in entries_by_host.items() for i, r, _, _ in es}), "host string, ioc string, ioc_rank int")
+    covers = spark.createDataFrame(
+        list({(h, n, tuple(c)) for h, es in entries_by_host.items() for _, _, n, c in es}),
+        "host string, root string, covers array<string>")
+    rows = prov.cover_members(hits, rank, covers).collect()
+    out = {}
+    for r in rows:
+        out.setdefault(r.host, {}).setdefault(r.graph_no, set()).add(r.root)
+    return {h: [g[k] for k in sorted(g)] for h, g in out.items()}
+
+
+def test_greedy_cover_matches_sequential_walk(spark):
+    # Invented hosts. h1: A (1 node), B (2), C (2); a1 covers A and B, so C's nodes extend the path.
+    # h2: every first node covers only itself, so the walk descends through all four indicators.
+    # h3: one indicator whose first node covers everything. h4: a node listed under two indicators.
+    hosts = {
+        "h1": [("A", 1, "a1", ["A", "B"]), ("B", 2, "b1", ["B"]), ("B", 2, "b2", ["B", "C"]),
+               ("C", 3, "c1", ["C"]), ("C", 3, "c2", ["C"])],
+        "h2": [("P", 1, "p1", ["P"]), ("P", 1, "p2", []), ("Q", 2, "q1", ["Q"]), ("Q", 2, "q2", ["Q"]),
+               ("Q", 2, "q3", ["Q", "P"]), ("R", 3, "r1", []), ("S", 4, "s1", ["S"]), ("S", 4, "s2", ["S"])],
+        "h3": [("X", 1, "x1", ["X"]), ("X", 1, "x2", ["X"]), ("X", 1, "x3", ["X"])],
+        "h4": [("M", 1, "m1", ["M"]), ("N", 2, "m1", ["M"]), ("N", 2, "n2", ["N"])],
+    }
+    got = spark_cover(spark, hosts)
+    for h, es in hosts.items():
+        want = [set(x) for x in sequential_cover(es)]
+        assert got.get(h, []) == want, h
+    assert [sorted(g) for g in got["h1"]] == [["a1", "c1"], ["a1", "c1", "c2"]]
+
+
+def test_greedy_cover_matches_sequential_walk_on_tables(spark, sf01):
+    t = Tables(spark, sf01)
+    ego = prov.suspicious_ego_networks(t.prov_links, t.prov_nodes, t.ioc_entries)
+    hits = prov.node_ioc_matches(t.prov_nodes, t.ioc_entries)
+    covers = prov.network_nodes(ego, "root").join(hits, ["host", "node_id"]).groupBy("host", "root").agg(
+        F.collect_set("ioc").alias("covers"))
+    rank = prov.ioc_match_counts(t.prov_nodes, t.ioc_entries).select("host", "ioc", F.col("first_rank").alias("ioc_rank"))
+    cov = {(r.host, r.root): list(r.covers) for r in covers.collect()}
+    entries = {}
+    for r in hits.join(rank, ["host", "ioc"]).collect():
+        entries.setdefault(r.host, []).append((r.ioc, r.ioc_rank, r.node_id, cov.get((r.host, r.node_id), [])))
+    got = {}
+    for r in prov.cover_members(hits, rank, covers).collect():
+        got.setdefault(r.host, {}).setdefault(r.graph_no, set()).add(r.root)
+    assert entries
+    for h, es in entries.items():
+        want = [set(x) for x in sequential_cover(es)]
+        assert [got.get(h, {})[k] for k in sorted(got.get(h, {}))] == want, h
 
 
 def test_suspicious_subgraphs_edges_come_from_ego_networks(spark, sf01):
