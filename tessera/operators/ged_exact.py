@@ -88,12 +88,44 @@ def search_order(a: np.ndarray, cls: np.ndarray) -> list[int]:
     return order
 
 
-def _sorted_min_sum(a: np.ndarray, b: np.ndarray) -> float:
-    """Largest sum of min(a[k], b[f(k)]) over injections f: both sorted descending, paired in order."""
-    k = min(len(a), len(b))
-    if k == 0:
+def _top_sum(v: np.ndarray, k: int) -> float:
+    """Sum of the ``k`` largest values of ``v``."""
+    if k <= 0 or len(v) == 0:
         return 0.0
-    return float(np.minimum(np.sort(a)[::-1][:k], np.sort(b)[::-1][:k]).sum())
+    if k >= len(v):
+        return float(v.sum())
+    return float(np.partition(v, len(v) - k)[len(v) - k:].sum())
+
+
+def local_potential(a1: np.ndarray, a2: np.ndarray, rest: np.ndarray, free: np.ndarray,
+                    done: np.ndarray, imgs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(L, exact): overlap a still-undecided node could gain if mapped to each free node.
+
+    ``exact[r, f]`` is the overlap of node ``rest[r]`` mapped to ``free[f]``
+    with the decided nodes (edges both ways) and its own self-loops; ``L``
+    adds half of what its edges to other undecided nodes could overlap, so
+    every undecided-to-undecided edge is shared between its two ends. For
+    any completion the future overlap is at most the sum of ``L`` over the
+    chosen (node, image) cells.
+    """
+    a1r, a1tr, a2f, a2tf = a1[rest], a1.T[rest], a2[free], a2.T[free]
+    r1, f2 = a1r[:, rest], a2f[:, free]
+    d1, d2 = np.diag(r1), np.diag(f2)
+    exact = np.minimum(d1[:, None], d2[None, :])
+    if len(done):
+        exact = exact + np.minimum(a1r[:, done][:, None, :], a2f[:, imgs][None, :, :]).sum(axis=2)
+        exact = exact + np.minimum(a1tr[:, done][:, None, :], a2tf[:, imgs][None, :, :]).sum(axis=2)
+    o1, i1 = r1.sum(axis=1) - d1, r1.sum(axis=0) - d1
+    o2, i2 = f2.sum(axis=1) - d2, f2.sum(axis=0) - d2
+    half = 0.5 * (np.minimum(o1[:, None], o2[None, :]) + np.minimum(i1[:, None], i2[None, :]))
+    return exact + half, exact
+
+
+def assignment_bound(pot: np.ndarray) -> float:
+    """Upper bound of the best one-to-one assignment of rows to columns: smaller of row and column maxima."""
+    if pot.size == 0:
+        return 0.0
+    return min(float(pot.max(axis=1).sum()), _top_sum(pot.max(axis=0), pot.shape[0]))
 
 
 def exact_overlap_search(a1: np.ndarray, a2: np.ndarray, best_cost: float,
@@ -103,97 +135,74 @@ def exact_overlap_search(a1: np.ndarray, a2: np.ndarray, best_cost: float,
     ``best_cost`` is a known upper bound (an achievable cost), ``lower`` a
     known lower bound. Returns (best cost found, lower bound, solved, expansions).
     """
+    cls1, cls2 = twin_classes(a1), twin_classes(a2)
+    order = np.array(search_order(a1, cls1), dtype=np.int64)
     a1 = a1.astype(np.float64)
     a2 = a2.astype(np.float64)
     n1, n2 = a1.shape[0], a2.shape[0]
     base = float((n2 - n1) + a1.sum() + a2.sum())
-    cls1, cls2 = twin_classes(a1), twin_classes(a2)
-    order = search_order(a1, cls1)
     same_as_prev = [t > 0 and cls1[order[t]] == cls1[order[t - 1]] for t in range(n1)]
-    by_class = np.argsort(cls2, kind="stable")
-    class_of = cls2[by_class]
-    diag1, diag2 = np.diag(a1), np.diag(a2)
-    idx2 = np.arange(n2)
-
     phi = np.full(n1, -1, dtype=np.int64)
     free = np.ones(n2, dtype=bool)
-    rem = np.ones(n1, dtype=bool)
-    # edge counts from / to the undecided nodes (rows of every node), kept incrementally
-    s = {"o1": a1.sum(axis=1), "i1": a1.sum(axis=0), "o2": a2.sum(axis=1), "i2": a2.sum(axis=0),
-         "rr1": float(a1.sum()), "ff2": float(a2.sum())}
     state = {"best": float(best_cost), "exp": 0, "stopped": False}
+    all2 = np.arange(n2)
 
-    root_bound = base - 2.0 * min(_sorted_min_sum(s["o1"], s["o2"]), _sorted_min_sum(s["i1"], s["i2"]))
-    lower = max(lower, root_bound)
+    pot, _ = local_potential(a1, a2, order, all2, order[:0], order[:0])
+    lower = max(lower, base - 2.0 * assignment_bound(pot))
 
     def expand(t: int, overlap: float) -> None:
         if state["best"] <= lower or state["stopped"]:
             return
         if t == n1:
-            cost = base - 2.0 * overlap
-            if cost < state["best"]:
-                state["best"] = cost
+            state["best"] = min(state["best"], base - 2.0 * overlap)
             return
         state["exp"] += 1
         if state["exp"] > max_expansions:
             state["stopped"] = True
             return
-        a = order[t]
-        cand = free.copy()
+        rest, done = order[t:], order[:t]
+        fr = np.flatnonzero(free)
+        pot, exact = local_potential(a1, a2, rest, fr, done, phi[done])
+
+        # candidates for the current node: free, above its twin's image, one per class
+        ok = np.ones(len(fr), dtype=bool)
         if same_as_prev[t]:
-            cand &= idx2 > phi[order[t - 1]]
-        hit = np.flatnonzero(cand[by_class])
-        if not len(hit):
+            ok &= fr > phi[order[t - 1]]
+        cand = np.flatnonzero(ok)
+        if not len(cand):
             return
-        grp = class_of[hit]
-        xs = by_class[hit[np.r_[True, grp[1:] != grp[:-1]]]]
-
-        # remove a from the undecided side of the smaller graph
-        rem[a] = False
-        rr_old = s["rr1"]
-        o1, i1 = s["o1"], s["i1"]
-        o1 -= a1[:, a]
-        i1 -= a1[a, :]
-        rr1 = rr_old - o1[a] - i1[a] - a1[a, a]
-        s["rr1"] = rr1
-
-        assigned = order[:t]
-        imgs = phi[assigned]
-        delta = np.minimum(diag1[a], diag2[xs])
-        fut = np.minimum(o1[a], s["o2"][xs] - diag2[xs]) + np.minimum(i1[a], s["i2"][xs] - diag2[xs])
-        if t:
-            sub = a2[xs]
-            delta = delta + np.minimum(a1[a, assigned], sub[:, imgs]).sum(axis=1)
-            delta = delta + np.minimum(a1[assigned, a], a2[imgs][:, xs].T).sum(axis=1)
-            c2o = s["o2"][imgs][None, :] - a2[imgs][:, xs].T
-            c2i = s["i2"][imgs][None, :] - sub[:, imgs]
-            fut = fut + np.minimum(o1[assigned][None, :], c2o).sum(axis=1)
-            fut = fut + np.minimum(i1[assigned][None, :], c2i).sum(axis=1)
-        e2_ff = s["ff2"] - s["o2"][xs] - s["i2"][xs] + diag2[xs]
-        rr = min(rr1, _sorted_min_sum(o1[rem], s["o2"][free]), _sorted_min_sum(i1[rem], s["i2"][free]))
-        fut = fut + np.minimum(rr, e2_ff)
-
-        gain = delta + fut
-        ff_old = s["ff2"]
-        for k in np.argsort(-gain, kind="stable"):
-            if base - 2.0 * (overlap + gain[k]) >= state["best"] or state["stopped"]:
+        _, first = np.unique(cls2[fr[cand]], return_index=True)
+        cand = cand[np.sort(first)]
+
+        # bound per candidate column c: own cell plus the best of the other rows without column c
+        others = pot[1:]
+        if len(others):
+            top2 = np.sort(others, axis=1)[:, -2:] if others.shape[1] > 1 else np.c_[others, others]
+            m1, m2 = top2[:, -1], top2[:, 0] if others.shape[1] > 1 else np.zeros(len(others))
+            arg1 = np.argmax(others, axis=1)
+            loss = np.bincount(arg1, weights=m1 - m2, minlength=len(fr))
+            row_b = m1.sum() - loss[cand]
+            cmax = others.max(axis=0)
+            k = len(others)
+            srt = np.sort(cmax)[::-1]
+            top_k = srt[:k].sum()
+            kth1 = srt[k] if k < len(srt) else 0.0
+            col_b = np.where(cmax[cand] >= (srt[k - 1] if k else np.inf), top_k - cmax[cand] + kth1, top_k)
+            rest_b = np.minimum(row_b, col_b)
+        else:
+            rest_b = np.zeros(len(cand))
+        bound = pot[0, cand] + rest_b
+
+        for q in np.argsort(-bound, kind="stable"):
+            if base - 2.0 * (overlap + bound[q]) >= state["best"] or state["stopped"]:
                 break
-            x = int(xs[k])
+            x = int(fr[cand[q]])
+            a = order[t]
             phi[a] = x
             free[x] = False
-            s["o2"] -= a2[:, x]
-            s["i2"] -= a2[x, :]
-            s["ff2"] = float(e2_ff[k])
-            expand(t + 1, overlap + float(delta[k]))
-            s["ff2"] = ff_old
-            s["o2"] += a2[:, x]
-            s["i2"] += a2[x, :]
+            expand(t + 1, overlap + float(exact[0, cand[q]]))
             free[x] = True
             phi[a] = -1
-        o1 += a1[:, a]
-        i1 += a1[a, :]
-        s["rr1"] = rr_old
-        rem[a] = True
 
     expand(0, 0.0)
     solved = not state["stopped"]

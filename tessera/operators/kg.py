@@ -96,14 +96,22 @@ def _first_n(df: DataFrame, keys: list[str], order: list, n: int) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
 
 
-def vertex_predicates(kg: DataFrame, max_per_direction: int = MAX_PREDICATES) -> DataFrame:
+def vertex_predicates(kg: DataFrame, max_per_direction: int = MAX_PREDICATES, uris: DataFrame | None = None) -> DataFrame:
     """(uri, predicate, incoming, name): distinct predicates leaving and entering each resource.
 
     Each direction keeps its first ``max_per_direction`` predicates by name of
-    the URI, then housekeeping and unnamed predicates are dropped.
+    the URI, then housekeeping and unnamed predicates are dropped. When
+    ``uris`` (a ``uri`` column) is given, only those resources are listed: the
+    triples are semi-joined to them before the distinct, so a lookup for a
+    few candidates never shuffles the whole graph.
     """
-    out_p = kg.select(F.col("subject").alias("uri"), "predicate").distinct().withColumn("incoming", F.lit(False))
-    in_p = kg.select(F.col("object").alias("uri"), "predicate").distinct().withColumn("incoming", F.lit(True))
+    outs, ins = kg, kg
+    if uris is not None:
+        keys = uris.select("uri").distinct()
+        outs = kg.join(keys.withColumnRenamed("uri", "subject"), "subject", "left_semi")
+        ins = kg.join(keys.withColumnRenamed("uri", "object"), "object", "left_semi")
+    out_p = outs.select(F.col("subject").alias("uri"), "predicate").distinct().withColumn("incoming", F.lit(False))
+    in_p = ins.select(F.col("object").alias("uri"), "predicate").distinct().withColumn("incoming", F.lit(True))
     both = _first_n(out_p.unionByName(in_p), ["uri", "incoming"], ["predicate"], max_per_direction)
     names = predicate_names(kg).filter(~F.col("stop")).select(F.col("uri").alias("predicate"), "name")
     return both.join(F.broadcast(names) if _small(names) else names, "predicate").select(

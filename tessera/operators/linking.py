@@ -91,10 +91,11 @@ def relation_candidates(qgraph: DataFrame, chosen: DataFrame, kg: DataFrame, vpr
         "question_id", "edge_id", "relation", "a", "b")
     vp = pairs.select("a", "b").distinct()
     vp = F.broadcast(vp) if vp.count() <= MAX_BROADCAST_PAIRS else vp
-    t = kg.select("subject", "predicate", "object").distinct()
+    # join first, then drop repeats: only triples between chosen pairs are ever shuffled
+    t = kg.select("subject", "predicate", "object")
     fwd = t.join(vp, (t.subject == vp.a) & (t.object == vp.b)).select("a", "b", "predicate", F.lit(False).alias("incoming"))
     bwd = t.join(vp, (t.subject == vp.b) & (t.object == vp.a)).select("a", "b", "predicate", F.lit(True).alias("incoming"))
-    found = fwd.unionByName(bwd)
+    found = fwd.unionByName(bwd).distinct()
     fw = Window.partitionBy("a", "b", "incoming").orderBy("predicate")
     found = found.withColumn("_n", F.row_number().over(fw)).filter(F.col("_n") <= max_per_direction).drop("_n")
     keep = names.filter(~F.col("stop")).select(F.col("uri").alias("predicate"), "name")

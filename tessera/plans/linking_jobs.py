@@ -44,9 +44,16 @@ class LinkingPlan:
     def names(self) -> DataFrame:
         return kgo.predicate_names(self.kg)
 
+    @cached_property
+    def lookup_uris(self) -> DataFrame:
+        """Ranked candidates and their redirect targets: every resource whose predicates the job reads."""
+        cand = self.ranked.select("uri").distinct()
+        red = kgo.redirects(self.kg).join(cand, "uri", "left_semi").select(F.col("redirect").alias("uri"))
+        return cand.unionByName(red)
+
     @cached_property
     def vpreds(self) -> DataFrame:
-        return cut_lineage(kgo.vertex_predicates(self.kg))
+        return cut_lineage(kgo.vertex_predicates(self.kg, uris=self.lookup_uris))
 
     @cached_property
     def candidates(self) -> DataFrame:
