@@ -128,6 +128,55 @@ def assignment_bound(pot: np.ndarray) -> float:
     return min(float(pot.max(axis=1).sum()), _top_sum(pot.max(axis=0), pot.shape[0]))
 
 
+def max_assignment(pot: np.ndarray) -> tuple[float, np.ndarray]:
+    """Best one-to-one assignment of rows to columns (rows <= columns): (total, column of each row).
+
+    Shortest augmenting paths with row and column potentials (the Hungarian
+    method), one row at a time; each step is vectorised over the columns.
+    """
+    n, m = pot.shape
+    cost = -pot
+    u, v = np.zeros(n + 1), np.zeros(m + 1)
+    p = np.zeros(m + 1, dtype=np.int64)
+    way = np.zeros(m + 1, dtype=np.int64)
+    for i in range(1, n + 1):
+        p[0], j0 = i, 0
+        minv = np.full(m + 1, np.inf)
+        used = np.zeros(m + 1, dtype=bool)
+        while True:
+            used[j0] = True
+            i0 = p[j0]
+            cur = cost[i0 - 1] - u[i0] - v[1:]
+            better = ~used[1:] & (cur < minv[1:])
+            minv[1:][better] = cur[better]
+            way[1:][better] = j0
+            cand = np.where(used[1:], np.inf, minv[1:])
+            j1 = int(np.argmin(cand)) + 1
+            delta = cand[j1 - 1]
+            u[p[used]] += delta
+            v[used] -= delta
+            minv[~used] -= delta
+            j0 = j1
+            if p[j0] == 0:
+                break
+        while j0:
+            j1 = way[j0]
+            p[j0] = p[j1]
+            j0 = j1
+    col = np.full(n, -1, dtype=np.int64)
+    for j in range(1, m + 1):
+        if p[j]:
+            col[p[j] - 1] = j - 1
+    return float(pot[np.arange(n), col].sum()), col
+
+
+def mapping_cost(a1: np.ndarray, a2: np.ndarray, col: np.ndarray) -> float:
+    """Edit cost of mapping node r of the smaller graph to node col[r] of the larger one."""
+    n1, n2 = a1.shape[0], a2.shape[0]
+    overlap = np.minimum(a1, a2[np.ix_(col, col)]).sum()
+    return float((n2 - n1) + a1.sum() + a2.sum() - 2 * overlap)
+
+
 def exact_overlap_search(a1: np.ndarray, a2: np.ndarray, best_cost: float,
                          lower: float, max_expansions: int) -> tuple[float, float, bool, int]:
     """Exact GED of edge-count matrices ``a1`` (n1 x n1) and ``a2`` (n2 x n2), n1 <= n2.
@@ -148,7 +197,11 @@ def exact_overlap_search(a1: np.ndarray, a2: np.ndarray, best_cost: float,
     all2 = np.arange(n2)
 
     pot, _ = local_potential(a1, a2, order, all2, order[:0], order[:0])
-    lower = max(lower, base - 2.0 * assignment_bound(pot))
+    best_sum, col = max_assignment(pot)
+    lower = max(lower, base - 2.0 * best_sum)
+    seed = np.empty(n1, dtype=np.int64)
+    seed[order] = col
+    state["best"] = min(state["best"], mapping_cost(a1, a2, seed))
 
     def expand(t: int, overlap: float) -> None:
         if state["best"] <= lower or state["stopped"]:

@@ -79,3 +79,14 @@ def test_budget_leaves_null_with_bounds(spark, sf01):
     assert out.filter(F.col("lower") > F.col("upper")).count() == 0
     assert out.filter(F.col("solved") != (F.col("lower") == F.col("upper"))).count() == 0
     assert out.filter((F.col("i") == F.col("j")) & (F.col("ged") != 0)).count() == 0
+
+
+def test_max_assignment_matches_brute_force():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        n = int(rng.integers(1, 6))
+        m = int(rng.integers(n, 7))
+        pot = rng.integers(0, 5, (n, m)).astype(float) * 0.5
+        want = max(sum(pot[r, c] for r, c in enumerate(perm)) for perm in itertools.permutations(range(m), n))
+        got, col = ged_exact.max_assignment(pot)
+        assert abs(got - want) < 1e-9 and len(set(col.tolist())) == n
