@@ -14,9 +14,14 @@ bounds meet is exact. Only the remaining pairs ship their two edge-count
 lists (bounded by graph size) to a grouped pandas call that runs a
 depth-first branch and bound over node injections. The search is exact:
 
-* the optimistic completion bound splits the undecided edges into
-  decided-to-undecided, undecided-to-decided and undecided-to-undecided
-  classes, each bounded by the smaller of its two sides;
+* the completion bound gives every undecided node, for every free image,
+  a potential: its exact overlap with the decided nodes plus half of what
+  its edges to other undecided nodes could overlap; the best completion is
+  at most the best assignment of those potentials, bounded cheaply by row
+  and column maxima;
+* the search starts from the best one-to-one assignment of those node
+  potentials (an exact assignment problem, solved per pair): its value
+  tightens the lower bound and its node map is a first solution;
 * structurally equivalent nodes (same self-loops, same edges to every other
   node, symmetric edges between them) are interchangeable: in the larger
   graph only the smallest free node of each class is tried, and in the
