@@ -513,9 +513,10 @@ def suspicious_subgraphs(links: DataFrame, nodes: DataFrame, iocs: DataFrame) ->
     Spark computes the ego networks of every matched node and, per root, the
     indicators whose nodes lie inside its network; the cover's descent is a
     fold over one short list per host, and the emitted root lists are joined
-    back to the ego edges.
+    back to the ego edges. The ego table is materialised once: the covers
+    and the final edge join both read it.
     """
-    ego = suspicious_ego_networks(links, nodes, iocs)
+    ego = cut_lineage(suspicious_ego_networks(links, nodes, iocs))
     hits = node_ioc_matches(nodes, iocs)
     covers = network_nodes(ego, "root").join(hits, ["host", "node_id"]).groupBy("host", "root").agg(
         F.collect_set("ioc").alias("covers"))
