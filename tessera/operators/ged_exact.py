@@ -189,6 +189,9 @@ def exact_overlap_search(a1: np.ndarray, a2: np.ndarray, best_cost: float,
     ``best_cost`` is a known upper bound (an achievable cost), ``lower`` a
     known lower bound. Returns (best cost found, lower bound, solved, expansions).
     """
+    if a1.shape[0] == 0:
+        cost = float(a2.shape[0] + a2.sum())
+        return cost, cost, True, 0
     cls1, cls2 = twin_classes(a1), twin_classes(a2)
     order = np.array(search_order(a1, cls1), dtype=np.int64)
     a1 = a1.astype(np.float64)

@@ -57,6 +57,12 @@ def test_search_matches_brute_force():
         assert solved and got == want and low == want, (g, h)
 
 
+def test_empty_graph_costs_the_other_whole():
+    b = matrix(GRAPHS[2])
+    got, low, solved, _ = ged_exact.exact_overlap_search(np.zeros((0, 0), dtype=np.int64), b, 99.0, 0.0, 10)
+    assert solved and got == low == brute_force_ged(np.zeros((0, 0), dtype=np.int64), b) == 9.0
+
+
 def test_job_matches_brute_force(spark):
     rows = [(g, e, s, d, "read") for g, es in GRAPHS.items() for e, (s, d) in enumerate(es)]
     edges = spark.createDataFrame(rows, "gid long, eid int, src int, dst int, relation string")
