@@ -1,0 +1,47 @@
+"""Optimal one-to-one assignment of a small score matrix, used per graph pair inside Spark tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def max_assignment(pot: np.ndarray) -> tuple[float, np.ndarray]:
+    """Best one-to-one assignment of rows to columns (rows <= columns): (total, column of each row).
+
+    Shortest augmenting paths with row and column potentials (the Hungarian
+    method), one row at a time; each step is vectorised over the columns.
+    """
+    n, m = pot.shape
+    cost = -pot
+    u, v = np.zeros(n + 1), np.zeros(m + 1)
+    p = np.zeros(m + 1, dtype=np.int64)
+    way = np.zeros(m + 1, dtype=np.int64)
+    for i in range(1, n + 1):
+        p[0], j0 = i, 0
+        minv = np.full(m + 1, np.inf)
+        used = np.zeros(m + 1, dtype=bool)
+        while True:
+            used[j0] = True
+            i0 = p[j0]
+            cur = cost[i0 - 1] - u[i0] - v[1:]
+            better = ~used[1:] & (cur < minv[1:])
+            minv[1:][better] = cur[better]
+            way[1:][better] = j0
+            cand = np.where(used[1:], np.inf, minv[1:])
+            j1 = int(np.argmin(cand)) + 1
+            delta = cand[j1 - 1]
+            u[p[used]] += delta
+            v[used] -= delta
+            minv[~used] -= delta
+            j0 = j1
+            if p[j0] == 0:
+                break
+        while j0:
+            j1 = way[j0]
+            p[j0] = p[j1]
+            j0 = j1
+    col = np.full(n, -1, dtype=np.int64)
+    for j in range(1, m + 1):
+        if p[j]:
+            col[p[j] - 1] = j - 1
+    return float(pot[np.arange(n), col].sum()), col

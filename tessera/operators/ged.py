@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.assignment import max_assignment
 from tessera.session import cut_lineage
 
 # Largest graph list broadcast when forming all pairs.
@@ -200,27 +201,23 @@ _MATCH_SCHEMA = T.StructType([
 ])
 
 
-def _greedy_assign(fa: np.ndarray, fb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column indexes chosen by repeatedly taking the cheapest remaining (a, b).
+def _assign(fa: np.ndarray, fb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column indexes of the cheapest one-to-one map between two node-signature lists.
 
-    Cost of a substitution is the L1 distance of the node signatures; ties go
-    to the smallest (a, b). The cheapest remaining entry is always the mutual
-    best of its row and column, so this equals iterated mutual-best picking.
+    The cost of a substitution is the L1 distance of the node signatures;
+    the map covers the smaller list and is an optimal assignment (Hungarian
+    method), the bipartite edit-path heuristic.
     """
     cost = np.abs(fa[:, None, :] - fb[None, :, :]).sum(axis=2)
-    na, nb = cost.shape
-    rows, cols = [], []
-    for _ in range(min(na, nb)):
-        r, c = divmod(int(np.argmin(cost)), nb)
-        rows.append(r)
-        cols.append(c)
-        cost[r, :] = np.inf
-        cost[:, c] = np.inf
-    return np.array(rows, dtype=np.int64), np.array(cols, dtype=np.int64)
+    if cost.shape[0] <= cost.shape[1]:
+        _, cols = max_assignment(-cost)
+        return np.arange(cost.shape[0], dtype=np.int64), cols
+    _, rows = max_assignment(-cost.T)
+    return rows, np.arange(cost.shape[1], dtype=np.int64)
 
 
 def _match_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy matching of every pair in a frame sorted by (i, j, side, node)."""
+    """Signature matching of every pair in a frame sorted by (i, j, side, node)."""
     pdf = pdf.sort_values(["i", "j", "side", "node"], kind="stable")
     i, j = pdf["i"].to_numpy(), pdf["j"].to_numpy()
     side, node = pdf["side"].to_numpy(), pdf["node"].to_numpy()
@@ -232,7 +229,7 @@ def _match_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
         split = s0 + int(np.searchsorted(side[s0:e0], 1))
         if split == s0 or split == e0:
             continue
-        r, c = _greedy_assign(feats[s0:split], feats[split:e0])
+        r, c = _assign(feats[s0:split], feats[split:e0])
         out_a.append(node[s0:split][r])
         out_b.append(node[split:e0][c])
         out_i.append(np.full(len(r), i[s0]))

@@ -9,7 +9,7 @@ costs an optimal edit path maps every node of the smaller graph, so with
           sum over (u, v) of min(A1[u, v], A2[f(u), f(v)]).
 
 The job settles what it can with Spark alone: the Hausdorff lower bound and
-the greedy-matching upper bound are computed for every pair, and a pair whose
+the assignment-matching upper bound are computed for every pair, and a pair whose
 bounds meet is exact. Only the remaining pairs ship their two edge-count
 lists (bounded by graph size) to a grouped pandas call that runs a
 depth-first branch and bound over node injections. The search is exact:
@@ -42,6 +42,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.assignment import max_assignment
 from tessera.operators import ged
 from tessera.session import cut_lineage
 
@@ -133,48 +134,6 @@ def assignment_bound(pot: np.ndarray) -> float:
     return min(float(pot.max(axis=1).sum()), _top_sum(pot.max(axis=0), pot.shape[0]))
 
 
-def max_assignment(pot: np.ndarray) -> tuple[float, np.ndarray]:
-    """Best one-to-one assignment of rows to columns (rows <= columns): (total, column of each row).
-
-    Shortest augmenting paths with row and column potentials (the Hungarian
-    method), one row at a time; each step is vectorised over the columns.
-    """
-    n, m = pot.shape
-    cost = -pot
-    u, v = np.zeros(n + 1), np.zeros(m + 1)
-    p = np.zeros(m + 1, dtype=np.int64)
-    way = np.zeros(m + 1, dtype=np.int64)
-    for i in range(1, n + 1):
-        p[0], j0 = i, 0
-        minv = np.full(m + 1, np.inf)
-        used = np.zeros(m + 1, dtype=bool)
-        while True:
-            used[j0] = True
-            i0 = p[j0]
-            cur = cost[i0 - 1] - u[i0] - v[1:]
-            better = ~used[1:] & (cur < minv[1:])
-            minv[1:][better] = cur[better]
-            way[1:][better] = j0
-            cand = np.where(used[1:], np.inf, minv[1:])
-            j1 = int(np.argmin(cand)) + 1
-            delta = cand[j1 - 1]
-            u[p[used]] += delta
-            v[used] -= delta
-            minv[~used] -= delta
-            j0 = j1
-            if p[j0] == 0:
-                break
-        while j0:
-            j1 = way[j0]
-            p[j0] = p[j1]
-            j0 = j1
-    col = np.full(n, -1, dtype=np.int64)
-    for j in range(1, m + 1):
-        if p[j]:
-            col[p[j] - 1] = j - 1
-    return float(pot[np.arange(n), col].sum()), col
-
-
 def mapping_cost(a1: np.ndarray, a2: np.ndarray, col: np.ndarray) -> float:
     """Edit cost of mapping node r of the smaller graph to node col[r] of the larger one."""
     n1, n2 = a1.shape[0], a2.shape[0]

@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
+from tessera.functions.assignment import max_assignment
 from tessera.operators import ged_exact
 
 
@@ -94,5 +95,5 @@ def test_max_assignment_matches_brute_force():
         m = int(rng.integers(n, 7))
         pot = rng.integers(0, 5, (n, m)).astype(float) * 0.5
         want = max(sum(pot[r, c] for r, c in enumerate(perm)) for perm in itertools.permutations(range(m), n))
-        got, col = ged_exact.max_assignment(pot)
+        got, col = max_assignment(pot)
         assert abs(got - want) < 1e-9 and len(set(col.tolist())) == n
