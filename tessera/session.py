@@ -38,13 +38,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a private one only when none is configured."""
+    """Return the checkpoint folder; a local session without one gets a private temporary folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="tessera-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, configured)
     sc.setCheckpointDir(configured)
@@ -62,6 +64,11 @@ def work_path(spark: SparkSession, job: str, *keys: str) -> str:
     return os.path.join(_strip_scheme_dir(root), "tessera", f"{job}-{digest}")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names."""
+    return _strip_scheme_dir(ensure_checkpoint_dir(spark))
+
+
 def _strip_scheme_dir(root: str) -> str:
     # Spark returns the checkpoint folder with a unique child folder appended
     # by setCheckpointDir; keep the parent so every session shares job state.
