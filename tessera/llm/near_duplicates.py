@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.llm.words import SPACED, hash_windows, hash_words, mix, text_blocks, window_bounds
 from tessera.session import cut_lineage
@@ -277,9 +278,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, tolera
     shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     signature = signed.groupBy("text_key").agg(F.first("signature").alias("signature"))
     proposed = bands.join(shared, "band").join(signature, "text_key")
-    links = (_dealt(proposed, "size").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-             .mapInArrow(_bucket_links(threshold, tolerance), "a bigint, b bigint"))
-    families = connected_components(links)
+    links = (_dealt(proposed, "size").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "text_key")
+             .mapInArrow(_bucket_links(threshold, tolerance), "a bigint, b bigint").distinct())
+    # a text has at most one link per band and block; join its partners through the smallest one, so that
+    # a large family has about one link per text instead of one per text and band
+    through = links.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+    families = connected_components(through.select("a", F.col("least").alias("b")).union(through.where("b != least").select(F.col("b").alias("a"), "least")))
     sizes = families.groupBy("component").agg(F.count("*").alias("size"))
     related = (families.join(sizes, "component").join(texts, families.node == texts.text_key)
                .select("doc_id", "text_key", "copies", F.col("component").alias("family"), "size"))
