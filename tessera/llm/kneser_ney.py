@@ -60,9 +60,14 @@ def _hash(words: list[np.ndarray]) -> np.ndarray:
     return hash_windows(np.stack(words, 1).ravel(), len(words))[:: len(words)] if len(words[0]) else np.zeros(0, np.uint64)
 
 
-def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """Which range of hashes each falls in."""
-    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+def _part(words: list[np.ndarray], parts: int) -> np.ndarray:
+    """Which part of the model has each n-gram.
+
+    The first word's hash leads to a point on a ring of parts and the last word's up to an eighth further, so
+    that n-grams with a common start lie close together, and those of a very frequent word in many parts.
+    """
+    place = hash_windows(words[0], 1) + (hash_windows(words[-1], 1) >> np.uint64(3))
+    return ((place >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
 
 def _batch(names: list[str], columns: list[np.ndarray], size: int = 200_000) -> Iterator[pa.RecordBatch]:
@@ -116,7 +121,7 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
             keys = [np.concatenate(c) for c in zip(*held, strict=True)]
             grams, (n,) = _grouped(keys, [np.ones(len(keys[0]), np.int64)])
             held.clear()
-            yield from _batch(["part", *words, "n"], [_part(_hash(grams), parts), *grams, n])
+            yield from _batch(["part", *words, "n"], [_part(grams, parts), *grams, n])
 
         for batch in batches:
             for a, b in text_blocks(batch.column("text")):
@@ -152,8 +157,12 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
                 keys, (adjusted, raw, *_) = _grouped([k[kind == 1] for k in keys], [v[kind == 1] for v in values])
             if not len(keys[0]):
                 return
-            kept = np.stack([adjusted, raw], 1).astype(np.int64) if size == 1 else np.minimum(adjusted, 2**32 - 1).astype(np.uint32)
-            _save(folder, f"grams-{size}", _hash(keys), kept)
+            if size == 1:
+                _save(folder, "grams-1", _hash(keys), np.stack([adjusted, raw], 1).astype(np.int64))
+            else:  # nearly all counts fit a byte
+                _save(folder, f"grams-{size}", _hash(keys), np.minimum(adjusted, 255).astype(np.uint8))
+                more = adjusted >= 255
+                _save(folder, f"frequent-{size}", _hash([k[more] for k in keys]), adjusted[more].astype(np.int64))
             yield from passed([np.array([(adjusted == k).sum()]) for k in (1, 2, 3, 4)], np.array([size], np.uint64))
             if size > 1:
                 left, sums = _grouped(keys[:-1], [adjusted, *[(adjusted == k).astype(np.int64) for k in (1, 2)], (adjusted > 2).astype(np.int64)])
@@ -164,7 +173,7 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
                 yield from passed([np.array([x]) for x in (adjusted.sum(), raw.sum(), len(raw), (adjusted > 2).sum())], np.array([0], np.uint64))
 
         def emit(kind: int, keys: list[np.ndarray], values: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            yield from _batch(names(size), [_part(_hash(keys), parts), np.full(len(keys[0]), kind, np.int32), *keys, *values])
+            yield from _batch(names(size), [_part(keys, parts), np.full(len(keys[0]), kind, np.int32), *keys, *values])
 
         def passed(values: list[np.ndarray], about: np.ndarray) -> Iterator[pa.RecordBatch]:
             zero = np.zeros(len(about), np.int32)
@@ -194,11 +203,15 @@ def _mapped(folder: str, part: int, width: int, kind: str) -> tuple[np.ndarray,
     return hashes, np.memmap(f"{path}.values", kind, "r").reshape(len(hashes), width)
 
 
-def _look_up(model: Model, name: str, hashes: np.ndarray, width: int, kind: str = "<i8") -> np.ndarray:
-    """Values of ``hashes``, 0 for those that the model doesn't have. Sorted first, so that reads go forward."""
-    asked, back = np.unique(hashes, return_inverse=True)
+def _look_up(model: Model, name: str, words: list[np.ndarray], width: int, kind: str = "<i8") -> np.ndarray:
+    """Values of the n-grams ``words``, 0 for those that the model doesn't have. Sorted first, so that reads go forward."""
+    hashes, part = _hash(words), _part(words, model.parts)
+    order = np.lexsort([hashes, part])
+    new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+    asked, part = hashes[order][new], part[order][new]
+    back = np.empty(len(order), np.int64)
+    back[order] = np.cumsum(new) - 1
     out = np.zeros((len(asked), width), np.int64)
-    part = _part(asked, model.parts)
     edges = np.flatnonzero(np.diff(part, prepend=-1))
     for a, b in zip(edges, [*edges[1:], len(asked)], strict=True):
         table, values = _mapped(f"{model.folder}/{name}", int(part[a]), width, kind)
@@ -216,14 +229,16 @@ def _log_probabilities(model: Model, tokens: np.ndarray, real: np.ndarray) -> tu
         return np.array([0.0, *model.discounts[level - 1]])[np.minimum(n, 3)]
 
     at = np.flatnonzero(real)
-    adjusted, raw = _look_up(model, "grams-1", _hash([tokens[at]]), 2).T
+    adjusted, raw = _look_up(model, "grams-1", [tokens[at]], 2).T
     total = max(1, model.continuations)
     spare = sum(d * n for d, n in zip(model.discounts[0], model.single, strict=True)) if model.continuations else 1.0
     chance = (adjusted - discount(1, adjusted)) / total + spare / total / (model.types + 1)
     for size in range(2, model.order + 1):
         words = [tokens[at - size + 1 + k] for k in range(size)]
-        n = _look_up(model, f"grams-{size}", _hash(words), 1, "<u4")[:, 0]
-        sums, once, twice, more = _look_up(model, f"contexts-{size - 1}", _hash(words[:-1]), 4).T
+        n = _look_up(model, f"grams-{size}", words, 1, "u1")[:, 0]
+        if (frequent := n == 255).any():
+            n[frequent] = _look_up(model, f"frequent-{size}", [w[frequent] for w in words], 1)[:, 0]
+        sums, once, twice, more = _look_up(model, f"contexts-{size - 1}", words[:-1], 4).T
         d1, d2, d3 = model.discounts[size - 1]
         with np.errstate(invalid="ignore", divide="ignore"):
             mixed = (n - discount(size, n) + (d1 * once + d2 * twice + d3 * more) * chance) / sums
