@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO = 500_000  # pre-tokens whose ids a worker remembers before it starts anew
+MEMO = 400_000  # pre-tokens whose ids a worker remembers before it starts anew
 
 
 class PerfectHash:
@@ -65,6 +66,7 @@ class Vocabulary:
     """Token bytes and ranks, where a token's rank is also its id."""
 
     def __init__(self, tokens: dict[bytes, int]):
+        self.ranks = tokens  # of the pairs that merging tries
         self.hash = PerfectHash(list(tokens))
         self.ids = [tokens[key] for key in self.hash.keys]
         self.bytes_of = [b""] * (max(tokens.values()) + 1)
@@ -77,10 +79,10 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token that isn't an entry itself: the adjacent pair of lowest rank merges first, the left one on ties."""
-        n = len(piece)
+        n, rank_of = len(piece), self.ranks.get
         end = list(range(1, n + 1))  # of the part that begins here; 0 once it is part of another
         before = list(range(-1, n - 1))
-        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := self.rank(piece[i : i + 2])) is not None]
+        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
         heapify(heap)
         while heap:
             _, i, stop = heappop(heap)
@@ -90,11 +92,11 @@ class Vocabulary:
             end[i], end[middle] = stop, 0
             if stop < n:
                 before[stop] = i
-                if (rank := self.rank(piece[i : end[stop]])) is not None:
+                if (rank := rank_of(piece[i : end[stop]])) is not None:
                     heappush(heap, (rank, i, end[stop]))
-            if (left := before[i]) >= 0 and (rank := self.rank(piece[left:stop])) is not None:
+            if (left := before[i]) >= 0 and (rank := rank_of(piece[left:stop])) is not None:
                 heappush(heap, (rank, left, stop))
-        return [self.rank(piece[i:stop]) for i, stop in enumerate(end) if stop]
+        return [rank_of(piece[i:stop]) for i, stop in enumerate(end) if stop]
 
 
 class _Memo(dict):
@@ -115,6 +117,12 @@ class _Memo(dict):
         return packed
 
 
+@cache
+def _remembered(vocabulary: Vocabulary) -> _Memo:
+    """The worker's memo, kept from task to task."""
+    return _Memo(vocabulary)
+
+
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
     """Read a rank file (a base64 token and its rank per line); by default byte_bpe_50k.tiktoken in $TOKENIZER_DIR."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -131,7 +139,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, pieces = _Memo(shared.value).__getitem__, regex.compile(SPLIT).findall
+        ids_of, pieces = _remembered(shared.value).__getitem__, regex.compile(SPLIT).findall
         for batch in batches:
             for a in range(0, len(batch), 500):
                 part = batch.slice(a, 500)

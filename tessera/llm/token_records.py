@@ -12,6 +12,7 @@ import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tessera.llm.storage import open_folder, write_file
 END_ID = 1
 ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("tokens", "<i8")])
 FILES_SCHEMA = "part int, records bigint, tokens bigint, width int"
-MEMO = 500_000  # words whose ids a worker remembers before it starts anew
+WORD_MEMO, CHUNK_MEMO = 1_200_000, 700_000  # words, and words with punctuation, that a worker remembers before it starts anew
 
 
 def masked(data: bytes) -> int:
@@ -48,28 +49,45 @@ def unframe(data: memoryview | bytes, offset: int = 0) -> bytes:
     return payload
 
 
-def word_encoder(tokenizer: Tokenizer, width: str) -> Callable[[str], bytes]:
-    """Encode texts word by word, remembering each word's packed ids.
+@cache
+def word_encoder(described: str, width: str) -> Callable[[str], bytes]:
+    """Encode texts word by word with the tokenizer that ``described`` (JSON) holds, packed in ``width``.
 
-    For tokenizers that drop white space, so that no token reaches over a blank. A text that holds the
-    string of a special token is encoded as a whole.
+    For tokenizers that drop white space and split letters from punctuation, so that no token reaches over
+    either. Words' ids are remembered, also from task to task. A text that holds the string of a special
+    token is encoded as a whole.
     """
-    known: dict[str, bytes] = {"": b""}
+    tokenizer = Tokenizer.from_str(described)
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    words: dict[str, bytes] = {}
+    chunks: dict[str, bytes] = {"": b""}
 
     def pack(encoding) -> bytes:
         return np.array(encoding.ids, width).tobytes()
 
+    def parts(chunk: str) -> tuple[str, str]:
+        """A word, in lower case where only A-Z change, and the punctuation after it."""
+        word = chunk.rstrip(".,;:!?#*$%&")
+        if not word[-1:].isalnum():
+            return chunk, ""
+        return (word.lower() if word.isascii() else word), chunk[len(word):]
+
     def encode(text: str) -> bytes:
         if any(s in text for s in special):
             return pack(tokenizer.encode(text, add_special_tokens=False))
-        words = text.replace("\n", " ").split(" ")
-        if new := list(set(words).difference(known)):
-            if len(known) > MEMO:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, map(pack, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        return b"".join(map(known.__getitem__, words))
+        found = text.replace("\n", " ").split(" ")
+        if new := set(found).difference(chunks):
+            if len(chunks) > CHUNK_MEMO:
+                chunks.clear()
+                new = set(found)
+            split = {chunk: parts(chunk) for chunk in new}
+            wanted = {x for pair in split.values() for x in pair}
+            if len(words) > WORD_MEMO:
+                words.clear()
+            unknown = list(wanted.difference(words))
+            words.update(zip(unknown, map(pack, tokenizer.encode_batch_fast(unknown, add_special_tokens=False)), strict=True))
+            chunks.update((chunk, words[word] + words[tail]) for chunk, (word, tail) in split.items())
+        return b"".join(map(chunks.__getitem__, found))
 
     return encode
 
@@ -82,13 +100,13 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str | None
     Returns one row per file: part, records, tokens, width (bytes per id).
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        described = docs.sparkSession.sparkContext.broadcast(file.read())
+        tokenizer = file.read()
+    width = "<u2" if max(end_id, Tokenizer.from_str(tokenizer).get_vocab_size() - 1) < 2**16 else "<u4"
+    described = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(described.value)
-        width = "<u2" if max(end_id, tokenizer.get_vocab_size() - 1) < 2**16 else "<u4"
-        encode, end, bytes_each = word_encoder(tokenizer, width), np.array([end_id], width).tobytes(), np.dtype(width).itemsize
+        encode, end, bytes_each = word_encoder(described.value, width), np.array([end_id], width).tobytes(), np.dtype(width).itemsize
         first = next((b for b in batches if len(b)), None)
         if first is None:
             return
