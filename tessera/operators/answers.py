@@ -89,7 +89,7 @@ def filter_answers(bindings: DataFrame) -> DataFrame:
     y = _positive_year(F.col("value"))
     as_date = (F.col("kind") == "typed-literal") & F.coalesce(F.col("datatype"), F.lit("")).contains("gYear") & \
         y.isNotNull()
-    value_out = F.when(as_date, F.concat(F.lpad(y.cast("string"), 4, "0"), F.lit("-01-01"))).otherwise(F.col("value"))
+    value_out = F.when(as_date, F.format_string("%04d-01-01", y)).otherwise(F.col("value"))
     return kept.select("run", "question_id", "answer_pos", "kind", value_out.alias("value_out"), "classes")
 
 
@@ -163,7 +163,7 @@ WITH g AS ({ANSWER_GROUPS_SQL}), t AS ({ANSWER_TYPE_CHECK_SQL})
 SELECT g.run, g.question_id, g.answer_pos, g.kind,
        CASE WHEN g.kind = 'typed-literal' AND contains(coalesce(g.datatype, ''), 'gYear')
                  AND {_YEAR_SQL.replace('value', 'g.value')} IS NOT NULL
-            THEN lpad(CAST({_YEAR_SQL.replace('value', 'g.value')} AS VARCHAR), 4, '0') || '-01-01'
+            THEN printf('%04d-01-01', {_YEAR_SQL.replace('value', 'g.value')})
             ELSE g.value END AS value_out,
        g.classes
 FROM g JOIN t ON t.run = g.run AND t.question_id = g.question_id WHERE t.compatible

@@ -134,21 +134,27 @@ def ged_label_table(spark, catalog: DataFrame, edges: DataFrame, path: str, n_sl
 
     Pairs are split into ``n_slices`` slices by a hash of i. Each slice is
     computed and written as its own partition (dynamic partition overwrite,
-    so a slice interrupted half-way is rewritten whole); slices already
-    present are skipped, so a restarted job computes only what is missing.
+    so a slice interrupted half-way is rewritten whole). Slices that already
+    hold exactly the wanted pairs are skipped, so a restarted job computes only
+    what is missing, and added or removed graphs renew the slices they touch.
     """
     pairs = ged_pairs(catalog).withColumn("slice", F.pmod(F.xxhash64("i"), F.lit(n_slices)).cast("int"))
-    done = _written_slices(spark, path)
-    todo = [s for s in range(n_slices) if s not in done]
+    back = pairs.filter((F.col("kind") == "train") & (F.col("i") != F.col("j")))
+    wanted = pairs.select("i", "j", "slice").unionByName(back.select(F.col("j").alias("i"), F.col("i").alias("j"), "slice"))
+    todo = set(range(n_slices)) - _written_slices(spark, path)
+    if len(todo) < n_slices:
+        stored = spark.read.parquet(path).select("i", "j", F.col("slice").alias("stored"))
+        changed = wanted.join(stored, ["i", "j"], "full").filter("slice IS NULL OR stored IS NULL")
+        todo |= {r[0] for r in changed.select(F.coalesce("slice", "stored")).distinct().collect()}  # n_slices rows at most
     if todo:
         sigs = cut_lineage(signature_multiplicity(edges))
         best = cut_lineage(best_substitution(pairs, sigs))
-        for s in todo:
+        for s in sorted(todo):
             part = pairs.filter(F.col("slice") == s)
             h = _hausdorff_from(part, sigs, best)
             rows = mirror_labels(h, part).withColumn("slice", F.lit(s))
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slice").parquet(path)
-    return spark.read.parquet(path).select("i", "j", "ged")
+    return spark.read.parquet(path).select("i", "j", "ged").join(wanted.select("i", "j"), ["i", "j"], "left_semi")
 
 
 def _written_slices(spark, path: str) -> set[int]:

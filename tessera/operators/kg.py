@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 LABEL = "http://www.w3.org/2000/01/rdf-schema#label"
+URI = "^[A-Za-z][A-Za-z0-9+.-]*://"
 REDIRECT_SUFFIX = "/wikiPageRedirects"
 
 # Housekeeping predicate names dropped from candidate predicate lists.
@@ -97,7 +98,7 @@ def _first_n(df: DataFrame, keys: list[str], order: list, n: int) -> DataFrame:
 
 
 def vertex_predicates(kg: DataFrame, max_per_direction: int = MAX_PREDICATES, uris: DataFrame | None = None) -> DataFrame:
-    """(uri, predicate, incoming, name): distinct predicates leaving and entering each resource.
+    """(uri, predicate, incoming, name): distinct predicates leaving and entering each resource; literals are none.
 
     Each direction keeps its first ``max_per_direction`` predicates by name of
     the URI, then housekeeping and unnamed predicates are dropped. When
@@ -105,11 +106,11 @@ def vertex_predicates(kg: DataFrame, max_per_direction: int = MAX_PREDICATES, ur
     triples are semi-joined to them before the distinct, so a lookup for a
     few candidates never shuffles the whole graph.
     """
-    outs, ins = kg, kg
+    outs, ins = kg, kg.filter(F.col("object").rlike(URI))
     if uris is not None:
         keys = uris.select("uri").distinct()
         outs = kg.join(keys.withColumnRenamed("uri", "subject"), "subject", "left_semi")
-        ins = kg.join(keys.withColumnRenamed("uri", "object"), "object", "left_semi")
+        ins = ins.join(keys.withColumnRenamed("uri", "object"), "object", "left_semi")
     out_p = outs.select(F.col("subject").alias("uri"), "predicate").distinct().withColumn("incoming", F.lit(False))
     in_p = ins.select(F.col("object").alias("uri"), "predicate").distinct().withColumn("incoming", F.lit(True))
     both = _first_n(out_p.unionByName(in_p), ["uri", "incoming"], ["predicate"], max_per_direction)
@@ -183,7 +184,9 @@ def cosine(a: F.Column, b: F.Column) -> F.Column:
     dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
     na = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x)
     nb = F.aggregate(b, F.lit(0.0), lambda acc, x: acc + x * x)
-    return F.when((na == 0) | (nb == 0), F.lit(0.0)).otherwise(dot / F.sqrt(na * nb))
+    return F.when((na == 0) | (nb == 0), F.lit(0.0)).otherwise(
+        # rounding noise must neither leave [-1, 1] nor decide ties
+        F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot / F.sqrt(na * nb))), 12))
 
 
 def phrase_similarity(pairs: DataFrame, left: str, right: str, vectors: DataFrame) -> DataFrame:
@@ -233,7 +236,7 @@ SELECT uri, name, name IN ({_stop_list_sql()}) AS stop FROM n WHERE trim(name) <
 
 VERTEX_PREDICATES_SQL = f"""
 WITH d AS (SELECT subject AS uri, predicate, false AS incoming FROM kg_triples
-           UNION SELECT object, predicate, true FROM kg_triples),
+           UNION SELECT object, predicate, true FROM kg_triples WHERE regexp_matches(object, '{URI}')),
   r AS (SELECT *, row_number() OVER (PARTITION BY uri, incoming ORDER BY predicate) AS rn FROM d),
   n AS ({PREDICATE_NAMES_SQL})
 SELECT r.uri, r.predicate, r.incoming, n.name FROM r JOIN n ON n.uri = r.predicate

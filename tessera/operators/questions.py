@@ -51,9 +51,11 @@ def rephrase_question(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", "text", replace_all(F.col("text"), REPHRASE_RULES).alias("rephrased"))
 
 
-def has_entity_tag(tagged: DataFrame) -> DataFrame:
-    """(question_id, has_entity): some token carries a named-entity tag other than O."""
-    return tagged.select("question_id", F.coalesce(F.exists("tags", lambda t: t != "O"), F.lit(False)).alias("has_entity"))
+def has_entity_tag(questions: DataFrame, tagged: DataFrame) -> DataFrame:
+    """(question_id, has_entity): some token carries a named-entity tag other than O; null where nothing was tagged."""
+    found = F.size(F.filter("tags", lambda t: t != "O")) > 0
+    tags = tagged.select("question_id", F.when(F.col("tags").isNotNull(), found).alias("has_entity"))
+    return questions.select("question_id").join(tags, "question_id", "left")
 
 
 def clean_generated_triples(generated: DataFrame) -> DataFrame:

@@ -90,6 +90,11 @@ def rephrase_question_job(spark: SparkSession, base: str) -> DataFrame:
     return qo.rephrase_question(qo.read_questions(Tables(spark, base).bench_questions))
 
 
+def has_entity_tag_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return qo.has_entity_tag(qo.read_questions(t.bench_questions), t.question_tags)
+
+
 def clean_generated_triples_job(spark: SparkSession, base: str) -> DataFrame:
     return LinkingPlan(spark, base).cleaned
 
@@ -176,4 +181,5 @@ def link_questions_job(spark: SparkSession, base: str) -> DataFrame:
     questions = qo.read_questions(plan.t.bench_questions)
     rows = lk.link_rows(questions, plan.chosen, plan.predicates)
     cols = ["question_id", "element", "item", "uri", "incoming", "score", "rank"]
-    return write_link_results(spark, rows, work_path(spark, "link_questions", base)).select(*cols)
+    written = write_link_results(spark, rows, work_path(spark, "link_questions", base)).select(*cols)
+    return written.join(questions.select("question_id"), "question_id", "left_semi")

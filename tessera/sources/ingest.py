@@ -54,14 +54,14 @@ def ingest_links(spark: SparkSession, raw_path: str, out: str) -> DataFrame:
     clean, bad = clean_links(read_raw(spark, raw_path, "prov_links"))
     clean.write.mode("overwrite").partitionBy("host").parquet(out + "/links")
     bad.write.mode("overwrite").parquet(out + "/links_quarantine")
-    return spark.read.parquet(out + "/links").select(*clean.columns)
+    return spark.read.schema(clean.schema).parquet(out + "/links").select(*clean.columns)
 
 
 def ingest_nodes(spark: SparkSession, raw_path: str, out: str) -> DataFrame:
     clean, bad = clean_nodes(read_raw(spark, raw_path, "prov_nodes"))
     clean.write.mode("overwrite").partitionBy("host").parquet(out + "/nodes")
     bad.write.mode("overwrite").parquet(out + "/nodes_quarantine")
-    return spark.read.parquet(out + "/nodes").select(*clean.columns)
+    return spark.read.schema(clean.schema).parquet(out + "/nodes").select(*clean.columns)
 
 
 # Reference SQL (DuckDB dialect) stating what the clean tables hold.

@@ -27,6 +27,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ioc_entries": _schema(("category", S), ("ioc", S)),
     "kg_triples": _schema(("subject", S), ("predicate", S), ("object", S)),
     "bench_questions": _schema(("question_id", L), ("position", I), ("language", S), ("text", S)),
+    "question_tags": _schema(("question_id", L), ("tokens", T.ArrayType(S)), ("tags", T.ArrayType(S))),
     "generated_triples": _schema(("question_id", L), ("generated", S)),
     "sparql_bindings": _schema(
         ("run", S), ("question_id", L), ("position", I), ("var", S), ("kind", S), ("datatype", S),
