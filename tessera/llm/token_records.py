@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -25,7 +26,7 @@ from tessera.llm.storage import open_folder, write_file
 END_ID = 1
 ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("tokens", "<i8")])
 FILES_SCHEMA = "part int, records bigint, tokens bigint, width int"
-WORD_MEMO, CHUNK_MEMO = 1_200_000, 700_000  # words, and words with punctuation, that a worker remembers before it starts anew
+WORD_MEMO, CHUNK_MEMO = 1_500_000, 700_000  # words, and words with punctuation, that a worker remembers before it starts anew
 
 
 def masked(data: bytes) -> int:
@@ -62,8 +63,10 @@ def word_encoder(described: str, width: str) -> Callable[[str], bytes]:
     words: dict[str, bytes] = {}
     chunks: dict[str, bytes] = {"": b""}
 
-    def pack(encoding) -> bytes:
-        return np.array(encoding.ids, width).tobytes()
+    kind = {"<u2": "H", "<u4": "I"}[width]
+
+    def pack(encoding) -> bytes:  # for a few ids an array of the standard library is faster than numpy's
+        return array(kind, encoding.ids).tobytes()
 
     def parts(chunk: str) -> tuple[str, str]:
         """A word, in lower case where only A-Z change, and the punctuation after it."""
