@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.matching import substring_matches
-from tessera.functions.ranking import global_positions
+from tessera.functions.ranking import global_positions, group_positions
+from tessera.functions.sizes import broadcast_small
 from tessera.session import cut_lineage
 
 # The 14 event relations of the provenance log, in model index order.
@@ -26,9 +27,6 @@ RELATIONS = [
 # The 7 node types, in one-hot index order.
 NODE_TYPES = ["process", "file", "ip_address", "web_object", "connection", "session", "domain_name"]
 
-# Largest seed table broadcast to the edge scan when cutting out chosen networks.
-MAX_BROADCAST_NODES = 2_000_000
-
 
 def norm(col: str | F.Column) -> F.Column:
     """Lower-cased, trimmed text (relation and type values arrive in mixed case)."""
@@ -85,9 +83,12 @@ def matched_nodes(nodes: DataFrame, iocs: DataFrame) -> DataFrame:
 
 
 def allowed_nodes(nodes: DataFrame, iocs: DataFrame, matched: DataFrame | None = None) -> DataFrame:
-    """Nodes a suspicious traversal may enter: indicator matches and processes of the same host."""
+    """Nodes a suspicious traversal may enter: indicator matches and processes of the same host.
+
+    A node that is both has two rows.
+    """
     m = matched if matched is not None else matched_nodes(nodes, iocs)
-    return m.unionByName(process_nodes(nodes)).distinct()
+    return m.unionByName(process_nodes(nodes))
 
 
 def ioc_match_counts(nodes: DataFrame, iocs: DataFrame) -> DataFrame:
@@ -136,31 +137,29 @@ def _edge_view(links: DataFrame) -> DataFrame:
     return distinct_links(links).select("host", "link_id", "source", "target", "link_key")
 
 
-def ego_edges(edges: DataFrame, roots: DataFrame, allowed: DataFrame | None) -> DataFrame:
+def ego_edges(links: DataFrame, roots: DataFrame, allowed: DataFrame | None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One-hop ego networks: edges with one end at a root and the other end allowed.
 
-    ``edges`` has (host, link_id, source, target, link_key), ``roots`` has
-    (host, node_id). With ``allowed`` None the neighbour is unrestricted.
-    Rows are (host, root, link_id, source, target, link_key), each edge once per root.
+    ``links`` is the log with its repeated records, ``roots`` has (host, node_id), each once. With
+    ``allowed`` None the neighbour is unrestricted. The log is read once: each record meets the
+    roots under both of its ends, without a shuffle if the roots are small, and repeated records
+    are dropped among those that remain. Rows are (host, root, link_id, source, target, link_key)
+    and the columns of the log named in ``keep``, each edge once per root.
     """
-    r = roots.select("host", F.col("node_id").alias("root"))
-    out_e = edges.join(r, (edges.host == r.host) & (edges.source == r.root)).select(edges["*"], "root")
-    in_e = edges.join(r, (edges.host == r.host) & (edges.target == r.root)).select(edges["*"], "root")
+    columns = ["link_id", "source", "target", "link_key", *keep]
+    ends = F.explode(F.array(F.struct(F.col("source").alias("root"), F.col("target").alias("neighbour")),
+                             F.struct(F.col("target").alias("root"), F.col("source").alias("neighbour"))))
+    met = links.select("host", *columns, ends.alias("_end")).select("host", *columns, "_end.root", "_end.neighbour").join(
+        broadcast_small(roots.select("host", F.col("node_id").alias("root"))), ["host", "root"])
     if allowed is not None:
-        a = allowed.select("host", F.col("node_id").alias("_nb"))
-        out_e = out_e.join(a, (out_e.host == a.host) & (out_e.target == a._nb), "left_semi")
-        in_e = in_e.join(a, (in_e.host == a.host) & (in_e.source == a._nb), "left_semi")
-    return (
-        out_e.unionByName(in_e)
-        .dropDuplicates(["host", "root", "link_id"])
-        .select("host", "root", "link_id", "source", "target", "link_key")
-    )
+        met = met.join(allowed.select("host", F.col("node_id").alias("neighbour")), ["host", "neighbour"], "left_semi")
+    return met.dropDuplicates(["host", "root", "link_id"]).select("host", "root", *columns)
 
 
-def suspicious_ego_networks(links: DataFrame, nodes: DataFrame, iocs: DataFrame) -> DataFrame:
+def suspicious_ego_networks(links: DataFrame, nodes: DataFrame, iocs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """For every indicator-matched node, its edges to other matched or process nodes."""
-    m = matched_nodes(nodes, iocs)
-    return ego_edges(_edge_view(links), m, allowed_nodes(nodes, iocs, m))
+    m = cut_lineage(matched_nodes(nodes, iocs))
+    return ego_edges(links, m, allowed_nodes(nodes, iocs, m), keep)
 
 
 def network_nodes(ego: DataFrame, key: str = "root") -> DataFrame:
@@ -175,15 +174,12 @@ def benign_seed_sizes(links: DataFrame, nodes: DataFrame, iocs: DataFrame) -> Da
     Neighbour pairs are made distinct first (a shuffle on the pair, which
     spreads hub nodes), then counted with a map-side partial count, so a hub
     touching millions of edges never lands in one task as a whole group.
+    Repeated log records change no pair, so they need not be dropped before.
     """
-    e = _edge_view(links)
-    pairs = e.select("host", F.col("source").alias("seed"), F.col("target").alias("nb")).unionByName(
-        e.select("host", F.col("target").alias("seed"), F.col("source").alias("nb"))
-    ).filter(F.col("seed") != F.col("nb")).distinct()
-    sizes = pairs.groupBy("host", "seed").agg((F.count(F.lit(1)) + 1).alias("n_nodes"))
-    selfloop_only = e.filter(F.col("source") == F.col("target")).select("host", F.col("source").alias("seed")).distinct()
-    sizes = sizes.unionByName(selfloop_only.withColumn("n_nodes", F.lit(1).cast("bigint"))).groupBy("host", "seed").agg(
-        F.max("n_nodes").alias("n_nodes"))
+    ends = F.explode(F.array(F.struct(F.col("source").alias("seed"), F.col("target").alias("nb")),
+                             F.struct(F.col("target").alias("seed"), F.col("source").alias("nb"))))
+    pairs = links.select("host", ends.alias("_end")).select("host", "_end.seed", "_end.nb").distinct()
+    sizes = pairs.groupBy("host", "seed").agg((F.count_if(F.col("seed") != F.col("nb")) + 1).alias("n_nodes"))
     m = matched_nodes(nodes, iocs).select("host", F.col("node_id").alias("seed"))
     seeds = distinct_nodes(nodes).select("host", F.col("node_id").alias("seed")).join(m, ["host", "seed"], "left_anti")
     return seeds.join(sizes, ["host", "seed"])
@@ -193,25 +189,22 @@ def benign_subgraphs(
     links: DataFrame,
     nodes: DataFrame,
     iocs: DataFrame,
-    n_subgraphs: int = 250,
+    n_subgraphs: int | None = 250,
     min_nodes: int = 5,
     max_nodes: int = 40,
     seed: int = 123,
 ) -> DataFrame:
-    """Per host up to ``n_subgraphs`` one-hop ego networks of non-suspicious seeds of bounded size.
+    """Per host up to ``n_subgraphs`` (None: all) one-hop ego networks of non-suspicious seeds of bounded size.
 
     Seeds are taken in a seeded hash order of (host, node id), which does
     not depend on partitioning. The per-host limit is a ``row_number``
     filter, which Spark evaluates with a partial limit before the shuffle.
     """
     sizes = benign_seed_sizes(links, nodes, iocs).filter(F.col("n_nodes").between(min_nodes, max_nodes))
-    w = Window.partitionBy("host").orderBy(F.xxhash64(F.lit(seed), "host", "seed"), "seed")
-    chosen = sizes.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= n_subgraphs).select(
-        "host", F.col("seed").alias("node_id"))
-    n_chosen = chosen.count()
-    if n_chosen <= MAX_BROADCAST_NODES:
-        chosen = F.broadcast(chosen)
-    ego = ego_edges(_edge_view(links), chosen, None)
+    if n_subgraphs is not None:
+        w = Window.partitionBy("host").orderBy(F.xxhash64(F.lit(seed), "host", "seed"), "seed")
+        sizes = sizes.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= n_subgraphs)
+    ego = ego_edges(links, sizes.select("host", F.col("seed").alias("node_id")), None)
     return ego.select("host", F.col("root").alias("seed"), "link_id", "source", "target", "link_key")
 
 
@@ -229,33 +222,24 @@ def subgraph_stats(suspicious: DataFrame, benign: DataFrame) -> DataFrame:
     )
 
 
-def compose_graphs(ego: DataFrame, links: DataFrame) -> DataFrame:
+def compose_graphs(ego: DataFrame) -> DataFrame:
     """Union of a host's ego networks taken by root order; the last network holding an edge wins.
 
-    The winning network supplies link_id; relation comes from the deduplicated link table.
+    ``ego`` has the column ``relation``; the winning network supplies it and link_id.
     """
     w_key = ["host", "source", "target", "link_key"]
-    last = ego.groupBy(*w_key).agg(F.max_by("link_id", "root").alias("link_id"))
-    rel = distinct_links(links).select("link_id", norm("relation").alias("relation"))
-    return last.join(rel, "link_id", "left").select(*w_key, "link_id", "relation")
+    last = ego.groupBy(*w_key).agg(F.max_by(F.struct("link_id", "relation"), "root").alias("last"))
+    return last.select(*w_key, "last.link_id", norm("last.relation").alias("relation"))
 
 
 def name_predict_set(suspicious: DataFrame, benign: DataFrame) -> DataFrame:
     """Name every subgraph <host>_<kind>_<n> and number all of them, suspicious first per host."""
     s = suspicious.select("host", "root").distinct().withColumn("kind", F.lit("suspicious"))
     b = benign.select("host", F.col("seed").alias("root")).distinct().withColumn("kind", F.lit("benign"))
-    g = s.unionByName(b)
-    num = F.row_number().over(Window.partitionBy("host", "kind").orderBy("root")) - 1
-    g = g.withColumn("number", num)
-    # Running ids come from prefix sums over the (host, kind) counts, one
-    # small row per group, so no task ever sorts all subgraphs.
-    kind_rank = F.when(F.col("kind") == "suspicious", 0).otherwise(1)
-    counts = g.groupBy("host", "kind").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("host", kind_rank).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("host", "kind", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    g = g.join(F.broadcast(offsets), ["host", "kind"])
+    g = s.unionByName(b).withColumn("_benign", F.col("kind") == "benign")
+    g = group_positions(g, ["host", "_benign"], ["root"], "number", overall="graph_id")
     return g.select(
-        (F.col("_off") + F.col("number")).cast("bigint").alias("graph_id"),
+        "graph_id",
         F.concat_ws("_", "host", "kind", F.col("number").cast("string")).alias("name"),
         "host", "kind", "root",
     )
@@ -274,11 +258,8 @@ def encode_subgraph_nodes(ego: DataFrame, nodes: DataFrame) -> tuple[DataFrame,
     bad = typed.filter(F.col("_ix").isNull() | (F.col("_ix") < 0)).select(
         "host", "root", "node_id", "type",
         F.when(F.col("type").isNull(), "null type").otherwise("unknown type").alias("reason"))
-    w = Window.partitionBy("host", "root").orderBy("node_id")
-    enc = good.select(
-        "host", "root", "node_id",
-        (F.row_number().over(w) - 1).cast("int").alias("nid"),
-        "type",
+    enc = group_positions(good, ["host", "root"], ["node_id"], "nid").select(
+        "host", "root", "node_id", "nid", "type",
         F.transform(F.sequence(F.lit(0), F.lit(len(NODE_TYPES) - 1)),
                     lambda k: F.when(k == F.col("_ix"), 1.0).otherwise(0.0)).alias("feature"),
     )
@@ -461,16 +442,16 @@ def cover_descent(firsts: DataFrame) -> DataFrame:
 
 
 def cover_members(hits: DataFrame, rank: DataFrame, covers: DataFrame) -> DataFrame:
-    """(host, graph_no, root): the roots of every subgraph the greedy cover emits.
+    """(host, root, first_graph, last_graph): the emitted subgraphs of the greedy cover that hold each root.
 
     Once the descent has covered every indicator, each further node emits
     the subgraph built so far: at level ``l`` the node at position ``k`` of
     its indicator's sorted node list emits the first nodes of the levels
     above plus positions 0..k of level ``l``. Emits run deepest level first,
-    so graph numbers are level offsets plus positions. Positions come from a
-    range-partitioned global order, and a node's memberships from a
-    ``sequence`` over the emits it belongs to, so no indicator's node list is
-    gathered into one task.
+    so graph numbers are level offsets plus positions, and each node of a
+    level belongs to one unbroken range of them. Positions come from a
+    range-partitioned global order, so no indicator's node list is gathered
+    into one task, and the result has about one row per matched node.
     """
     listed = hits.join(rank, ["host", "ioc"]).select("host", "ioc", "ioc_rank", "node_id").distinct()
     ranked = global_positions(listed, ["host", "ioc", "node_id"], "gpos")
@@ -488,32 +469,31 @@ def cover_members(hits: DataFrame, rank: DataFrame, covers: DataFrame) -> DataFr
     deeper = Window.partitionBy("host").orderBy(F.col("level").desc()).rowsBetween(Window.unboundedPreceding, -1)
     levels = path.withColumn("lead", lead).withColumn(
         "offset", F.coalesce(F.sum(F.col("n_nodes") - F.col("lead")).over(deeper), F.lit(0)))
-    heads = ranked.filter(F.col("pos") == 0).select("host", "ioc", F.col("node_id").alias("root"))
 
-    # roots at the emit's own level: node at position p belongs to emits p..n_nodes-1
-    lv = levels.select("host", "ioc", "level", "lead", "offset")
-    lo, hi = F.greatest(F.col("pos"), F.col("lead")), F.col("n_nodes") - 1
-    ks = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
-    own = ranked.join(lv, ["host", "ioc"]).select(
-        "host", "level", "offset", "lead", F.col("node_id").alias("root"), F.explode(ks).alias("k"))
-    own = own.select("host", (F.col("offset") + F.col("k") - F.col("lead")).alias("graph_no"), "root")
+    # at its own level, the node at position p belongs to the emits of positions p and later
+    start = F.greatest(F.col("pos"), F.col("lead"))
+    own = ranked.join(levels.select("host", "ioc", "lead", "offset"), ["host", "ioc"]).filter(start < F.col("n_nodes")).select(
+        "host", F.col("node_id").alias("root"), (F.col("offset") + start - F.col("lead")).alias("first_graph"),
+        (F.col("offset") + F.col("n_nodes") - 1 - F.col("lead")).alias("last_graph"))
 
-    # first nodes of the levels above the emit's level
-    emits = ranked.join(lv, ["host", "ioc"]).filter(
-        F.col("pos") >= F.col("lead")).select(
-        "host", "level", (F.col("offset") + F.col("pos") - F.col("lead")).alias("graph_no"))
-    above = levels.select("host", F.col("level").alias("up"), "ioc").join(heads, ["host", "ioc"])
-    upper = emits.join(above, "host").filter(F.col("up") < F.col("level")).select("host", "graph_no", "root")
-    return own.unionByName(upper).distinct()
+    # the first node of a level belongs to all emits of the deeper levels, which come before its own
+    heads = ranked.filter(F.col("pos") == 0).join(levels.select("host", "ioc", "offset"), ["host", "ioc"]).filter("offset > 0").select(
+        "host", F.col("node_id").alias("root"), F.lit(0).cast("bigint").alias("first_graph"),
+        (F.col("offset") - 1).alias("last_graph"))
+    return own.unionByName(heads).distinct()
 
 
 def suspicious_subgraphs(links: DataFrame, nodes: DataFrame, iocs: DataFrame) -> DataFrame:
-    """Subgraphs emitted by the greedy indicator cover, as (host, graph_no, link_id, source, target, link_key).
+    """Subgraphs emitted by the greedy indicator cover: (host, root, first_graph, last_graph, link_id, source, target, link_key).
+
+    Each row is an edge of the network of ``root`` and says that the host's subgraphs numbered
+    ``first_graph`` to ``last_graph`` hold it. Later subgraphs repeat most of the earlier ones, so
+    ranges keep the result in proportion to the networks.
 
     Spark computes the ego networks of every matched node and, per root, the
     indicators whose nodes lie inside its network; the cover's descent is a
-    fold over one short list per host, and the emitted root lists are joined
-    back to the ego edges. The ego table is materialised once: the covers
+    fold over one short list per host, and the ranges of emitted subgraphs are
+    joined back to the ego edges. The ego table is materialised once: the covers
     and the final edge join both read it.
     """
     ego = cut_lineage(suspicious_ego_networks(links, nodes, iocs))
@@ -523,4 +503,4 @@ def suspicious_subgraphs(links: DataFrame, nodes: DataFrame, iocs: DataFrame) ->
     rank = ioc_match_counts(nodes, iocs).select("host", "ioc", F.col("first_rank").alias("ioc_rank"))
     members = cover_members(hits, rank, covers)
     return members.join(ego, ["host", "root"]).select(
-        "host", "graph_no", "link_id", "source", "target", "link_key").distinct()
+        "host", "root", "first_graph", "last_graph", "link_id", "source", "target", "link_key")

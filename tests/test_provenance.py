@@ -118,7 +118,8 @@ def spark_cover(spark, entries_by_host):
     rows = prov.cover_members(hits, rank, covers).collect()
     out = {}
     for r in rows:
-        out.setdefault(r.host, {}).setdefault(r.graph_no, set()).add(r.root)
+        for number in range(r.first_graph, r.last_graph + 1):
+            out.setdefault(r.host, {}).setdefault(number, set()).add(r.root)
     return {h: [g[k] for k in sorted(g)] for h, g in out.items()}
 
 
@@ -154,7 +155,8 @@ def test_greedy_cover_matches_sequential_walk_on_tables(spark, sf01):
         entries.setdefault(r.host, []).append((r.ioc, r.ioc_rank, r.node_id, cov.get((r.host, r.node_id), [])))
     got = {}
     for r in prov.cover_members(hits, rank, covers).collect():
-        got.setdefault(r.host, {}).setdefault(r.graph_no, set()).add(r.root)
+        for number in range(r.first_graph, r.last_graph + 1):
+            got.setdefault(r.host, {}).setdefault(number, set()).add(r.root)
     assert entries
     for h, es in entries.items():
         want = [set(x) for x in sequential_cover(es)]
