@@ -19,18 +19,13 @@ from __future__ import annotations
 
 import json
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from tessera.functions.assignment import max_assignment
+from tessera.functions.sizes import fits_broadcast
 from tessera.session import cut_lineage
 
-# Largest graph list broadcast when forming all pairs.
-MAX_BROADCAST_GRAPHS = 200_000
-
 
 def ged_pairs(catalog: DataFrame) -> DataFrame:
     """Labelled pairs: train x train with i <= j, and test x train.
@@ -40,8 +35,7 @@ def ged_pairs(catalog: DataFrame) -> DataFrame:
     """
     train = catalog.filter(F.col("split") == "train").select(F.col("gid").alias("j")).distinct()
     test = catalog.filter(F.col("split") == "test").select(F.col("gid").alias("i")).distinct()
-    n_train = train.count()
-    right = F.broadcast(train) if n_train <= MAX_BROADCAST_GRAPHS else train
+    right = F.broadcast(train) if fits_broadcast(train) else train
     left_train = train.select(F.col("j").alias("i"))
     tt = left_train.join(right, F.col("i") <= F.col("j")).withColumn("kind", F.lit("train"))
     st = test.join(right, how="cross").withColumn("kind", F.lit("test"))
@@ -201,91 +195,18 @@ def ged_matrix_rows(labels: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- upper bound
 
-_MATCH_SCHEMA = T.StructType([
-    T.StructField("i", T.LongType()), T.StructField("j", T.LongType()),
-    T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType()),
-])
-
-
-def _assign(fa: np.ndarray, fb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column indexes of the cheapest one-to-one map between two node-signature lists.
-
-    The cost of a substitution is the L1 distance of the node signatures;
-    the map covers the smaller list and is an optimal assignment (Hungarian
-    method), the bipartite edit-path heuristic.
-    """
-    cost = np.abs(fa[:, None, :] - fb[None, :, :]).sum(axis=2)
-    if cost.shape[0] <= cost.shape[1]:
-        _, cols = max_assignment(-cost)
-        return np.arange(cost.shape[0], dtype=np.int64), cols
-    _, rows = max_assignment(-cost.T)
-    return rows, np.arange(cost.shape[1], dtype=np.int64)
-
-
-def _match_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Signature matching of every pair in a frame sorted by (i, j, side, node)."""
-    pdf = pdf.sort_values(["i", "j", "side", "node"], kind="stable")
-    i, j = pdf["i"].to_numpy(), pdf["j"].to_numpy()
-    side, node = pdf["side"].to_numpy(), pdf["node"].to_numpy()
-    feats = pdf[["self_loops", "n_in", "n_out"]].to_numpy(dtype=np.float64)
-    starts = np.flatnonzero(np.r_[True, (i[1:] != i[:-1]) | (j[1:] != j[:-1])])
-    ends = np.r_[starts[1:], len(i)]
-    out_i, out_j, out_a, out_b = [], [], [], []
-    for s0, e0 in zip(starts, ends):
-        split = s0 + int(np.searchsorted(side[s0:e0], 1))
-        if split == s0 or split == e0:
-            continue
-        r, c = _assign(feats[s0:split], feats[split:e0])
-        out_a.append(node[s0:split][r])
-        out_b.append(node[split:e0][c])
-        out_i.append(np.full(len(r), i[s0]))
-        out_j.append(np.full(len(r), j[s0]))
-    def cat(xs: list, dt) -> np.ndarray:
-        return np.concatenate(xs).astype(dt) if xs else np.array([], dtype=dt)
-
-    return pd.DataFrame({"i": cat(out_i, np.int64), "j": cat(out_j, np.int64),
-                         "a": cat(out_a, np.int32), "b": cat(out_b, np.int32)})
-
-
-def _match_batches(batches):
-    """Match every pair of a partition; rows arrive sorted by pair, a pair may span two batches."""
-    carry = None
-    for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        last_i, last_j = pdf["i"].iloc[-1], pdf["j"].iloc[-1]
-        tail = (pdf["i"] == last_i) & (pdf["j"] == last_j)
-        carry = pdf[tail]
-        done = pdf[~tail]
-        if len(done):
-            yield _match_pairs(done)
-    if carry is not None and len(carry):
-        yield _match_pairs(carry)
-
-
 def node_matching(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """(i, j, a, b): a one-to-one map from nodes of i to nodes of j for every pair.
 
-    A graph against itself gets the identity map. For other pairs the two
-    node-signature lists (bounded by graph size) are hash-partitioned by
-    pair, sorted, and matched in one vectorised pass per partition.
+    Each graph's nodes are ranked once, busiest first, and nodes of equal rank are mapped to each other. That covers
+    the smaller graph, maps nodes of like signature where the graphs are alike, and gives a graph against itself the
+    identity.
     """
-    sig = node_signature(edges)
-    p = pairs.select("i", "j")
-    same = p.filter(F.col("i") == F.col("j")).join(
-        sig.select(F.col("gid").alias("i"), F.col("node").alias("a")), "i").select(
-        "i", "j", "a", F.col("a").alias("b"))
-    other = p.filter(F.col("i") != F.col("j"))
-    cols = ["node", "self_loops", "n_in", "n_out"]
-    side0 = other.join(sig.withColumnRenamed("gid", "i"), "i").select("i", "j", F.lit(0).alias("side"), *cols)
-    side1 = other.join(sig.withColumnRenamed("gid", "j"), "j").select("i", "j", F.lit(1).alias("side"), *cols)
-    # an explicit partition count keeps adaptive execution from merging the pairs into one Python worker
-    n_parts = 4 * pairs.sparkSession.sparkContext.defaultParallelism
-    rows = side0.unionByName(side1).repartition(n_parts, "i", "j").sortWithinPartitions("i", "j")
-    matched = rows.mapInPandas(_match_batches, schema=_MATCH_SCHEMA)
-    return same.unionByName(matched)
+    w = Window.partitionBy("gid").orderBy(F.desc("degree"), F.desc("n_out"), F.desc("self_loops"), "node")
+    ranked = node_signature(edges).select("gid", "node", F.row_number().over(w).alias("rank"))
+    left = pairs.select("i", "j").join(ranked.select(F.col("gid").alias("i"), F.col("node").alias("a"), "rank"), "i")
+    return left.join(ranked.select(F.col("gid").alias("j"), F.col("node").alias("b"), "rank"), ["j", "rank"]).select(
+        "i", "j", "a", "b")
 
 
 def matching_cost(pairs: DataFrame, edges: DataFrame, matching: DataFrame) -> DataFrame:
@@ -342,6 +263,47 @@ def ged_upper_bound(pairs: DataFrame, edges: DataFrame) -> DataFrame:
         "i", "j", "upper", F.coalesce("mapping", F.create_map().cast("map<int,int>")).alias("mapping"))
 
 
+def _listed(rows: DataFrame, keys: list[str], item: str, name: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.array_sort(F.collect_set(item)).alias(name))
+
+
+def edge_matching(edges: DataFrame, matching: DataFrame) -> DataFrame:
+    """(i, j, e, f): edges of i and the edges of j that a node matching takes them to, each at most once.
+
+    Of parallel edges, the first goes to the first, the second to the second, and so on.
+    """
+    w = Window.partitionBy("gid", "src", "dst").orderBy("eid")
+    nth = edges.select("gid", "eid", "src", "dst", F.row_number().over(w).alias("nth"))
+    left = matching.select("i", "j", F.col("a").alias("src"), F.col("b").alias("u")).join(
+        nth.withColumnRenamed("gid", "i").withColumnRenamed("eid", "e"), ["i", "src"])
+    left = left.join(matching.select("i", "j", F.col("a").alias("dst"), F.col("b").alias("v")), ["i", "j", "dst"])
+    right = nth.select(F.col("gid").alias("j"), F.col("eid").alias("f"), F.col("src").alias("u"), F.col("dst").alias("v"), "nth")
+    return left.join(right, ["j", "u", "v", "nth"]).select("i", "j", "e", "f")
+
+
+def ged_edit_paths(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """How one graph of each pair becomes the other: what is mapped, deleted and inserted, and the cost at 1 per edit.
+
+    Lists are ascending; those of a graph without edges are empty.
+    """
+    nodes = cut_lineage(node_matching(pairs, edges))
+    maps = [("node_map", nodes, "a", "b"), ("edge_map", edge_matching(edges, nodes), "e", "f")]
+    out = pairs.select("i", "j")
+    for name, rows, x, y in maps:
+        mapped = rows.groupBy("i", "j").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(x, y)))).alias(name))
+        out = out.join(mapped, ["i", "j"], "left").withColumn(name, F.coalesce(name, F.create_map().cast("map<int,int>")))
+    own = _listed(graph_nodes(edges), ["gid"], "node", "nodes").join(_listed(edges, ["gid"], "eid", "eids"), "gid")
+    none = F.array().cast("array<int>")
+    for side in ("i", "j"):
+        out = out.join(own.select(F.col("gid").alias(side), F.col("nodes").alias(f"nodes_{side}"), F.col("eids").alias(f"eids_{side}")),
+                       side, "left")
+    lists = {f"{edit}_{kind}": F.array_except(F.coalesce(f"{items}_{side}", none), mapped(f"{kind[:-1]}_map"))
+             for kind, items in (("nodes", "nodes"), ("edges", "eids"))
+             for edit, side, mapped in (("deleted", "i", F.map_keys), ("inserted", "j", F.map_values))}
+    return out.select("i", "j", sum(F.size(x) for x in lists.values()).cast("double").alias("cost"), "node_map", "edge_map",
+                      *[lists[name].alias(name) for name in ("deleted_nodes", "inserted_nodes", "deleted_edges", "inserted_edges")])
+
+
 # ---------------------------------------------------------- normalised targets
 
 def normalised_ged_targets(pair_log: DataFrame, edges: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.functions.ranking import group_positions
+from tessera.functions.sizes import broadcast_small, fits_broadcast
+
 LABEL = "http://www.w3.org/2000/01/rdf-schema#label"
 URI = "^[A-Za-z][A-Za-z0-9+.-]*://"
 REDIRECT_SUFFIX = "/wikiPageRedirects"
@@ -25,11 +28,9 @@ STOP_PREDICATE_NAMES = [
     "hypernym", "aliases",
 ]
 
-# Candidates kept per entity and predicates kept per resource and direction.
+# Candidates kept per entity and predicates kept per resource and direction; None in their place keeps all.
 MAX_CANDIDATES = 400
 MAX_PREDICATES = 300
-# Largest lookup table (word vectors, candidate pairs) broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
 
 # RFC 3986 split of a URI; group 1 is the path (query and fragment dropped).
 URI_PATH = r"^(?:[^:/?#]+:)?(?://[^/?#]*)?([^?#]*)"
@@ -66,16 +67,15 @@ def triple_pattern_scan(kg: DataFrame, s: str | None = None, p: str | None = Non
 
 def resource_names(kg: DataFrame) -> DataFrame:
     """(uri, name): display name from the last path segment of each labelled resource URI."""
-    subj = kg.filter(F.col("predicate") == LABEL).select(F.col("subject").alias("uri")).distinct()
+    return named_resources(kg.filter(F.col("predicate") == LABEL).select(F.col("subject").alias("uri")).distinct())
+
+
+def named_resources(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``uri`` is a resource with a display name, which ``name`` adds."""
     path = uri_path(F.col("uri"))
     seg, parent = last_segment(path), parent_path(path)
-    name = F.translate(seg, ":_()", "    ")
-    return (
-        subj.select("uri", seg.alias("_seg"), parent.alias("_par"), name.alias("name"))
-        .filter(~F.col("_seg").startswith("Category:") & F.col("_par").endswith("/resource"))
-        .filter(F.trim("name") != "")
-        .select("uri", "name")
-    )
+    return df.filter(~seg.startswith("Category:") & parent.endswith("/resource")).withColumn(
+        "name", F.translate(seg, ":_()", "    ")).filter(F.trim("name") != "")
 
 
 def predicate_name(uri: F.Column) -> F.Column:
@@ -92,12 +92,14 @@ def predicate_names(kg: DataFrame) -> DataFrame:
         "uri", "name", F.col("name").isin(STOP_PREDICATE_NAMES).alias("stop"))
 
 
-def _first_n(df: DataFrame, keys: list[str], order: list, n: int) -> DataFrame:
+def first_n(df: DataFrame, keys: list[str], order: list, n: int | None) -> DataFrame:
+    if n is None:
+        return df
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
 
 
-def vertex_predicates(kg: DataFrame, max_per_direction: int = MAX_PREDICATES, uris: DataFrame | None = None) -> DataFrame:
+def vertex_predicates(kg: DataFrame, max_per_direction: int | None = MAX_PREDICATES, uris: DataFrame | None = None) -> DataFrame:
     """(uri, predicate, incoming, name): distinct predicates leaving and entering each resource; literals are none.
 
     Each direction keeps its first ``max_per_direction`` predicates by name of
@@ -113,14 +115,9 @@ def vertex_predicates(kg: DataFrame, max_per_direction: int = MAX_PREDICATES, ur
         ins = ins.join(keys.withColumnRenamed("uri", "object"), "object", "left_semi")
     out_p = outs.select(F.col("subject").alias("uri"), "predicate").distinct().withColumn("incoming", F.lit(False))
     in_p = ins.select(F.col("object").alias("uri"), "predicate").distinct().withColumn("incoming", F.lit(True))
-    both = _first_n(out_p.unionByName(in_p), ["uri", "incoming"], ["predicate"], max_per_direction)
+    both = first_n(out_p.unionByName(in_p), ["uri", "incoming"], ["predicate"], max_per_direction)
     names = predicate_names(kg).filter(~F.col("stop")).select(F.col("uri").alias("predicate"), "name")
-    return both.join(F.broadcast(names) if _small(names) else names, "predicate").select(
-        "uri", "predicate", "incoming", "name")
-
-
-def _small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> bool:
-    return df.count() <= limit
+    return both.join(broadcast_small(names), "predicate").select("uri", "predicate", "incoming", "name")
 
 
 def redirects(kg: DataFrame) -> DataFrame:
@@ -136,31 +133,47 @@ def entity_keywords(entities: DataFrame) -> DataFrame:
     return entities.select("question_id", "entity", kws.alias("keywords")).filter(F.size("keywords") > 0)
 
 
-def label_tokens(kg: DataFrame) -> DataFrame:
-    """(uri, label, tokens): every rdfs:label with its lower-cased letter-and-digit runs."""
-    labels = kg.filter(F.col("predicate") == LABEL).select(F.col("subject").alias("uri"), F.col("object").alias("label"))
-    return labels.distinct().withColumn("tokens", F.array_distinct(F.regexp_extract_all(F.lower("label"), F.lit(TOKEN), 0)))
-
+def label_matches(entities: DataFrame, kg: DataFrame) -> DataFrame:
+    """(question_id, entity, uri, label): every label that holds all keywords of an entity.
 
-def keyword_candidates(entities: DataFrame, kg: DataFrame, max_candidates: int = MAX_CANDIDATES) -> DataFrame:
-    """Resources whose label holds every keyword of the entity, first ``max_candidates`` by URI.
-
-    The join runs on each entity's rarest keyword (fewest labels), so a
-    common word such as "the" never drives the join; the remaining keywords
-    are then checked against the label's token array.
+    Labels are split into words where they are read, and only words that some question asks for go further. The join
+    runs on each entity's rarest keyword (fewest labels), so a common word such as "the" never drives it; the other
+    keywords are then looked up in the label's words.
+    """
+    keywords = entity_keywords(entities)
+    asked = keywords.select("question_id", "entity", "keywords", F.explode("keywords").alias("token"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("object"), F.lit(TOKEN), 0))
+    labels = kg.filter(F.col("predicate") == LABEL).select(
+        F.col("subject").alias("uri"), F.col("object").alias("label"), words.alias("words"))
+    found = labels.withColumn("token", F.explode("words"))
+    counts = found.select("token").join(broadcast_small(asked.select("token").distinct()), "token", "left_semi").groupBy(
+        "token").agg(F.count(F.lit(1)).alias("n_labels"))
+    w = Window.partitionBy("question_id", "entity").orderBy(F.coalesce("n_labels", F.lit(0)), "token")
+    rarest = asked.join(counts, "token", "left").withColumn("_rk", F.row_number().over(w)).filter(
+        "_rk = 1 AND n_labels IS NOT NULL").select("question_id", "entity", "keywords", "token")
+    return found.join(broadcast_small(rarest), "token").filter(F.size(F.array_except("keywords", "words")) == 0).select(
+        "question_id", "entity", "uri", "label").distinct()
+
+
+def keyword_candidates(entities: DataFrame, kg: DataFrame, max_candidates: int | None = MAX_CANDIDATES) -> DataFrame:
+    """Resources whose label holds every keyword of the entity, first ``max_candidates`` by URI."""
+    named = named_resources(label_matches(entities, kg).select("question_id", "entity", "uri").distinct())
+    return first_n(named, ["question_id", "entity"], ["uri"], max_candidates).select("question_id", "entity", "uri", "name")
+
+
+def link_by_labels(entities: DataFrame, kg: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(question_id, entity, uri, name, score, rank): candidates named by their labels, for graphs whose URIs say nothing.
+
+    A resource is named by its matching label most similar to the entity, on ties by the smallest. Candidates are
+    ranked by score, then URI; there is no limit on their number.
     """
-    kw = entity_keywords(entities)
-    lt = label_tokens(kg)
-    postings = lt.select("uri", "label", F.explode("tokens").alias("token"))
-    freq = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    per_kw = kw.select("question_id", "entity", "keywords", F.explode("keywords").alias("token"))
-    w = Window.partitionBy("question_id", "entity").orderBy(F.coalesce("df", F.lit(0)), "token")
-    rarest = per_kw.join(freq, "token", "left").withColumn("_rk", F.row_number().over(w)).filter("_rk = 1")
-    rarest = rarest.filter(F.col("df").isNotNull()).select("question_id", "entity", "keywords", "token")
-    cand = rarest.join(postings, "token").join(lt, ["uri", "label"])
-    cand = cand.filter(F.size(F.array_except("keywords", "tokens")) == 0).select("question_id", "entity", "uri").distinct()
-    named = cand.join(resource_names(kg), "uri")
-    return _first_n(named, ["question_id", "entity"], ["uri"], max_candidates).select("question_id", "entity", "uri", "name")
+    scored = phrase_similarity(label_matches(entities, kg), "entity", "label", vectors).withColumn(
+        "_far", -F.round("score", 6))
+    best = scored.groupBy("question_id", "entity", "uri").agg(F.min(F.struct("_far", "label")).alias("best")).select(
+        "question_id", "entity", "uri", F.col("best.label").alias("name"), F.col("best._far").alias("_far"))
+    ranked = group_positions(best, ["question_id", "entity"], ["_far", "uri"], "rank")
+    return ranked.select("question_id", "entity", "uri", "name", (0.0 - F.col("_far")).alias("score"),
+                         (F.col("rank") + 1).alias("rank"))
 
 
 def phrase_vectors(phrases: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -173,7 +186,7 @@ def phrase_vectors(phrases: DataFrame, vectors: DataFrame) -> DataFrame:
         "phrase", F.explode(F.filter(F.split(F.lower("phrase"), r"\s+"), lambda t: t != "")).alias("word"))
     v = vectors.select("word", "vec")
     width = v.agg(F.max(F.size("vec"))).first()[0] or 0
-    v = F.broadcast(v) if _small(v) else v
+    v = F.broadcast(v) if fits_broadcast(v) else v
     j = words.join(v, "word", "left")
     return j.groupBy("phrase").agg(
         (F.count(F.lit(1)) == F.count("vec")).alias("known"),

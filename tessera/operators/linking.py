@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.functions.ranking import group_positions
+from tessera.functions.sizes import broadcast_small
 from tessera.operators import kg as kgo
+from tessera.operators.questions import QUESTION_GRAPH_SQL, READ_QUESTIONS_SQL
 
+# Vertices kept per entity and predicates kept per question edge; None in their place keeps all.
 MAX_VERTICES = 1
 MAX_EDGES = 21
-MAX_BROADCAST_PAIRS = 2_000_000
 
 
 def graph_entities(qgraph: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def rank_vertices(scored: DataFrame) -> DataFrame:
     return scored.select("question_id", "entity", "uri", "score", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def choose_vertices(ranked: DataFrame, kg: DataFrame, vpreds: DataFrame, max_vs: int = MAX_VERTICES) -> DataFrame:
+def choose_vertices(ranked: DataFrame, kg: DataFrame, vpreds: DataFrame, max_vs: int | None = MAX_VERTICES) -> DataFrame:
     """Per entity, the first ``max_vs`` accepted candidates in rank order.
 
     A candidate with predicates is accepted as itself. Otherwise its redirect
@@ -49,12 +52,11 @@ def choose_vertices(ranked: DataFrame, kg: DataFrame, vpreds: DataFrame, max_vs:
         "question_id", "entity", F.col("uri").alias("candidate"), vertex.alias("vertex"), redirected.alias("redirected"),
         "rank", n_pred.cast("bigint").alias("n_predicates"), "score",
     ).filter(F.col("vertex").isNotNull())
-    w = Window.partitionBy("question_id", "entity").orderBy("rank")
-    return acc.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= max_vs).drop("_n")
+    return kgo.first_n(acc, ["question_id", "entity"], ["rank"], max_vs)
 
 
 def relation_candidates(qgraph: DataFrame, chosen: DataFrame, kg: DataFrame, vpreds: DataFrame,
-                        names: DataFrame, max_per_direction: int = kgo.MAX_PREDICATES) -> DataFrame:
+                        names: DataFrame, max_per_direction: int | None = kgo.MAX_PREDICATES) -> DataFrame:
     """Candidate predicates of each question edge with a non-empty relation.
 
     With one variable end, the predicates of the other end's first chosen
@@ -89,15 +91,13 @@ def relation_candidates(qgraph: DataFrame, chosen: DataFrame, kg: DataFrame, vpr
     pw = Window.partitionBy("question_id", "edge_id", F.least("a", "b"), F.greatest("a", "b")).orderBy("a")
     pairs = pairs.withColumn("_n", F.row_number().over(pw)).filter("_n = 1").select(
         "question_id", "edge_id", "relation", "a", "b")
-    vp = pairs.select("a", "b").distinct()
-    vp = F.broadcast(vp) if vp.count() <= MAX_BROADCAST_PAIRS else vp
+    vp = broadcast_small(pairs.select("a", "b").distinct())
     # join first, then drop repeats: only triples between chosen pairs are ever shuffled
     t = kg.select("subject", "predicate", "object")
     fwd = t.join(vp, (t.subject == vp.a) & (t.object == vp.b)).select("a", "b", "predicate", F.lit(False).alias("incoming"))
     bwd = t.join(vp, (t.subject == vp.b) & (t.object == vp.a)).select("a", "b", "predicate", F.lit(True).alias("incoming"))
     found = fwd.unionByName(bwd).distinct()
-    fw = Window.partitionBy("a", "b", "incoming").orderBy("predicate")
-    found = found.withColumn("_n", F.row_number().over(fw)).filter(F.col("_n") <= max_per_direction).drop("_n")
+    found = kgo.first_n(found, ["a", "b", "incoming"], ["predicate"], max_per_direction)
     keep = names.filter(~F.col("stop")).select(F.col("uri").alias("predicate"), "name")
     between = pairs.join(found, ["a", "b"]).join(keep, "predicate").select(
         "question_id", "edge_id", "relation", "predicate", "incoming", "name")
@@ -105,13 +105,45 @@ def relation_candidates(qgraph: DataFrame, chosen: DataFrame, kg: DataFrame, vpr
     return via_vertex.unionByName(between).dropDuplicates(["question_id", "edge_id", "predicate", "incoming"])
 
 
-def choose_predicates(scored: DataFrame, max_es: int = MAX_EDGES) -> DataFrame:
+def choose_predicates(scored: DataFrame, max_es: int | None = MAX_EDGES) -> DataFrame:
     """Keep the best ``max_es`` predicates per edge: score desc, predicate asc, outgoing first."""
     w = Window.partitionBy("question_id", "edge_id").orderBy(F.col("score").desc(), "predicate", "incoming")
-    return scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= max_es).select(
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
+    return (ranked if max_es is None else ranked.filter(F.col("rank") <= max_es)).select(
         "question_id", "edge_id", "predicate", "incoming", "score", "rank")
 
 
+def answer_questions(questions: DataFrame, qgraph: DataFrame, chosen: DataFrame, predicates: DataFrame, kg: DataFrame) -> DataFrame:
+    """(question_id, variable, answer, score, rank): values that every usable edge of a variable leads to.
+
+    An edge between a variable and an entity is usable if the entity has a chosen vertex and the edge has kept
+    predicates. It proposes what these predicates link to the vertex, at the score of the best one; an answer's score
+    is the sum over the variable's edges. Ranks go by score, then by answer.
+    """
+    nodes = qgraph.filter("element = 'node'").select("question_id", "label", "kind")
+    edges = qgraph.filter("element = 'edge'").select("question_id", "edge_id", F.explode(F.array(
+        F.struct(F.col("label").alias("variable"), F.col("destination").alias("entity")),
+        F.struct(F.col("destination").alias("variable"), F.col("label").alias("entity")))).alias("end")).select(
+        "question_id", "edge_id", "end.variable", "end.entity")
+    for end, kind in (("variable", "variable"), ("entity", "entity")):
+        edges = edges.join(nodes.filter(F.col("kind") == kind).select("question_id", F.col("label").alias(end)), ["question_id", end])
+    lookups = broadcast_small(
+        edges.join(questions.select("question_id"), "question_id", "left_semi")
+        .join(chosen.select("question_id", "entity", "vertex"), ["question_id", "entity"])
+        .join(predicates.select("question_id", "edge_id", "predicate", "incoming", "score"), ["question_id", "edge_id"])
+        .select("question_id", "edge_id", "variable", "vertex", "predicate", "incoming", "score"))
+    found = [kg.select(F.col(known).alias("vertex"), "predicate", F.col(asked).alias("answer")).join(
+        lookups.filter(F.col("incoming") == incoming), ["vertex", "predicate"])
+        for known, asked, incoming in (("subject", "object", False), ("object", "subject", True))]
+    proposed = found[0].unionByName(found[1]).groupBy("question_id", "variable", "answer", "edge_id").agg(F.max("score").alias("score"))
+    needed = lookups.groupBy("question_id", "variable").agg(F.count_distinct("edge_id").alias("n_edges"))
+    answers = proposed.groupBy("question_id", "variable", "answer").agg(
+        F.count(F.lit(1)).alias("n"), F.round(F.sum("score"), 6).alias("score")).join(
+        needed, ["question_id", "variable"]).filter("n = n_edges").withColumn("_far", -F.col("score"))
+    return group_positions(answers, ["question_id", "variable"], ["_far", "answer"], "rank").select(
+        "question_id", "variable", "answer", "score", (F.col("rank") + 1).alias("rank"))
+
+
 def link_rows(questions: DataFrame, vertices: DataFrame, predicates: DataFrame) -> DataFrame:
     """One result table: chosen vertices, chosen predicates, and 'none' for questions without any."""
     v = vertices.select("question_id", F.lit("vertex").alias("element"), F.col("entity").alias("item"),
@@ -129,7 +161,6 @@ def link_rows(questions: DataFrame, vertices: DataFrame, predicates: DataFrame)
 
 # Reference SQL (DuckDB dialect) for the linking chain, built on the question and KG statements.
 def _linking_sql():
-    from tessera.operators.questions import QUESTION_GRAPH_SQL, READ_QUESTIONS_SQL
 
     cand = kgo.keyword_candidates_sql(QUESTION_GRAPH_SQL)
     phrase = kgo.phrase_similarity_sql(cand, ["question_id", "entity", "uri"], "entity", "name")
@@ -210,3 +241,40 @@ SELECT question_id, 'none', NULL, NULL, NULL, NULL, NULL FROM q WHERE question_i
 CHOOSE_VERTICES_SQL = f"""
 SELECT question_id, entity, candidate, vertex, redirected, rank, n_predicates FROM ({_CHOSEN_WITH_SCORE_SQL})
 """
+
+LINK_BY_LABELS_SQL = f"""
+WITH e AS (SELECT DISTINCT question_id, label AS entity FROM ({QUESTION_GRAPH_SQL}) WHERE element = 'node' AND kind = 'entity'),
+  k AS (SELECT question_id, entity, list_transform(list_filter(string_split_regex(entity, '\\s+'),
+               lambda t: t <> '' AND t <> '’s'), lambda t: lower(t)) AS kws FROM e),
+  l AS (SELECT DISTINCT subject AS uri, object AS label FROM kg_triples WHERE predicate = '{kgo.LABEL}'),
+  m AS (SELECT DISTINCT question_id, entity, uri, label FROM k
+        JOIN l ON len(kws) > 0 AND list_has_all(regexp_extract_all(lower(label), '{kgo.TOKEN}'), kws)),
+  s AS ({kgo.phrase_similarity_sql("SELECT * FROM m", ["question_id", "entity", "uri", "label"], "entity", "label")}),
+  b AS (SELECT question_id, entity, uri, label AS name, round(score, 6) AS score, row_number() OVER (
+               PARTITION BY question_id, entity, uri ORDER BY round(score, 6) DESC, label) AS r FROM s)
+SELECT question_id, entity, uri, name, score,
+       row_number() OVER (PARTITION BY question_id, entity ORDER BY score DESC, uri) AS rank
+FROM b WHERE r = 1
+"""
+
+ANSWER_QUESTIONS_SQL = f"""
+WITH g AS ({QUESTION_GRAPH_SQL}), v AS ({CHOOSE_VERTICES_SQL}), p AS ({CHOOSE_PREDICATES_SQL}), q AS ({READ_QUESTIONS_SQL}),
+  n AS (SELECT question_id, label, kind FROM g WHERE element = 'node'),
+  e AS (SELECT g.question_id, g.edge_id, if(a.kind = 'variable', g.label, g.destination) AS variable,
+               if(a.kind = 'variable', g.destination, g.label) AS entity
+        FROM g JOIN n a ON a.question_id = g.question_id AND a.label = g.label
+        JOIN n b ON b.question_id = g.question_id AND b.label = g.destination
+        WHERE g.element = 'edge' AND a.kind <> b.kind),
+  l AS (SELECT e.question_id, e.edge_id, e.variable, v.vertex, p.predicate, p.incoming, p.score
+        FROM e JOIN v USING (question_id, entity) JOIN p USING (question_id, edge_id) SEMI JOIN q USING (question_id)),
+  x AS (SELECT l.*, t.object AS answer FROM l JOIN kg_triples t
+        ON NOT l.incoming AND t.subject = l.vertex AND t.predicate = l.predicate
+        UNION ALL SELECT l.*, t.subject FROM l JOIN kg_triples t
+        ON l.incoming AND t.object = l.vertex AND t.predicate = l.predicate),
+  y AS (SELECT question_id, variable, answer, edge_id, max(score) AS score FROM x GROUP BY ALL),
+  z AS (SELECT question_id, variable, answer, count(*) AS n, round(sum(score), 6) AS score FROM y GROUP BY ALL),
+  c AS (SELECT question_id, variable, count(DISTINCT edge_id) AS n FROM l GROUP BY ALL)
+SELECT question_id, variable, answer, z.score,
+       row_number() OVER (PARTITION BY question_id, variable ORDER BY z.score DESC, answer) AS rank
+FROM z JOIN c USING (question_id, variable, n)
+"""

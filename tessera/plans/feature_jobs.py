@@ -74,24 +74,21 @@ def predict_similarity_job(spark: SparkSession, base: str, save: bool = True) ->
     return s
 
 
-def _scores(spark: SparkSession, base: str) -> tuple[Tables, DataFrame]:
-    t = Tables(spark, base)
-    return t, fe.predict_similarity(t.graph_catalog, t.graph_edges, fe.Weights(t.model_weights))
-
-
 def raise_alarms_job(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
-    t, s = _scores(spark, base)
-    return fe.raise_alarms(s, t.graph_catalog, threshold)
+    t = Tables(spark, base)
+    return fe.raise_alarms(predict_similarity_job(spark, base, save=False), t.graph_catalog, threshold)
 
 
 def alarm_confusion_job(spark: SparkSession, base: str) -> DataFrame:
-    t, s = _scores(spark, base)
-    return fe.alarm_confusion(s, t.graph_catalog)
+    """Alarm counts of the annotated query graphs; only these are scored."""
+    t = Tables(spark, base)
+    scores = fe.predict_similarity(t.graph_catalog, t.graph_edges, fe.Weights(t.model_weights),
+                                   fe.annotated_queries(t.graph_catalog))
+    return fe.alarm_confusion(scores, t.graph_catalog)
 
 
 def alarm_metrics_job(spark: SparkSession, base: str) -> DataFrame:
-    t, s = _scores(spark, base)
-    return fe.alarm_metrics(fe.alarm_confusion(s, t.graph_catalog))
+    return fe.alarm_metrics(alarm_confusion_job(spark, base))
 
 
 def similarity_of(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import kg as kgo
 from tessera.operators import linking as lk
 from tessera.operators import questions as qo
-from tessera.session import cut_lineage, work_path
+from tessera.session import cut_lineage, path_exists, work_path
 from tessera.sources.tables import Tables
 
 PARSE_LABEL = kgo.LABEL
@@ -19,10 +19,12 @@ PARSE_LABEL = kgo.LABEL
 class LinkingPlan:
     """The stages of the linking job over one input folder, built lazily and shared."""
 
-    def __init__(self, spark: SparkSession, base: str, max_vs: int = lk.MAX_VERTICES, max_es: int = lk.MAX_EDGES):
+    def __init__(self, spark: SparkSession, base: str, max_vs: int | None = lk.MAX_VERTICES, max_es: int | None = lk.MAX_EDGES,
+                 max_candidates: int | None = kgo.MAX_CANDIDATES, max_predicates: int | None = kgo.MAX_PREDICATES):
         self.spark, self.base = spark, base
         self.t = Tables(spark, base)
         self.max_vs, self.max_es = max_vs, max_es
+        self.max_candidates, self.max_predicates = max_candidates, max_predicates
 
     @cached_property
     def kg(self) -> DataFrame:
@@ -53,11 +55,11 @@ class LinkingPlan:
 
     @cached_property
     def vpreds(self) -> DataFrame:
-        return cut_lineage(kgo.vertex_predicates(self.kg, uris=self.lookup_uris))
+        return cut_lineage(kgo.vertex_predicates(self.kg, self.max_predicates, self.lookup_uris))
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return kgo.keyword_candidates(lk.graph_entities(self.qgraph), self.kg)
+        return kgo.keyword_candidates(lk.graph_entities(self.qgraph), self.kg, self.max_candidates)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -74,7 +76,8 @@ class LinkingPlan:
 
     @cached_property
     def relations(self) -> DataFrame:
-        return cut_lineage(lk.relation_candidates(self.qgraph, self.chosen, self.kg, self.vpreds, self.names))
+        return cut_lineage(lk.relation_candidates(self.qgraph, self.chosen, self.kg, self.vpreds, self.names,
+                                                  self.max_predicates))
 
     @cached_property
     def predicates(self) -> DataFrame:
@@ -121,32 +124,42 @@ def predicate_names_job(spark: SparkSession, base: str) -> DataFrame:
     return kgo.predicate_names(Tables(spark, base).kg_triples)
 
 
-def vertex_predicates_job(spark: SparkSession, base: str) -> DataFrame:
-    return kgo.vertex_predicates(Tables(spark, base).kg_triples)
+def vertex_predicates_job(spark: SparkSession, base: str, max_predicates: int | None = kgo.MAX_PREDICATES) -> DataFrame:
+    return kgo.vertex_predicates(Tables(spark, base).kg_triples, max_predicates)
 
 
-def keyword_candidates_job(spark: SparkSession, base: str) -> DataFrame:
-    return LinkingPlan(spark, base).candidates
+def link_by_labels_job(spark: SparkSession, base: str) -> DataFrame:
+    plan = LinkingPlan(spark, base)
+    return kgo.link_by_labels(lk.graph_entities(plan.qgraph), plan.kg, plan.t.word_vectors)
+
+
+def answer_questions_job(spark: SparkSession, base: str, **limits: int | None) -> DataFrame:
+    plan = LinkingPlan(spark, base, **limits)
+    return lk.answer_questions(qo.read_questions(plan.t.bench_questions), plan.qgraph, plan.chosen, plan.predicates, plan.kg)
+
 
+def keyword_candidates_job(spark: SparkSession, base: str, **limits: int | None) -> DataFrame:
+    return LinkingPlan(spark, base, **limits).candidates
 
-def phrase_similarity_job(spark: SparkSession, base: str) -> DataFrame:
-    return LinkingPlan(spark, base).scored
 
+def phrase_similarity_job(spark: SparkSession, base: str, **limits: int | None) -> DataFrame:
+    return LinkingPlan(spark, base, **limits).scored
 
-def rank_vertices_job(spark: SparkSession, base: str) -> DataFrame:
-    return LinkingPlan(spark, base).ranked
 
+def rank_vertices_job(spark: SparkSession, base: str, **limits: int | None) -> DataFrame:
+    return LinkingPlan(spark, base, **limits).ranked
 
-def choose_vertices_job(spark: SparkSession, base: str) -> DataFrame:
-    return LinkingPlan(spark, base).chosen.drop("score")
 
+def choose_vertices_job(spark: SparkSession, base: str, **limits: int | None) -> DataFrame:
+    return LinkingPlan(spark, base, **limits).chosen.drop("score")
 
-def relation_candidates_job(spark: SparkSession, base: str) -> DataFrame:
-    return LinkingPlan(spark, base).relations
 
+def relation_candidates_job(spark: SparkSession, base: str, **limits: int | None) -> DataFrame:
+    return LinkingPlan(spark, base, **limits).relations
 
-def choose_predicates_job(spark: SparkSession, base: str) -> DataFrame:
-    return LinkingPlan(spark, base).predicates
+
+def choose_predicates_job(spark: SparkSession, base: str, **limits: int | None) -> DataFrame:
+    return LinkingPlan(spark, base, **limits).predicates
 
 
 def write_link_results(spark: SparkSession, rows: DataFrame, path: str, n_buckets: int = 16) -> DataFrame:
@@ -157,7 +170,7 @@ def write_link_results(spark: SparkSession, rows: DataFrame, path: str, n_bucket
     bucket partitions are overwritten.
     """
     new = rows.withColumn("bucket", F.pmod(F.xxhash64("question_id"), F.lit(n_buckets)).cast("int"))
-    if _exists(spark, path):
+    if path_exists(spark, path):
         old = spark.read.parquet(path)
         touched = new.select("bucket").distinct()
         carried = old.join(touched, "bucket", "left_semi").join(new.select("question_id").distinct(), "question_id",
@@ -169,15 +182,9 @@ def write_link_results(spark: SparkSession, rows: DataFrame, path: str, n_bucket
     return spark.read.parquet(path).drop("bucket")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def link_questions_job(spark: SparkSession, base: str) -> DataFrame:
+def link_questions_job(spark: SparkSession, base: str, **limits: int | None) -> DataFrame:
     """The whole linking job, written as one result table below the checkpoint folder."""
-    plan = LinkingPlan(spark, base)
+    plan = LinkingPlan(spark, base, **limits)
     questions = qo.read_questions(plan.t.bench_questions)
     rows = lk.link_rows(questions, plan.chosen, plan.predicates)
     cols = ["question_id", "element", "item", "uri", "incoming", "score", "rank"]

@@ -30,4 +30,4 @@ def stream_suspicious_links_job(spark: SparkSession, base: str) -> DataFrame:
     root = work_path(spark, "stream_suspicious_links", base)
     st.run_suspicious_links(spark, table_path(base, "prov_links"), Tables(spark, base).ioc_entries,
                             root + "/checkpoint", root + "/alerts")
-    return spark.read.parquet(root + "/alerts")
+    return st.current_alerts(spark, root + "/alerts")

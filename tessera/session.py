@@ -69,6 +69,11 @@ def shared_folder(spark: SparkSession) -> str:
     return _strip_scheme_dir(ensure_checkpoint_dir(spark))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def _strip_scheme_dir(root: str) -> str:
     # Spark returns the checkpoint folder with a unique child folder appended
     # by setCheckpointDir; keep the parent so every session shares job state.

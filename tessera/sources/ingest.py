@@ -49,17 +49,22 @@ def clean_nodes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
+def _by_host(df: DataFrame) -> DataFrame:
+    """Rows of a host close together, in as many partitions as its size needs, so that hosts get few and full files."""
+    return df.hint("rebalance", "host")
+
+
 def ingest_links(spark: SparkSession, raw_path: str, out: str) -> DataFrame:
     """Write the clean link table (partitioned by host) and its quarantine under ``out``; return the clean table."""
     clean, bad = clean_links(read_raw(spark, raw_path, "prov_links"))
-    clean.write.mode("overwrite").partitionBy("host").parquet(out + "/links")
+    _by_host(clean).write.mode("overwrite").partitionBy("host").parquet(out + "/links")
     bad.write.mode("overwrite").parquet(out + "/links_quarantine")
     return spark.read.schema(clean.schema).parquet(out + "/links").select(*clean.columns)
 
 
 def ingest_nodes(spark: SparkSession, raw_path: str, out: str) -> DataFrame:
     clean, bad = clean_nodes(read_raw(spark, raw_path, "prov_nodes"))
-    clean.write.mode("overwrite").partitionBy("host").parquet(out + "/nodes")
+    _by_host(clean).write.mode("overwrite").partitionBy("host").parquet(out + "/nodes")
     bad.write.mode("overwrite").parquet(out + "/nodes_quarantine")
     return spark.read.schema(clean.schema).parquet(out + "/nodes").select(*clean.columns)
 

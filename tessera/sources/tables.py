@@ -36,6 +36,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "word_vectors": _schema(("word", S), ("vec", T.ArrayType(D))),
     "graph_catalog": _schema(("gid", L), ("name", S), ("host", S), ("split", S), ("has_s1", I), ("has_s4", I)),
     "graph_edges": _schema(("gid", L), ("eid", I), ("src", I), ("dst", I), ("relation", S)),
+    "graph_nodes": _schema(("gid", L), ("node", I), ("node_type", S)),
+    "edit_costs": _schema(("item", S), ("operation", S), ("label", S), ("other_label", S), ("cost", D)),
     "pair_log": _schema(("i", L), ("j", L), ("ged", D), ("score", D)),
     "model_weights": _schema(("param", S), ("k", I), ("r", I), ("c", I), ("value", D)),
 }

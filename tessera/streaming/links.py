@@ -1,12 +1,12 @@
 """Structured Streaming over the provenance log.
 
-Both streams deduplicate by ``link_id`` in the state store without a
-watermark: a redelivered record can arrive days late (and some event times
-lie before the log week), and no record may be dropped or counted twice,
-so every seen id is kept. The RocksDB state store keeps that state on local
-disk and in checkpoints rather than in executor heap. Output goes through
-the checkpointed file sink or an idempotent per-batch overwrite, so a
-restart from the checkpoint neither loses nor repeats rows.
+A redelivered record can arrive days late (and some event times lie before
+the log week), and no record may be dropped or counted twice. The hourly
+counts therefore keep every seen ``link_id`` in the state store, without a
+watermark; RocksDB holds that state on disk and in checkpoints rather than in
+executor heap. The alerts, which are few, are compared with those already
+written. Both outputs are overwritten batch by batch, so a restart from the
+checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.operators.provenance import norm
+from tessera.functions.matching import substring_matches
+from tessera.operators.provenance import distinct_iocs, norm
+from tessera.session import path_exists
 from tessera.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-MAX_STREAM_IOCS = 10_000
+ALERTS = ("link_id long, host string, source string, target string, relation string, event_time timestamp, "
+          "matched_iocs array<string>, batch_id long")
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -38,9 +41,10 @@ def source_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_link_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS["prov_links"]).option("maxFilesPerTrigger", max_files)
-            .parquet(source_path(spark, path)))
+def read_link_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The log as a stream; ``max_files`` limits the files of one micro-batch."""
+    reader = spark.readStream.schema(SCHEMAS["prov_links"])
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source_path(spark, path))
 
 
 # ----------------------------------------------------------- hourly counts
@@ -52,7 +56,7 @@ def hourly_count_stream(links: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
-def run_link_counts(spark: SparkSession, source: str, checkpoint: str, result: str, max_files: int = 1) -> None:
+def run_link_counts(spark: SparkSession, source: str, checkpoint: str, result: str, max_files: int | None = None) -> None:
     """Process everything available, upserting counts into ``result`` (one partition per micro-batch)."""
     use_rocksdb_state(spark)
 
@@ -74,35 +78,39 @@ def current_counts(spark: SparkSession, result: str) -> DataFrame:
 
 # ------------------------------------------------------- suspicious links
 
-def ioc_list(iocs: DataFrame) -> list[str]:
-    """Distinct indicator values, read once into the stream's expression (size-checked)."""
-    vals = iocs.select("ioc").distinct()
-    n = vals.count()
-    if n > MAX_STREAM_IOCS:
-        raise ValueError(f"{n} indicators exceed the streaming limit of {MAX_STREAM_IOCS}")
-    return sorted(r.ioc for r in vals.collect())
-
-
-def suspicious_link_stream(links: DataFrame, iocs: list[str]) -> DataFrame:
+def suspicious_links(links: DataFrame, iocs: DataFrame) -> DataFrame:
     """Records with an indicator inside the lower-cased source or target, once per link_id."""
-    arr = F.array(*[F.lit(i) for i in iocs]) if iocs else F.array().cast("array<string>")
-    src, dst = F.lower("source"), F.lower("target")
-    matched = F.array_sort(F.filter(arr, lambda i: (F.instr(src, i) > 0) | (F.instr(dst, i) > 0)))
-    m = links.withColumn("matched_iocs", matched).filter(F.size("matched_iocs") > 0)
-    return m.dropDuplicates(["link_id"]).select(
+    ends = links.select("link_id", F.explode(F.array(F.lower("source"), F.lower("target"))).alias("end"))
+    matched = substring_matches(ends, "end", distinct_iocs(iocs), "ioc").groupBy("link_id").agg(
+        F.array_sort(F.collect_set("ioc")).alias("matched_iocs"))
+    return links.join(matched, "link_id").dropDuplicates(["link_id"]).select(
         "link_id", "host", "source", "target", norm("relation").alias("relation"), "event_time", "matched_iocs")
 
 
 def run_suspicious_links(spark: SparkSession, source: str, iocs: DataFrame, checkpoint: str, alerts: str,
-                         max_files: int = 1) -> None:
-    """Append alerts through the checkpointed (exactly-once) Parquet file sink."""
-    use_rocksdb_state(spark)
-    q = (suspicious_link_stream(read_link_stream(spark, source, max_files), ioc_list(iocs)).writeStream
-         .outputMode("append").format("parquet").option("path", alerts)
+                         max_files: int | None = None) -> None:
+    """Write the alerts of everything available, one partition per micro-batch.
+
+    A repeated batch overwrites its own partition, and a record that an earlier batch has reported is left out, so
+    each is reported once.
+    """
+    def report(batch: DataFrame, batch_id: int) -> None:
+        found = suspicious_links(batch, iocs)
+        if path_exists(batch.sparkSession, alerts):
+            earlier = batch.sparkSession.read.schema(ALERTS).parquet(alerts).filter(F.col("batch_id") != batch_id)
+            found = found.join(earlier.select("link_id"), "link_id", "left_anti")
+        (found.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts))
+
+    q = (read_link_stream(spark, source, max_files).writeStream.foreachBatch(report)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def current_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    return spark.read.schema(ALERTS).parquet(alerts).drop("batch_id")
+
+
 # Reference SQL (DuckDB dialect): the batch result each finished stream must equal.
 STREAM_LINK_COUNTS_SQL = """
 SELECT host, date_trunc('hour', event_time) AS hour, lower(trim(relation)) AS relation, count(DISTINCT link_id) AS n

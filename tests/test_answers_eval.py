@@ -26,6 +26,10 @@ def test_against_sql(spark, sf01, name, sql):
     assert_same(getattr(aj, name)(spark, sf01), duck(sf01), sql)
 
 
+def test_evaluate_model(spark, sf01):
+    assert_same(aj.evaluate_model_job(spark, sf01), duck(sf01), ev.EVALUATE_MODEL_SQL)
+
+
 @pytest.mark.parametrize("name,sql", CASES[5:], ids=[c[0] for c in CASES[5:]])
 def test_eval_at_sf01(spark, name, sql):
     import os

@@ -41,6 +41,28 @@ def test_upper_bound_laws(spark, sf01):
         assert len(set(keys)) == len(keys) and len(set(vals)) == len(vals)
 
 
+def test_edit_paths(spark, sf01):
+    t = Tables(spark, sf01)
+    pairs = ged.ged_pairs(t.graph_catalog)
+    edges, nodes = {}, {}
+    for r in t.graph_edges.collect():
+        edges.setdefault(r.gid, {})[r.eid] = (r.src, r.dst)
+        nodes.setdefault(r.gid, set()).update((r.src, r.dst))
+    least = {(r.i, r.j): r.ged for r in ged.ged_hausdorff(pairs, t.graph_edges).collect()}
+    upper = {(r.i, r.j): r.upper for r in ged.ged_upper_bound(pairs, t.graph_edges).collect()}
+    rows = ged.ged_edit_paths(pairs, t.graph_edges).collect()
+    assert len(rows) == len(least)
+    for r in rows:
+        a, b = edges.get(r.i, {}), edges.get(r.j, {})
+        assert len(r.node_map) == len(set(r.node_map.values())) == min(len(nodes.get(r.i, ())), len(nodes.get(r.j, ())))
+        assert len(set(r.edge_map.values())) == len(r.edge_map)
+        assert all((r.node_map[a[e][0]], r.node_map[a[e][1]]) == b[f] for e, f in r.edge_map.items())
+        assert r.deleted_edges == sorted(a.keys() - r.edge_map.keys()) and r.inserted_edges == sorted(b.keys() - set(r.edge_map.values()))
+        assert r.deleted_nodes == sorted(nodes.get(r.i, set()) - r.node_map.keys())
+        assert r.inserted_nodes == sorted(nodes.get(r.j, set()) - set(r.node_map.values()))
+        assert least[r.i, r.j] <= r.cost == upper[r.i, r.j] and (r.i != r.j or r.cost == 0)
+
+
 def _brute_ged(e1, e2):
     """Exact unit-cost GED of two tiny multigraphs by trying every partial node map."""
     from collections import Counter

@@ -56,7 +56,7 @@ def test_stream_alerts_restart(spark, sf01, tmp_path):
     st.run_suspicious_links(spark, src, iocs, ck, out)
     second.repartition(3).write.mode("append").parquet(src)
     st.run_suspicious_links(spark, src, iocs, ck, out)
-    got = spark.read.parquet(out)
+    got = st.current_alerts(spark, out)
     assert got.count() == got.select("link_id").distinct().count()
     assert_same(got, duck(sf01), st.STREAM_SUSPICIOUS_LINKS_SQL)
 

@@ -22,6 +22,8 @@ CASES = [
     ("relation_candidates_job", lk.RELATION_CANDIDATES_SQL),
     ("choose_predicates_job", lk.CHOOSE_PREDICATES_SQL),
     ("link_questions_job", lk.LINK_QUESTIONS_SQL),
+    ("link_by_labels_job", lk.LINK_BY_LABELS_SQL),
+    ("answer_questions_job", lk.ANSWER_QUESTIONS_SQL),
 ]
 
 
