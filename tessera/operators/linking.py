@@ -161,7 +161,6 @@ def link_rows(questions: DataFrame, vertices: DataFrame, predicates: DataFrame)
 
 # Reference SQL (DuckDB dialect) for the linking chain, built on the question and KG statements.
 def _linking_sql():
-
     cand = kgo.keyword_candidates_sql(QUESTION_GRAPH_SQL)
     phrase = kgo.phrase_similarity_sql(cand, ["question_id", "entity", "uri"], "entity", "name")
     rank = f"""
