@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import row_key
 from tessera.llm.words import LETTERS, hash_windows, hash_words, text_blocks, window_bounds
 from tessera.session import cut_lineage
 
@@ -165,6 +166,10 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that share a passage with an item, all columns kept."""
-    hit = find_contamination(docs, items).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that share a passage with an item, all columns kept.
+
+    Rows without a doc_id, or with a repeated one, go by their own texts.
+    """
+    key = row_key("text")
+    hit = find_contamination(docs.select(key.alias("doc_id"), "text"), items).where("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct()
+    return docs.join(hit, key == F.col("_hit"), "left_anti")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.llm.rows import row_key
 from tessera.llm.words import SPACED, hash_windows, hash_words, mix, text_blocks, window_bounds
 from tessera.session import cut_lineage
 
@@ -304,6 +305,16 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, tolera
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near copies: of each class the row with the smallest doc_id stays, all columns kept."""
-    gone = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each class of near copies: that with the smallest doc_id, all columns kept.
+
+    Of rows that repeat both doc_id and text any one stays. Rows without a doc_id are compared like others
+    and come before them. Texts without a word all stay.
+    """
+    key = row_key("text")
+    classes = cut_lineage(near_duplicate_classes(docs.select(key.alias("doc_id"), "text")).where("n_links > 0"))
+    gone = classes.where("doc_id != class_id").select(F.col("doc_id").alias("_gone")).distinct()
+    repeated = (classes.where("doc_id = class_id").groupBy(F.col("doc_id").alias("_repeated")).agg(F.count("*").alias("n"))
+                .where("n > 1").select("_repeated"))
+    left = docs.join(gone, key == F.col("_gone"), "left_anti")
+    once = left.join(repeated, key == F.col("_repeated"), "left_anti")
+    return once.union(left.join(repeated, key == F.col("_repeated"), "left_semi").dropDuplicates(["doc_id", "text"]))

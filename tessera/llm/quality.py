@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import row_key
 from tessera.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -94,10 +95,15 @@ def judge_documents(docs: DataFrame, most_texts: int = MOST_TEXTS, line_chars: i
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without rejected documents, and without boilerplate lines in the others; all columns kept."""
-    common = common_lines(docs).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    """``docs`` without rejected documents, and without boilerplate lines in the others; all columns kept.
+
+    Rows without a doc_id, or with a repeated one, are judged by their own texts.
+    """
+    key = row_key("source", "text")
+    keyed = docs.select(key.alias("doc_id"), "text", "source")
+    common = common_lines(keyed).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     # written down first: a filter would be pushed below the statistics and compute them again for each word
-    judged = cut_lineage(judge_documents(docs).select("doc_id", "kept")).where("kept").select("doc_id").distinct()
+    judged = cut_lineage(judge_documents(keyed).select("doc_id", "kept")).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", F.xxhash64(_normal(x)))), "\n")
-    return (docs.join(judged, "doc_id", "left_semi").join(common, F.col("doc_id") == F.col("_id"), "left")
+    return (docs.join(judged, key == F.col("_kept"), "left_semi").join(common, key == F.col("_id"), "left")
             .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left)).select(*docs.columns))

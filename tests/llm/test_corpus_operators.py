@@ -92,6 +92,21 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_cleaning_tells_rows_with_repeated_or_missing_ids_apart(spark):
+    other = " ".join(f"word{k}" for k in range(30))
+    rows = [(1, PROSE), (1, PROSE), (1, other), (None, PROSE + " more"), (None, "too short"), (2, None), (2, other + " end")]
+    frame = spark.createDataFrame([(k, text, "x", "extra") for k, text in rows], "doc_id long, text string, source string, ids string")
+
+    def left(df):
+        assert df.columns == frame.columns
+        return sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+
+    assert left(quality.clean_documents(frame)) == sorted((r for r in rows if r[1] not in (None, "too short")), key=str)
+    assert left(near_duplicates.drop_near_duplicates(frame)) == sorted([(None, PROSE + " more"), (None, "too short"), (1, other), (2, None)], key=str)
+    items = spark.createDataFrame([("a", PROSE)], "item_id string, text string")
+    assert left(decontamination.drop_contaminated(frame, items)) == sorted((r for r in rows if r[1] is None or "three" not in r[1]), key=str)
+
+
 def test_guess_cost_and_secrets(spark):
     assert secrets.guess_cost("password1999") < secrets.guess_cost("vK9#qLw2") and secrets.guess_cost("ab" * 50_000) < 10
     texts = ['api_key = "abcdef123456xyz"', "password: changeme", "password: vK9#qLw2!x", "AKIAABCDEFGHIJKLMN", None]
