@@ -77,6 +77,15 @@ def common_lines(docs: DataFrame, most_texts: int = MOST_TEXTS, line_chars: int
             .groupBy("doc_id").agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("chars")))
 
 
+def _judged(docs: DataFrame, common: DataFrame, least_left: int) -> DataFrame:
+    common = common.select(F.col("doc_id").alias("common_id"), F.col("chars").alias("boilerplate_chars"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    depleted = 100 * F.col("boilerplate_chars") > (100 - least_left) * F.col("word_chars")
+    return (text_statistics(docs).join(common, F.col("doc_id").eqNullSafe(F.col("common_id")), "left").drop("common_id")
+            .withColumn("boilerplate_chars", F.coalesce("boilerplate_chars", F.lit(0).cast("bigint")))
+            .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted))
+
+
 def judge_documents(docs: DataFrame, most_texts: int = MOST_TEXTS, line_chars: int = LINE_CHARS,
                     least_left: int = LEAST_LEFT) -> DataFrame:
     """``text_statistics`` with base_failed, boilerplate_chars and kept, for ``docs`` (doc_id, text, source).
@@ -86,12 +95,7 @@ def judge_documents(docs: DataFrame, most_texts: int = MOST_TEXTS, line_chars: i
     doc_id are judged on their own statistics and their common boilerplate. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", "source")
-    common = common_lines(docs, most_texts, line_chars).select(F.col("doc_id").alias("common_id"), F.col("chars").alias("boilerplate_chars"))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    depleted = 100 * F.col("boilerplate_chars") > (100 - least_left) * F.col("word_chars")
-    return (text_statistics(docs).join(common, F.col("doc_id").eqNullSafe(F.col("common_id")), "left").drop("common_id")
-            .withColumn("boilerplate_chars", F.coalesce("boilerplate_chars", F.lit(0).cast("bigint")))
-            .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted))
+    return _judged(docs, common_lines(docs, most_texts, line_chars), least_left)
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
@@ -101,9 +105,10 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     """
     key = row_key("source", "text")
     keyed = docs.select(key.alias("doc_id"), "text", "source")
-    common = common_lines(keyed).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    common = cut_lineage(common_lines(keyed))
     # written down first: a filter would be pushed below the statistics and compute them again for each word
-    judged = cut_lineage(judge_documents(keyed).select("doc_id", "kept")).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    judged = cut_lineage(_judged(keyed, common, LEAST_LEFT).select("doc_id", "kept")).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    common = common.select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", F.xxhash64(_normal(x)))), "\n")
     return (docs.join(judged, key == F.col("_kept"), "left_semi").join(common, key == F.col("_id"), "left")
             .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left)).select(*docs.columns))
