@@ -82,3 +82,10 @@ def test_link_rerun_replaces(spark, sf01, tmp_path):
                                "question_id long, element string, item string, uri string, incoming boolean, score double, rank int")
     out = sorted((r.question_id, r.element) for r in lj.write_link_results(spark, r2, path, n_buckets=1).collect())
     assert out == [(1, "none"), (2, "vertex")]
+
+
+def test_rephrase_question_applies_the_repairs_in_order(spark):
+    rows = [(1, "Is the sun a company nad a song?"), (2, "Who sang for Whitney?"), (3, None)]
+    out = qo.rephrase_question(spark.createDataFrame(rows, "question_id long, text string"))
+    assert {r.question_id: r.rephrased for r in out.collect()} == {
+        1: "Is the Sun a Company and a Song?", 2: "Who sang for Whitey?", 3: None}

@@ -169,3 +169,12 @@ def test_suspicious_subgraphs_edges_come_from_ego_networks(spark, sf01):
     ego = prov.suspicious_ego_networks(t.prov_links, t.prov_nodes, t.ioc_entries)
     assert sub.count() > 0
     assert sub.select("host", "link_id").subtract(ego.select("host", "link_id")).count() == 0
+
+
+def test_predict_set_numbers_suspicious_networks_first(spark):
+    suspicious = spark.createDataFrame([("b", "p"), ("a", "z"), ("a", "m"), ("a", "m")], "host string, root string")
+    benign = spark.createDataFrame([("a", "c"), ("b", "q"), ("b", "d")], "host string, seed string")
+    out = prov.name_predict_set(suspicious, benign)
+    assert [tuple(r) for r in out.orderBy("graph_id").collect()] == [
+        (0, "a_suspicious_0", "a", "suspicious", "m"), (1, "a_suspicious_1", "a", "suspicious", "z"), (2, "a_benign_0", "a", "benign", "c"),
+        (3, "b_suspicious_0", "b", "suspicious", "p"), (4, "b_benign_0", "b", "benign", "d"), (5, "b_benign_1", "b", "benign", "q")]
