@@ -415,22 +415,41 @@ FROM p LEFT JOIN nc a ON a.gid = p.i LEFT JOIN nc b ON b.gid = p.j
 # ------------------------------------------------------------- label costs
 
 class EditCosts:
-    """Edit costs for labelled edges and unlabelled nodes.
+    """Edit costs by edge label and node type.
 
     ``edge_sub`` maps (label, label) to a substitution cost (same label costs
     0, a missing pair costs ``default_sub``); ``edge_ins`` and ``edge_del`` map
-    a label to its cost (missing labels cost ``default_edge``). Cost tables
-    are bounded by the label vocabulary and are inlined into the plan.
+    a label to its cost (missing labels cost ``default_edge``). ``type_sub``,
+    ``type_ins`` and ``type_del`` do the same for nodes, with the defaults
+    ``default_type_sub``, ``node_ins`` and ``node_del``. Cost tables are
+    bounded by the label vocabulary and are inlined into the plan.
     """
 
     def __init__(self, node_ins: float = 1.0, node_del: float = 1.0, edge_ins: dict | None = None,
                  edge_del: dict | None = None, edge_sub: dict | None = None, default_edge: float = 1.0,
-                 default_sub: float = 1.0):
+                 default_sub: float = 1.0, type_ins: dict | None = None, type_del: dict | None = None,
+                 type_sub: dict | None = None, default_type_sub: float = 0.0):
         self.node_ins, self.node_del = node_ins, node_del
+        self.type_ins, self.type_del = type_ins or {}, type_del or {}
+        self.type_sub = {f"{a}\u0001{b}": v for (a, b), v in (type_sub or {}).items()}
+        self.default_type_sub = default_type_sub
         self.edge_ins, self.edge_del = edge_ins or {}, edge_del or {}
         self.edge_sub = {f"{a}\u0001{b}": v for (a, b), v in (edge_sub or {}).items()}
         self.default_edge, self.default_sub = default_edge, default_sub
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> EditCosts:
+        """Costs from rows (item, operation, label, other_label, cost), one per label or pair.
+
+        Edits without a row cost 1, as do those whose row has no cost.
+        """
+        costs: dict[tuple[str, str], dict] = {(item, op): {} for item in ("node", "edge") for op in ("insert", "delete", "substitute")}
+        for r in table.dropna(subset=["item", "operation", "label", "cost"]).collect():
+            costs[r.item, r.operation][(r.label, r.other_label) if r.operation == "substitute" else r.label] = r.cost
+        return cls(edge_ins=costs["edge", "insert"], edge_del=costs["edge", "delete"], edge_sub=costs["edge", "substitute"],
+                   type_ins=costs["node", "insert"], type_del=costs["node", "delete"], type_sub=costs["node", "substitute"],
+                   default_type_sub=1.0)
+
     def _lookup(self, table: dict, key: F.Column, default: float) -> F.Column:
         if not table:
             return F.lit(default)
@@ -447,10 +466,23 @@ class EditCosts:
         other = self._lookup(self.edge_sub, F.concat(a, F.lit("\u0001"), b), self.default_sub)
         return F.when(a == b, F.lit(0.0)).otherwise(other)
 
+    def ins_node(self, kind: F.Column) -> F.Column:
+        return self._lookup(self.type_ins, kind, self.node_ins)
+
+    def del_node(self, kind: F.Column) -> F.Column:
+        return self._lookup(self.type_del, kind, self.node_del)
+
+    def sub_node(self, a: F.Column, b: F.Column) -> F.Column:
+        other = self._lookup(self.type_sub, F.concat(a, F.lit("\u0001"), b), self.default_type_sub)
+        return F.when(a == b, F.lit(0.0)).otherwise(other)
+
     def min_edge(self) -> float:
         vals = [self.default_edge, *self.edge_ins.values(), *self.edge_del.values()]
         return float(min(vals))
 
+    def min_node(self) -> float:
+        return float(min(self.node_ins, self.node_del, *self.type_ins.values(), *self.type_del.values()))
+
 
 def incident_labels(edges: DataFrame) -> DataFrame:
     """(gid, node, inc, degree): incident edge counts by (category, label); category 0 self, 1 in, 2 out."""
@@ -463,25 +495,38 @@ def incident_labels(edges: DataFrame) -> DataFrame:
         F.collect_list(F.struct("t", "l", "c")).alias("inc"), F.sum("c").alias("degree"))
 
 
-def ged_label_costs(pairs: DataFrame, edges: DataFrame, costs: EditCosts | None = None) -> DataFrame:
-    """Hausdorff lower bound of GED under label-dependent edge costs: (i, j, ged, n_i, n_j).
+def alike_nodes(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """(gid, node, kind, inc, degree, mult): nodes of a graph with equal type and incident labels as one row.
+
+    ``node`` is the smallest of them and ``mult`` their number. Without ``nodes`` (gid, node, node_type) types
+    play no part; a node without a type has the empty one.
+    """
+    inc = incident_labels(edges).withColumn("inc", F.array_sort("inc"))
+    if nodes is not None:
+        inc = inc.join(nodes.select("gid", "node", F.lower("node_type").alias("kind")), ["gid", "node"], "left")
+    kind = F.lit("") if nodes is None else F.coalesce("kind", F.lit(""))
+    return inc.groupBy("gid", kind.alias("kind"), "inc", "degree").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("mult"))
+
+
+def ged_label_costs(pairs: DataFrame, edges: DataFrame, costs: EditCosts | None = None, nodes: DataFrame | None = None) -> DataFrame:
+    """Hausdorff lower bound of GED under costs that depend on labels: (i, j, ged, n_i, n_j).
 
     Same construction as the unit-cost bound: a node's substitution cost is
     a quarter of the Hausdorff distance of its incident edge sets (each edge
     matched to its cheapest same-category counterpart at half the
     substitution cost, or inserted/deleted), bounded below by the degree
-    difference times the cheapest edge cost; a node is deleted or inserted
-    with its incident edges at half cost. Node pairs are formed per graph
-    pair by an equi-join on the pair, bounded by the two graphs' sizes.
+    difference times the cheapest edge cost, plus half the cost of changing
+    its type; a node is deleted or inserted with its incident edges at half
+    cost. Nodes that look alike are compared once per graph pair.
     """
     k = costs or EditCosts()
-    inc = incident_labels(edges)
+    inc = cut_lineage(alike_nodes(edges, nodes))
 
     def del_cost(arr: str) -> F.Column:
-        return k.node_del + F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x["c"] * k.dele(x["l"]) / 2)
+        return k.del_node(F.col("ka")) + F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x["c"] * k.dele(x["l"]) / 2)
 
     def ins_cost(arr: str) -> F.Column:
-        return k.node_ins + F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x["c"] * k.ins(x["l"]) / 2)
+        return k.ins_node(F.col("kb")) + F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x["c"] * k.ins(x["l"]) / 2)
 
     def side(own: str, other: str, own_cost, flip: bool) -> F.Column:
         def cheapest(x):
@@ -490,28 +535,29 @@ def ged_label_costs(pairs: DataFrame, edges: DataFrame, costs: EditCosts | None
             return F.least(own_cost(x["l"]), F.array_min(cands))
         return F.aggregate(own, F.lit(0.0), lambda acc, x: acc + x["c"] * cheapest(x))
 
-    a = inc.select(F.col("gid").alias("i"), F.col("node").alias("a"), F.col("inc").alias("ia"), F.col("degree").alias("da"))
-    b = inc.select(F.col("gid").alias("j"), F.col("node").alias("b"), F.col("inc").alias("ib"), F.col("degree").alias("db"))
+    a = inc.select(F.col("gid").alias("i"), F.col("node").alias("a"), F.col("inc").alias("ia"), F.col("degree").alias("da"),
+                   F.col("kind").alias("ka"), F.col("mult").alias("ma"))
+    b = inc.select(F.col("gid").alias("j"), F.col("node").alias("b"), F.col("inc").alias("ib"), F.col("degree").alias("db"),
+                   F.col("kind").alias("kb"), F.col("mult").alias("mb"))
     p = pairs.select("i", "j")
     nn = p.join(a, "i").join(b, "j")
     he = side("ia", "ib", k.dele, False) + side("ib", "ia", k.ins, True)
-    sc = 0.25 * F.greatest(he, F.abs(F.col("da") - F.col("db")) * k.min_edge())
+    sc = 0.5 * k.sub_node(F.col("ka"), F.col("kb")) + 0.25 * F.greatest(he, F.abs(F.col("da") - F.col("db")) * k.min_edge())
     nn = nn.withColumn("sc", sc)
     ca = nn.groupBy("i", "j", "a").agg(F.min("sc").alias("m")).join(a, ["i", "a"]).groupBy("i", "j").agg(
-        F.sum(F.least(del_cost("ia"), F.col("m"))).alias("c_i"))
+        F.sum(F.col("ma") * F.least(del_cost("ia"), F.col("m"))).alias("c_i"))
     cb = nn.groupBy("i", "j", "b").agg(F.min("sc").alias("m")).join(b, ["j", "b"]).groupBy("i", "j").agg(
-        F.sum(F.least(ins_cost("ib"), F.col("m"))).alias("c_j"))
-    counts = inc.groupBy("gid").agg(F.count(F.lit(1)).cast("int").alias("n"))
+        F.sum(F.col("mb") * F.least(ins_cost("ib"), F.col("m"))).alias("c_j"))
+    counts = inc.groupBy("gid").agg(F.sum("mult").cast("int").alias("n"))
     alone_i = p.join(a, "i").join(b.select("j").distinct(), "j", "left_anti").groupBy("i", "j").agg(
-        F.sum(del_cost("ia")).alias("ai"))
+        F.sum(F.col("ma") * del_cost("ia")).alias("ai"))
     alone_j = p.join(b, "j").join(a.select("i").distinct(), "i", "left_anti").groupBy("i", "j").agg(
-        F.sum(ins_cost("ib")).alias("aj"))
+        F.sum(F.col("mb") * ins_cost("ib")).alias("aj"))
     out = (p.join(ca, ["i", "j"], "left").join(cb, ["i", "j"], "left").join(alone_i, ["i", "j"], "left")
            .join(alone_j, ["i", "j"], "left")
            .join(counts.select(F.col("gid").alias("i"), F.col("n").alias("n_i")), "i", "left")
            .join(counts.select(F.col("gid").alias("j"), F.col("n").alias("n_j")), "j", "left"))
     n_i, n_j = F.coalesce("n_i", F.lit(0)), F.coalesce("n_j", F.lit(0))
     total = sum(F.coalesce(c, F.lit(0.0)) for c in ["c_i", "c_j", "ai", "aj"])
-    node_min = min(k.node_ins, k.node_del)
-    return out.select("i", "j", F.greatest(F.abs(n_i - n_j) * node_min, total).cast("double").alias("ged"),
+    return out.select("i", "j", F.greatest(F.abs(n_i - n_j) * k.min_node(), total).cast("double").alias("ged"),
                       n_i.cast("int").alias("n_i"), n_j.cast("int").alias("n_j"))

@@ -1,4 +1,5 @@
 import itertools
+import random
 
 import pytest
 from oracle import assert_same, duck
@@ -148,3 +149,50 @@ def test_label_costs_reduce_to_unit_bound(spark, sf01):
     dear = ged.EditCosts(node_ins=2.0, node_del=2.0, default_edge=3.0, default_sub=4.0)
     scaled = {(r.i, r.j): r.ged for r in ged.ged_label_costs(pairs, t.graph_edges, dear).collect()}
     assert all(scaled[k] >= aware[k] - 1e-9 for k in unit)
+
+
+def cheapest_edit(a, b, cost):
+    """Exact edit cost of two tiny graphs (types by node, relation by node pair), over all node mappings."""
+    (types_a, edges_a), (types_b, edges_b) = a, b
+    best = float("inf")
+    for image in itertools.permutations([*types_b, *[None] * len(types_a)], len(types_a)):
+        to = dict(zip(types_a, image, strict=True))
+        total = sum(cost("node", "delete", t) if to[n] is None else cost("node", "substitute", t, types_b[to[n]]) for n, t in types_a.items())
+        total += sum(cost("node", "insert", t) for n, t in types_b.items() if n not in image)
+        met = {(to[u], to[v]) for u, v in edges_a}
+        for (u, v), relation in edges_a.items():
+            other = edges_b.get((to[u], to[v]))
+            apart = cost("edge", "delete", relation)
+            total += apart if other is None else min(cost("edge", "substitute", relation, other), apart + cost("edge", "insert", other))
+        total += sum(cost("edge", "insert", r) for e, r in edges_b.items() if e not in met)
+        best = min(best, total)
+    return best
+
+
+def test_label_costs_stay_below_the_exact_cost(spark):
+    rng = random.Random(5)
+    types, relations = ["file", "process"], ["read", "write", "fork"]
+    rows = [(item, op, x, "", rng.choice([0.5, 1.5, 2.0])) for item, labels in (("node", types), ("edge", relations))
+            for op in ("insert", "delete") for x in labels[:-1]]
+    rows += [("node", "substitute", "file", "process", 0.25), ("edge", "substitute", "read", "write", 0.75), ("edge", "substitute", "write", "read", 0.25)]
+    told = {r[:4]: r[4] for r in rows}
+
+    def cost(item, op, x, y=""):
+        return 0.0 if op == "substitute" and x == y else told.get((item, op, x, y), 1.0)
+
+    graphs = {}
+    for gid in range(14):
+        ends = list(itertools.product(range(rng.choice([2, 3])), repeat=2))
+        edges = {e: rng.choice(relations) for e in rng.sample(ends, rng.randint(1, 4))}
+        graphs[gid] = {n: rng.choice(types) for e in edges for n in e}, edges
+    edges = spark.createDataFrame([(g, k, u, v, r) for g, (_, es) in graphs.items() for k, ((u, v), r) in enumerate(es.items())],
+                                  "gid long, eid int, src int, dst int, relation string")
+    nodes = spark.createDataFrame([(g, n, t.upper()) for g, (ns, _) in graphs.items() for n, t in ns.items()], "gid long, node int, node_type string")
+    pairs = spark.createDataFrame(list(itertools.product(graphs, repeat=2)), "i long, j long")
+    costs = ged.EditCosts.from_table(spark.createDataFrame(rows, "item string, operation string, label string, other_label string, cost double"))
+    found = ged.ged_label_costs(pairs, edges, costs, nodes).collect()
+    assert len(found) == len(graphs) ** 2
+    for r in found:
+        assert r.ged <= cheapest_edit(graphs[r.i], graphs[r.j], cost) + 1e-9
+        assert r.ged == 0 if r.i == r.j else (r.n_i, r.n_j) == (len(graphs[r.i][0]), len(graphs[r.j][0]))
+    assert sum(r.ged > 0 for r in found) > len(found) / 2
