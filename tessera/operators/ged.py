@@ -431,10 +431,10 @@ class EditCosts:
                  type_sub: dict | None = None, default_type_sub: float = 0.0):
         self.node_ins, self.node_del = node_ins, node_del
         self.type_ins, self.type_del = type_ins or {}, type_del or {}
-        self.type_sub = {f"{a}\u0001{b}": v for (a, b), v in (type_sub or {}).items()}
+        self.type_sub = self._by_first(type_sub or {})
         self.default_type_sub = default_type_sub
         self.edge_ins, self.edge_del = edge_ins or {}, edge_del or {}
-        self.edge_sub = {f"{a}\u0001{b}": v for (a, b), v in (edge_sub or {}).items()}
+        self.edge_sub = self._by_first(edge_sub or {})
         self.default_edge, self.default_sub = default_edge, default_sub
 
     @classmethod
@@ -450,6 +450,19 @@ class EditCosts:
                    type_ins=costs["node", "insert"], type_del=costs["node", "delete"], type_sub=costs["node", "substitute"],
                    default_type_sub=1.0)
 
+    @staticmethod
+    def _by_first(costs: dict) -> dict[str, dict]:
+        out: dict[str, dict] = {}
+        for (a, b), cost in costs.items():
+            out.setdefault(a, {})[b] = cost
+        return out
+
+    def _change(self, table: dict, a: F.Column, b: F.Column, default: float) -> F.Column:
+        if not table:
+            return F.when(a == b, F.lit(0.0)).otherwise(default)
+        m = F.from_json(F.lit(json.dumps(table)), "map<string,map<string,double>>")
+        return F.when(a == b, F.lit(0.0)).otherwise(F.coalesce(F.element_at(F.element_at(m, a), b), F.lit(default)))
+
     def _lookup(self, table: dict, key: F.Column, default: float) -> F.Column:
         if not table:
             return F.lit(default)
@@ -463,8 +476,7 @@ class EditCosts:
         return self._lookup(self.edge_del, label, self.default_edge)
 
     def sub(self, a: F.Column, b: F.Column) -> F.Column:
-        other = self._lookup(self.edge_sub, F.concat(a, F.lit("\u0001"), b), self.default_sub)
-        return F.when(a == b, F.lit(0.0)).otherwise(other)
+        return self._change(self.edge_sub, a, b, self.default_sub)
 
     def ins_node(self, kind: F.Column) -> F.Column:
         return self._lookup(self.type_ins, kind, self.node_ins)
@@ -473,8 +485,7 @@ class EditCosts:
         return self._lookup(self.type_del, kind, self.node_del)
 
     def sub_node(self, a: F.Column, b: F.Column) -> F.Column:
-        other = self._lookup(self.type_sub, F.concat(a, F.lit("\u0001"), b), self.default_type_sub)
-        return F.when(a == b, F.lit(0.0)).otherwise(other)
+        return self._change(self.type_sub, a, b, self.default_type_sub)
 
     def min_edge(self) -> float:
         vals = [self.default_edge, *self.edge_ins.values(), *self.edge_del.values()]
