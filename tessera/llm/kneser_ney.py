@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import local_path, new_folder, write_file
 from tessera.llm.words import SPACED, hash_windows, hash_words, text_blocks
 
-ORDER = 2
+ORDER = 3
 BEGIN, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)  # stand for the start and end of a text
 
 

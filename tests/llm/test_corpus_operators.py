@@ -137,6 +137,13 @@ def test_language_model_is_a_distribution(spark, order):
     assert by_id(kneser_ney.score(train, model))[2].n_tokens == 1
 
 
+def test_language_model_looks_further_back_than_one_word(spark):
+    train = spark.createDataFrame([(0, "a b c"), (1, "x b d")] * 2, "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "a b c"), (1, "a b d")], "doc_id long, text string")
+    out = by_id(kneser_ney.score(asked, kneser_ney.train(train)))
+    assert out[0].score > out[1].score + 0.1
+
+
 def test_token_records_round_trip(spark, docs, tmp_path):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     files = token_records.write_token_records(docs, str(tmp_path))
