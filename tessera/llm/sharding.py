@@ -1,43 +1,96 @@
 """Deal documents into equally large shards so that linked ones stay together.
 
-Documents with equal texts are linked. They begin in a shard that their id decides. In each round, the
-members of a group that share a shard move as one towards the shard that holds most of the group, as far
-as linked documents have room there. Documents without links then fill the shards up, so that in the end
-all shards hold the same number of rows, or one more.
+Documents with equal texts are linked. Groups are placed whole, the largest first, where most room is left. If
+that has to split some, the fullest shards that hold a group are tried instead, and the plan that splits less
+counts. It only needs the number of groups of each size, so it is small. Documents without links then fill the
+shards up, so that in the end all shards hold the same number of rows, or one more.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tessera.functions.ranking import global_positions
 from tessera.session import cut_lineage
 
 SHARDS = 16
-ROUNDS = 4
-QUOTAS = 64  # parts of a shard's room, each given out on its own
-
-
-def _moved(cells: DataFrame, room: DataFrame) -> DataFrame:
-    """One round over ``cells`` (group, origin, shard, n): ``shard`` changes where a move is wanted and fits."""
-    inside = cells.groupBy("group", "shard").agg(F.sum("n").alias("there"))
-    open_to = inside.join(F.broadcast(room), "shard")
-    wanted = (open_to.where("room > 0").groupBy("group")
-              .agg(F.max(F.struct("there", F.xxhash64("group", "shard").alias("tie"), "shard", "room")).alias("best")))
-    here = inside.withColumnRenamed("there", "here")
-    proposed = (cells.join(here, ["group", "shard"]).join(wanted, "group", "left")
-                .withColumn("moves", F.coalesce((F.col("best.shard") != F.col("shard")) & (
-                    F.struct(F.col("best.there"), F.col("best.tie")) > F.struct(F.col("here"), F.xxhash64("group", "shard"))), F.lit(False))))
-    quota = Window.partitionBy("best.shard", F.pmod(F.xxhash64("group"), F.lit(QUOTAS))).orderBy(F.desc("best.there"), "group", "origin")
-    asked = proposed.where("moves").withColumn("before", F.sum("n").over(quota) - F.col("n"))
-    fits = F.col("before") < F.col("best.room") / QUOTAS
-    after = asked.select("group", "origin", F.when(fits, F.col("best.shard")).otherwise(F.col("shard")).alias("shard"), "n")
-    return cut_lineage(after.union(proposed.where("not moves").select("group", "origin", "shard", "n")))
-
-
-def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+CELLS = 16  # parts in which a group's rows are counted and looked up, so that a large one isn't a single task's
+
+
+def _spread(size: int, groups: int, room: list[int]) -> list[int]:
+    """How many of ``groups`` groups of ``size`` rows each shard takes so that what room is left is even."""
+
+    def above(level: int) -> list[int]:
+        return [max(0, (r - level) // size) for r in room]
+
+    if sum(above(0)) <= groups:
+        return above(0)
+    low, high = 0, max(room) + 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if sum(above(middle)) >= groups else (low, middle)
+    taken = above(high)
+    for s, most in enumerate(above(low)):
+        taken[s] += min(most - taken[s], groups - sum(taken))
+    return taken
+
+
+def _filled(size: int, groups: int, room: list[int]) -> list[int]:
+    """Like ``_spread``, but the fullest shards take as many as they can."""
+    taken = [0] * len(room)
+    for s in sorted(range(len(room)), key=room.__getitem__):
+        taken[s] = min(groups - sum(taken), room[s] // size)
+    return taken
+
+
+def plan_shards(groups: dict[int, int], rooms: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """Ranges of rows (size of their groups, begin, end, shard, first slot) for shards with the given rooms.
+
+    ``groups`` has the number of groups by size, and rows are numbered by size and then by group. The rooms
+    add up to the number of rows.
+    """
+    begin, upto = {}, 0
+    for size in sorted(groups):
+        begin[size], upto = upto, upto + size * groups[size]
+    plans = []
+    for share in (_spread, _filled):
+        room, plan, split = list(rooms), [], []
+
+        def put(size: int, at: int, n: int, s: int) -> int:
+            plan.append((size, at, at + n, s, rooms[s] - room[s]))
+            room[s] -= n
+            return at + n
+
+        def cut(size: int, at: int) -> None:
+            end = at + size
+            while at < end:
+                s = min(range(len(room)), key=lambda s: (room[s] < end - at, room[s] if room[s] >= end - at else -room[s]))
+                at = put(size, at, min(room[s], end - at), s)
+
+        for size in sorted(groups, reverse=True):
+            at, end = begin[size], begin[size] + size * groups[size]
+            if size > max(rooms):
+                for first in range(at, end, size):
+                    cut(size, first)
+                continue
+            if size == 1:
+                for part in split:
+                    cut(*part)
+            for s, n in enumerate(share(size, groups[size], room)):
+                if n:
+                    at = put(size, at, n * size, s)
+            split += [(size, first) for first in range(at, end, size)]
+        if 1 not in groups:
+            for part in split:
+                cut(*part)
+        plans.append((sum(size for size, _ in split), plan))
+        if not split:
+            break
+    return min(plans, key=lambda p: p[0])[1]
+
+
+def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, size, text_crc32, shard, slot.
 
     Row counts of the shards differ by one at most, and ``slot`` numbers each shard's rows from 0 without a
@@ -45,37 +98,23 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     as is an empty one. A group too large for one shard fills several. Repeated rows are linked like other
     equal texts, and a null doc_id is one more id. Other columns are ignored.
     """
+    spark = docs.sparkSession
     rows = docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.xxhash64("text").alias("group"),
-        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(shards)).cast("int").alias("origin"))
-    cells = rows.where("size > 1").groupBy("group", "origin").agg(F.count("*").alias("n"))
-    linked = cells.groupBy("group").agg(F.sum("n").alias("members")).where("members > 1").select("group")
-    cells = cut_lineage(cells.join(linked, "group").select("group", "origin", F.col("origin").alias("shard"), "n"))
+        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CELLS)).cast("int").alias("cell"))
+    cells = rows.where("size > 1").groupBy("group", "cell").agg(F.count("*").alias("n"))
+    linked = cells.groupBy("group").agg(F.sum("n").alias("members")).where("members > 1")
+    cells = cut_lineage(cells.join(linked, "group").select("group", "cell", "members", "n"))
     total = rows.count()
-    every = docs.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
-    for _ in range(rounds):
-        full = cells.groupBy("shard").agg(F.sum("n").alias("used"))
-        room = every.join(full, "shard", "left").select("shard", (F.lit(total / shards) - F.coalesce("used", F.lit(0))).alias("room"))
-        cells = _moved(cells, room)
-    # linked rows first, so that what doesn't fit a shard are rows without links where possible
-    placed = (rows.join(cells.select("group", "origin", "shard"), ["group", "origin"], "left")
-              .withColumn("alone", F.col("shard").isNull()).withColumn("shard", F.coalesce("shard", "origin")))
-    placed = global_positions(placed.drop("origin"), ["shard", "alone", "group", "doc_id"], n_parts=int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    counts = {r["shard"]: r["n"] for r in placed.groupBy("shard").agg(F.count("*").alias("n")).collect()}  # one row per shard
-    size, longer = divmod(total, shards)
-    by_load = sorted(range(shards), key=lambda s: (-counts.get(s, 0), s))
-    quota = {s: size + (k < longer) for k, s in enumerate(by_load)}
-    plan, begin, extra, hole = [], 0, 0, 0
-    for s in range(shards):
-        n = counts.get(s, 0)
-        plan.append((s, begin, quota[s], extra, hole, hole + max(0, quota[s] - n), n))
-        begin, extra, hole = begin + n, extra + max(0, n - quota[s]), hole + max(0, quota[s] - n)
-    plan = docs.sparkSession.createDataFrame(plan, "shard int, begin long, quota long, extra long, first_hole long, end_hole long, n long")
-    own = (placed.join(F.broadcast(plan.select("shard", "begin", "quota", "extra")), "shard")
-           .withColumn("slot", F.col("position") - F.col("begin"))
-           .withColumn("hole", F.when(F.col("slot") >= F.col("quota"), F.col("extra") + F.col("slot") - F.col("quota"))))
-    holes = plan.select(F.col("shard").alias("new_shard"), "first_hole", "end_hole", "n")
-    return (own.join(F.broadcast(holes), (F.col("hole") >= F.col("first_hole")) & (F.col("hole") < F.col("end_hole")), "left")
-            .select("doc_id", "size", "text_crc32", F.coalesce("new_shard", "shard").alias("shard"),
-                    F.coalesce(F.col("n") + F.col("hole") - F.col("first_hole"), F.col("slot")).alias("slot")))
+    groups = {r["members"]: r["n"] // r["members"] for r in cells.groupBy("members").agg(F.sum("n").alias("n")).collect()}
+    if alone := total - sum(size * n for size, n in groups.items()):
+        groups[1] = alone
+    plan = spark.createDataFrame(plan_shards(groups, [(total + s) // shards for s in range(shards)]),
+                                 "members long, begin long, end long, shard int, first_slot long")
+    placed = (rows.join(cells.select("group", "cell", "members"), ["group", "cell"], "left")
+              .withColumn("members", F.coalesce("members", F.lit(1).cast("bigint"))).drop("cell"))
+    placed = global_positions(placed, ["members", "group", "doc_id"], n_parts=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    inside = (placed["members"] == plan["members"]) & (placed["position"] >= plan["begin"]) & (placed["position"] < plan["end"])
+    return placed.join(F.broadcast(plan), inside).select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("position") - F.col("begin")).alias("slot"))

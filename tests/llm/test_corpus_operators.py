@@ -123,6 +123,26 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len({place[k + j] for j in range(3)}) > 1 for k in range(0, 60, 3)) <= 4
 
 
+def test_large_groups_stay_in_as_few_shards_as_hold_them(spark):
+    rows = [(k, "vast" if k < 300 else "large" if k < 420 else f"pair {k // 2}" if k < 1000 else f"single {k}") for k in range(2000)]
+    out = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(Counter(r.shard for r in out).values()) == [125] * 16 and len({(r.shard, r.slot) for r in out}) == 2000
+    place = {r.doc_id: r.shard for r in out}
+    assert len({place[k] for k in range(300)}) == 3 and len({place[k] for k in range(300, 420)}) == 1
+    assert all(place[k] == place[k + 1] for k in range(420, 1000, 2))
+
+
+def test_shard_plans_cover_every_row_once():
+    random = np.random.default_rng(5)
+    for _ in range(200):
+        groups = {int(size): int(random.integers(1, 9)) for size in random.integers(1, 40, 6)}
+        total, shards = sum(size * n for size, n in groups.items()), int(random.integers(1, 9))
+        rooms = [(total + s) // shards for s in range(shards)]
+        plan = sharding.plan_shards(groups, rooms)
+        assert sorted(k for _, begin, end, _, _ in plan for k in range(begin, end)) == list(range(total))
+        assert sorted((s, slot + k) for _, begin, end, s, slot in plan for k in range(end - begin)) == [(s, k) for s in range(shards) for k in range(rooms[s])]
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_language_model_is_a_distribution(spark, order):
     train = spark.createDataFrame([(0, "a b a c a b"), (1, "b a b c c d"), (2, None)], "doc_id long, text string")
