@@ -7,6 +7,7 @@ and characters tried one by one, in powers of ten. ``password: changeme`` is che
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -23,11 +24,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[_ -]?key|bearer)\b["']?\x20{0,3}(?:[:=]|\bis\b|(?<=bearer))\x20{0,3}["']?([^\s"'<>]+)""",
+    r"""(?<![^\W_])(?:pass(?:word|wd|phrase|code)|pwd|secret(?:[_ -](?:access[_ -])?key)?|token|credentials?|api[_ -]?key|bearer)\b["']?(?:[\x20\t]*+(?:[:=]|\bis\b)|(?<=bearer))[\x20\t]*+["']?([^\s"'<>]+)""",
     re.I | re.A)
 HINT = re.compile(r"pass|pwd|secret|token|credential|api|bearer", re.I | re.A)
 
-#: Frequent parts of passwords and placeholders, the most frequent first.
+#: Frequent parts of passwords and placeholders, the most frequent first. Those of ``frequent_words.txt``, words
+#: of general text in the same order, come after them.
 WORDS = """password qwerty admin welcome letmein secret monkey dragon master login princess sunshine football
 shadow baseball superman hello freedom whatever trustno love summer winter spring autumn test user guest root
 default change changeme example sample dummy placeholder your here none null true false token key pass access
@@ -38,7 +40,8 @@ DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9
 
 @cache
 def _ranks() -> dict[str, int]:
-    return {word: k + 1 for k, word in enumerate(WORDS)}
+    words = [*WORDS, *pkgutil.get_data(__package__, "frequent_words.txt").decode().split()]
+    return {word: k + 1 for k, word in enumerate(dict.fromkeys(words))}
 
 
 def _each(char: str) -> float:
@@ -96,7 +99,7 @@ def secret_spans(text: str) -> list[tuple[int, int, str, float | None]]:
             if any(s <= m.start(1) < e for s, e in known if s <= m.start(1)):
                 continue
             value = m[1].rstrip(".,;:!?)]}")
-            if value and (cost := guess_cost(value)) >= LEAST_COST and not value.isalpha():
+            if value and (cost := guess_cost(value)) >= LEAST_COST:
                 found.append((m.start(1), 3, m.start(1) + len(value), "guarded", cost))
     found += [(m.start(), 1, m.end(), "access", None) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), "hex", None) for m in HEX.finditer(text)]

@@ -114,6 +114,18 @@ def test_guess_cost_and_secrets(spark):
     assert {k: [s.kind for s in r.spans] for k, r in out.items()} == {0: ["assign"], 1: [], 2: ["guarded"], 3: ["access"], 4: []}
 
 
+@pytest.mark.parametrize("text", [
+    "password: QzXvKpLmWr", "password is QzXvKpLmWrTyBn", "DB_PASSWORD=p@ss!9Kx#Lq2", "client_secret: vK9#qLw2",
+    "password        = vK9#qLw2!x", "SECRET_KEY = vK9#qLw2!x", "Bearer   vK9#qLw2!x"])
+def test_secrets_of_letters_and_in_settings(text):
+    assert [(text[start:end], kind) for start, end, kind, _ in secrets.secret_spans(text)] == [(re.split("[ =]", text)[-1], "guarded")]
+
+
+@pytest.mark.parametrize("text", ["password: required", "The secret is Massachusetts", "the token is authentication"])
+def test_words_are_no_secrets(text):
+    assert secrets.secret_spans(text) == []
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(k, f"text {k // 3}" if k < 60 else "hot" if k < 160 else f"single {k}") for k in range(400)]
     out = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=7).collect()
