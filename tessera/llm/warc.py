@@ -26,7 +26,12 @@ NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # of identifiers
 EPOCH = "1970-01-01T00:00:00Z"
 HEADERS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b(?:[^>]*+)>.*?(?:</\1\s*>|\Z)", re.I | re.S)
+#: What can stand in a head. Without an end tag, a head ends before anything else.
+_IN_HEAD = r"""(?:\s++|<!--.*?-->|<(script|style|template|noscript|title)\b[^>]*+>(?:.*?</\2\s*>|.*?(?=<body\b))
+    |</?(?:base|basefont|bgsound|link|meta|noframes)\b[^>]*+>)*+"""
+_UNSEEN = re.compile(
+    rf"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]*+>.*?(?:</\1\s*>|\Z)
+    |<head\b[^>]*+>(?:{_IN_HEAD}(?=<body\b)|.*?</head\s*>|{_IN_HEAD.replace("2", "3")})""", re.I | re.S | re.X)
 _TITLE = re.compile(r"<title\b[^>]*+>(.*?)(?:</title\s*>|\Z)", re.I | re.S)
 _LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z-]+)""", re.I)
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

@@ -198,3 +198,14 @@ def test_derived_page_records(spark, tmp_path):
     files = warc.write_records(records, str(tmp_path)).collect()
     data = b"".join(gzip.decompress((tmp_path / f.file).read_bytes()) for f in files)
     assert data.count(b"WARC/1.1\r\n") == 4
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<html><head><title>x</title><body><p>All the text</p></body></html>", "All the text"),
+    ("<head>\n<meta charset=utf-8><title>a <b> tag</title><script>'<p>'</script><p>All<p>the text", "All\nthe text"),
+    ("<head><title>x</title>All the text", "All the text"),
+    ("<head><title>x</title><body>All <code>&lt;/head></code> the text</head>", "All </head> the text"),
+    ("<head><script>'<body>'</script><title>x</title></head>All the text", "All the text"),
+    ("<head><title>x<body>All the text", "All the text")])
+def test_a_head_without_end_tag_ends_before_the_text(page, text):
+    assert warc.plain_text(page) == text
