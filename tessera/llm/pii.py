@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 LEAST_SCORE = 60
 CONTEXT_SCORE = 40
-CONTEXT_CHARS = 40  # before a span that are searched for context words
+CONTEXT_CHARS = 40  # before a span that are searched for context words, not counting earlier matches
 
 
 def _digits(value: Column) -> Column:
@@ -81,16 +81,17 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
 
     def add(acc: Column, part: Column) -> Column:
         start = acc["upto"] + F.length(part["gap"])
-        near = F.lower(F.substring(part["gap"], -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(kind.context)
-        score = F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0)
+        last = lambda x: F.substring(x, -CONTEXT_CHARS, CONTEXT_CHARS)
+        before = last(F.concat_ws(" ", acc["before"], last(part["gap"])))
+        score = F.lit(kind.score) + F.when(F.lower(before).rlike(kind.context), CONTEXT_SCORE).otherwise(0)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(part["value"])).alias("end"),
                         F.least(score, F.lit(100)).alias("score"), F.lit(kind.name).alias("kind"))
         good = part["value"].isNotNull() & kind.check(part["value"]) & (score >= LEAST_SCORE)
-        return F.struct((start + F.coalesce(F.length(part["value"]), F.lit(0))).alias("upto"),
+        return F.struct((start + F.coalesce(F.length(part["value"]), F.lit(0))).alias("upto"), before.alias("before"),
                         F.when(good, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
     empty = F.array().cast(_SPAN)
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("upto"), empty.alias("spans")), add, lambda acc: acc["spans"])
+    found = F.aggregate(parts, F.struct(F.lit(0).alias("upto"), F.lit("").alias("before"), empty.alias("spans")), add, lambda acc: acc["spans"])
     return F.when(text.rlike(kind.hint), found).otherwise(empty)
 
 

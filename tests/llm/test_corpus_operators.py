@@ -62,6 +62,14 @@ def test_personal_data(spark):
     assert clean[1].text == "10.0.0.256 and [IP], card [CARD]" and clean[3].text == texts[3] and clean[4].text is None
 
 
+def test_context_words_count_for_every_number_of_a_list(spark):
+    texts = ["SSN 123-45-6789, 234-56-7890, 345-67-8901, 456-78-9012 and 567-89-0123", "phone 555-123-4567 or 555-765-4321",
+             "123-45-6789, 234-56-7890", "ssn 123-45-6789" + " and so on" * 5 + " 234-56-7890"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {k: len(r.spans) for k, r in by_id(pii.find_personal_data(frame)).items()} == {0: 5, 1: 2, 2: 0, 3: 1}
+    assert by_id(pii.redact_documents(frame))[1].text == "phone [LOCAL_PHONE] or [LOCAL_PHONE]"
+
+
 def test_quality_statistics_and_boilerplate(spark, docs):
     for doc_id, row in by_id(quality.text_statistics(docs)).items():
         words = re.findall(quality.WORD, TEXTS[doc_id] or "")
