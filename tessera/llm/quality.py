@@ -1,8 +1,8 @@
 """Quality rules for documents: repetition inside a text, and lines that a host repeats across its documents.
 
 A line is boilerplate when more than ``MOST_TEXTS`` different texts of one host carry it. Lines are compared
-without case, digits and spacing. Copies of a text count once. Long lines are prose: when many documents
-share them, those are near copies, of which a later step keeps one, so they aren't boilerplate.
+without case, digits and spacing. Copies and near copies of a text count once, so that what only they share
+isn't boilerplate and a later step can keep one of them. Long lines are left alone.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.near_duplicates import THRESHOLD, connected_components
 from tessera.llm.rows import row_key
 from tessera.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
+BLANK = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 5  # words of a repeated passage
 
@@ -21,6 +23,7 @@ LEAST_WORDS = 10
 MOST_REPEATED = 20  # percent of words in repeated passages
 MOST_TEXTS = 20  # different texts of a host that may share a line
 LINE_CHARS = 200  # of a normalised line; longer ones are prose
+BAND_HASHES, BANDS = 3, 16  # a pair with a similarity of 0.8 shares no band with a chance of 1e-5
 LEAST_LEFT = 30  # percent of a text's characters that must be left without its boilerplate
 
 
@@ -32,6 +35,12 @@ def _normal(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[\s\p{Nd}]+", " "))
 
 
+def _windows(words: Column) -> Column:
+    """Hashes of the passages of ``WINDOW`` words; null for fewer words."""
+    return F.when(F.size(words) >= WINDOW, F.transform(
+        F.sequence(F.lit(0), F.size(words) - WINDOW), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words.
 
@@ -39,7 +48,6 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     windows of five that the text holds twice or more, the first time included. A null text has no words.
     """
     text, words, windows, places = F.col("text"), F.col("words"), F.col("windows"), F.col("places")
-    at = lambda k: F.get(words, k)
     ranked = F.col("ranked")
     twice = lambda x, k: F.coalesce(F.get(ranked, k - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(F.get(ranked, k + 1)["h"] == x["h"], F.lit(False))
     return (
@@ -49,8 +57,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         .select("doc_id", "n_symbols", F.size("words").cast("bigint").alias("n_words"),
                 F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
                 (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-                F.when(F.size("words") >= WINDOW, F.transform(
-                    F.sequence(F.lit(0), F.size("words") - WINDOW), lambda i: F.xxhash64(*[at(i + k) for k in range(WINDOW)]))).alias("windows"))
+                _windows(words).alias("windows"))
         .withColumn("ranked", F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(
             F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
         .withColumn("places", F.sort_array(F.transform(F.filter(
@@ -61,20 +68,51 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
+def near_copies(texts: DataFrame) -> DataFrame:
+    """Classes of near copies among ``texts`` (copy, text), where ``copy`` is a hash of the text: node, component.
+
+    Texts without a near copy have no row. MinHash values of the texts' passages of ``WINDOW`` words propose links,
+    each to the first text of a band; those with a Jaccard similarity of ``THRESHOLD`` hold, and linked texts are
+    one class.
+    """
+    held = cut_lineage(
+        texts.select("copy", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
+        .select("copy", F.array_distinct(F.transform(_windows(F.col("words")), lambda h: F.hash(h))).alias("passages"))
+        .groupBy("copy").agg(F.first("passages").alias("passages"))
+        .where("passages is not null"))  # not earlier: the filter would find the words again for each passage
+    signed = (held.select("copy", F.explode("passages").alias("passage"))
+              .groupBy("copy").agg(*[F.min(F.xxhash64("passage", F.lit(k))).alias(f"h{k}") for k in range(BAND_HASHES * BANDS)]))
+    bands = cut_lineage(signed.select("copy", F.explode(F.array(*[
+        F.xxhash64(F.lit(b), *[f"h{b * BAND_HASHES + k}" for k in range(BAND_HASHES)]) for b in range(BANDS)])).alias("band")))
+    heads = bands.groupBy("band").agg(F.min("copy").alias("head"), F.count("*").alias("n")).where("n > 1").select("band", "head")
+    pairs = bands.join(heads, "band").where("copy != head").select("copy", "head").distinct()
+    both = F.size(F.array_intersect("passages", "head_passages"))
+    links = (pairs.join(held, "copy").join(held.select(F.col("copy").alias("head"), F.col("passages").alias("head_passages")), "head")
+             .where(both >= THRESHOLD * (F.size("passages") + F.size("head_passages") - both)))
+    return connected_components(links.select(F.col("copy").alias("a"), F.col("head").alias("b")))
+
+
 def common_lines(docs: DataFrame, most_texts: int = MOST_TEXTS, line_chars: int = LINE_CHARS) -> DataFrame:
-    """Boilerplate per document (doc_id, text, source): doc_id, lines (hashes), chars (how many the lines have).
+    """Boilerplate per document (doc_id, text, source): doc_id, lines (hashes), chars (how many the lines' words have).
 
     Only documents with boilerplate have a row. Documents without a source form one host.
     """
     lines = (
         docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("copy"),
-                    F.explode(F.transform(_lines(F.coalesce("text", F.lit(""))), lambda x: F.struct(_normal(x).alias("line"), F.length(x).alias("chars")))).alias("l"))
+                    F.explode(F.transform(_lines(F.coalesce("text", F.lit(""))), lambda x: F.struct(_normal(x).alias("line"), F.length(F.regexp_replace(x, BLANK, "")).alias("chars")))).alias("l"))
         .where(F.length("l.line") <= line_chars)
         .select("doc_id", "host", "copy", F.xxhash64("l.line").alias("line"), "l.chars"))
-    frequent = (lines.groupBy("host", "line").agg(F.count_distinct("copy").alias("texts")).where(F.col("texts") > most_texts)
-                .select("host", "line"))
-    return (lines.select("doc_id", "host", "line", "chars").join(frequent, ["host", "line"])
-            .groupBy("doc_id").agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("chars")))
+    def shared(lines: DataFrame, copy: str) -> DataFrame:
+        frequent = lines.groupBy("host", "line").agg(F.count_distinct(copy).alias("texts")).where(F.col("texts") > most_texts)
+        return lines.join(frequent.select("host", "line"), ["host", "line"])
+
+    # only texts with a line that enough others have too are compared with each other
+    lines = cut_lineage(shared(lines, "copy"))
+    held = lines.select(F.col("copy").alias("_copy")).distinct()
+    texts = docs.select(F.xxhash64("text").alias("copy"), "text").join(held, F.col("copy") == F.col("_copy"), "left_semi")
+    classes = near_copies(texts).withColumnRenamed("node", "copy")
+    lines = lines.join(classes, "copy", "left").withColumn("class", F.coalesce("component", "copy"))
+    return shared(lines, "class").groupBy("doc_id").agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("chars"))
 
 
 def _judged(docs: DataFrame, common: DataFrame, least_left: int) -> DataFrame:

@@ -84,6 +84,21 @@ def test_quality_statistics_and_boilerplate(spark, docs):
     assert set(left) == set(range(1, 26)) and not any("cookies" in r.text for r in left.values())
 
 
+def test_lines_that_only_near_copies_share_are_no_boilerplate(spark):
+    lines = [" ".join(f"word{chr(97 + i)}{chr(97 + j)}" for j in range(12)) for i in range(12)]
+    copies = [(k, "\n".join([*lines, f"ending {chr(97 + k % 26)}{chr(97 + k // 26)}"]), "host") for k in range(60)]
+    out = quality.judge_documents(spark.createDataFrame(copies, "doc_id long, text string, source string")).collect()
+    assert len(out) == 60 and all(r.kept and r.boilerplate_chars == 0 for r in out)
+
+
+def test_boilerplate_is_measured_without_spaces(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    shared = " ".join(letters)  # 26 characters in words, 51 in all
+    pages = [(k, shared + "\n" + " ".join(c + d + c for d in letters[:6]), "host") for k, c in enumerate(letters)]
+    out = quality.judge_documents(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()
+    assert all(r.kept and r.boilerplate_chars == 26 for r in out)
+
+
 def test_contamination_covers_windows(spark):
     items = spark.createDataFrame([("long", PROSE), ("brief", "rare phrase here"), ("none", "?!"), (None, PROSE)], "item_id string, text string")
     words = PROSE.split()
