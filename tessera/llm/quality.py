@@ -2,7 +2,7 @@
 
 A line is boilerplate when more than ``MOST_TEXTS`` different texts of one host carry it. Lines are compared
 without case, digits and spacing. Copies and near copies of a text count once, so that what only they share
-isn't boilerplate and a later step can keep one of them. Long lines are left alone.
+isn't boilerplate and a later step can keep one of them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ WINDOW = 5  # words of a repeated passage
 LEAST_WORDS = 10
 MOST_REPEATED = 20  # percent of words in repeated passages
 MOST_TEXTS = 20  # different texts of a host that may share a line
-LINE_CHARS = 200  # of a normalised line; longer ones are prose
 BAND_HASHES, BANDS = 3, 16  # a pair with a similarity of 0.8 shares no band with a chance of 1e-5
 LEAST_LEFT = 30  # percent of a text's characters that must be left without its boilerplate
 
@@ -92,7 +91,7 @@ def near_copies(texts: DataFrame) -> DataFrame:
     return connected_components(links.select(F.col("copy").alias("a"), F.col("head").alias("b")))
 
 
-def common_lines(docs: DataFrame, most_texts: int = MOST_TEXTS, line_chars: int = LINE_CHARS) -> DataFrame:
+def common_lines(docs: DataFrame, most_texts: int = MOST_TEXTS) -> DataFrame:
     """Boilerplate per document (doc_id, text, source): doc_id, lines (hashes), chars (how many the lines' words have).
 
     Only documents with boilerplate have a row. Documents without a source form one host.
@@ -100,7 +99,6 @@ def common_lines(docs: DataFrame, most_texts: int = MOST_TEXTS, line_chars: int
     lines = (
         docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("copy"),
                     F.explode(F.transform(_lines(F.coalesce("text", F.lit(""))), lambda x: F.struct(_normal(x).alias("line"), F.length(F.regexp_replace(x, BLANK, "")).alias("chars")))).alias("l"))
-        .where(F.length("l.line") <= line_chars)
         .select("doc_id", "host", "copy", F.xxhash64("l.line").alias("line"), "l.chars"))
     def shared(lines: DataFrame, copy: str) -> DataFrame:
         frequent = lines.groupBy("host", "line").agg(F.count_distinct(copy).alias("texts")).where(F.col("texts") > most_texts)
@@ -124,8 +122,7 @@ def _judged(docs: DataFrame, common: DataFrame, least_left: int) -> DataFrame:
             .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted))
 
 
-def judge_documents(docs: DataFrame, most_texts: int = MOST_TEXTS, line_chars: int = LINE_CHARS,
-                    least_left: int = LEAST_LEFT) -> DataFrame:
+def judge_documents(docs: DataFrame, most_texts: int = MOST_TEXTS, least_left: int = LEAST_LEFT) -> DataFrame:
     """``text_statistics`` with base_failed, boilerplate_chars and kept, for ``docs`` (doc_id, text, source).
 
     A text fails when it has under ten words, or over a fifth of them in repeated passages. It is also
@@ -133,7 +130,7 @@ def judge_documents(docs: DataFrame, most_texts: int = MOST_TEXTS, line_chars: i
     doc_id are judged on their own statistics and their common boilerplate. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", "source")
-    return _judged(docs, common_lines(docs, most_texts, line_chars), least_left)
+    return _judged(docs, common_lines(docs, most_texts), least_left)
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:

@@ -91,6 +91,14 @@ def test_lines_that_only_near_copies_share_are_no_boilerplate(spark):
     assert len(out) == 60 and all(r.kept and r.boilerplate_chars == 0 for r in out)
 
 
+def test_long_lines_can_be_boilerplate(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    licence = " ".join(f"licence{c}" for c in letters)  # 233 characters
+    pages = [(k, licence + "\n" + " ".join(c + d + "text" for d in letters), "host") for k, c in enumerate(letters)]
+    left = quality.clean_documents(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()
+    assert len(left) == 26 and not any("licence" in r.text for r in left)
+
+
 def test_boilerplate_is_measured_without_spaces(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     shared = " ".join(letters)  # 26 characters in words, 51 in all
