@@ -15,6 +15,7 @@ from tessera.llm import (
     near_duplicates,
     pii,
     quality,
+    repeated_spans,
     secrets,
     sharding,
     token_records,
@@ -108,3 +109,9 @@ def token_records_job(spark: SparkSession, base: str) -> DataFrame:
 def page_records_job(spark: SparkSession, base: str) -> DataFrame:
     """Metadata and plain-text records of every crawled page."""
     return warc.derive_records(_table(spark, base, "pages"))
+
+
+def repeated_spans_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the long passages that an earlier one has."""
+    left = repeated_spans.drop_repeated_spans(_table(spark, base, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))

@@ -3,14 +3,21 @@
 Comparing all words with each other is out of reach, so a word is found through its rare bigrams. One changed
 letter touches at most one of two disjoint bigrams. Each word therefore picks two disjoint ones among its rarest
 (its pivots), and the pivots are looked up among the rarest bigrams (the prefix) of the other words. Of two words
-that differ in one letter, the one whose prefix ends first finds the other. The letter lies before the
-common bigram or after it, so the text on the other side of it is the same, and with it the bigram's place from
-that end. That text is the join key, which leaves few pairs to verify.
+that differ in one letter, the one whose prefix ends first finds the other.
+
+Places narrow the search down. If the letter lies behind the common bigram, both words have it at the same distance
+from the start, else from the end. The rest on that side is cut into windows of two letters, one of which holds the
+difference, and all text outside that window has to agree. This text is the join key; few pairs are left to verify.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
@@ -19,45 +26,80 @@ LETTERS = "A-Za-zÀ-ÿ"
 LEAST_CHARS = 5
 LEAST_COUNT = 3
 DOMINANCE = 2  # times as frequent as a word must its form be
+WINDOW = 2  # letters among which the difference is looked for
+
+DISTINCT = 100_000  # words that a task counts before it hands the counts on
+
+_FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+def letter_runs(text: str | None, least_chars: int = 1) -> list[str]:
+    """The runs of letters in a text, A-Z as a-z."""
+    return re.findall(f"[{LETTERS}]{{{least_chars},}}", (text or "").encode().translate(_FOLD).decode())
 
 
 def count_words(docs: DataFrame, least_chars: int = LEAST_CHARS, least_count: int = LEAST_COUNT) -> DataFrame:
     """The words of all texts (runs of letters, A-Z as a-z) and how often they occur: word, n."""
-    runs = docs.select(F.explode(F.split("text", f"[^{LETTERS}]+")).alias("run")).where(F.length("run") >= least_chars)
-    counted = runs.groupBy("run").agg(F.count("*").alias("n"))  # case is folded once per distinct run
-    return (counted.groupBy(F.translate("run", _UPPER, _UPPER.lower()).alias("word")).agg(F.sum("n").alias("n"))
+
+    def handed_on(counts: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                counts.update(letter_runs(text.as_py(), least_chars))
+                if len(counts) > DISTINCT:
+                    yield handed_on(counts)
+                    counts = Counter()
+        yield handed_on(counts)
+
+    return (docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= least_count))
 
 
-def _cheapest_pair(grams: Column) -> Column:
-    """Places of the two disjoint bigrams with the smallest summed frequency, by dynamic programming.
+def cheapest_pivots(prefix: list[tuple[int, int]]) -> tuple[int, int]:
+    """Places of the two disjoint bigrams with the smallest summed frequency, for (place, frequency) by place.
 
-    ``grams`` holds (place, cost) by place. The state has the cheapest bigram that ends before the last one seen
-    can overlap it, the last one, and the cheapest pair so far.
+    Dynamic programming: the best pair that ends in a bigram adds it to the cheapest one that ends before it.
     """
-    one, two = "struct<cost:bigint,place:int>", "struct<cost:bigint,first:int,second:int>"
-    start = F.struct(F.lit(None).cast(one).alias("settled"), F.lit(None).cast(one).alias("last"), F.lit(None).cast(two).alias("pair"))
+    pairs, before, k = [], [], 0
+    for place, cost in prefix:
+        while prefix[k][0] <= place - 2:
+            before = [min([*before, (prefix[k][1], prefix[k][0])])]
+            k += 1
+        pairs += [(cheapest + cost, first, place) for cheapest, first in before]
+    return min(pairs)[1:]
 
-    def step(state: Column, gram: Column) -> Column:
-        apart = F.when(state["last"]["place"] < gram["place"] - 1, state["last"])
-        before = F.least(state["settled"], apart)
-        pair = F.when(before.isNotNull(), F.struct((before["cost"] + gram["cost"]).alias("cost"), before["place"].alias("first"),
-                                                   gram["place"].alias("second")))
-        return F.struct(F.least(state["settled"], state["last"]).alias("settled"),
-                        F.struct(gram["cost"].alias("cost"), gram["place"].alias("place")).alias("last"),
-                        F.least(state["pair"], pair).alias("pair"))
 
-    best = F.aggregate(grams, start, step)["pair"]
-    return F.array(best["first"], best["second"])
+def search_keys(word: str, place: int, moved: range) -> set[str]:
+    """The text outside each window, for the windows behind and before the bigram at ``place``.
 
-
-def _keys(places: Column) -> Column:
-    """For each bigram, the word up to its end and the word from its start on."""
-    word = F.col("word")
-    return F.flatten(F.transform(places, lambda p: F.array(F.concat(F.lit("<"), F.substring(word, F.lit(1), p + 1)),
-                                                           F.concat(F.lit(">"), F.substring(word, p, F.length(word))))))
+    ``moved`` has the lengths by which the other word may be shorter or longer.
+    """
+    after = [(word[:a], word[max(a, a + WINDOW + d) :]) for a in range(place + 2, len(word) + 1, WINDOW) for d in moved]
+    before = [(word[: max(0, b - WINDOW - d)], word[b:]) for b in range(place, -1, -WINDOW) for d in moved]
+    return {f"{left}*{right}" for left, right in after + before}
+
+
+def _indexed(frequency: dict[str, int]):
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 2000):
+                words, pivots, keys = [], [], []
+                for word in batch.column("word").slice(start, 2000).to_pylist():
+                    grams = sorted((frequency[word[p : p + 2]], word[p : p + 2], p) for p in range(len(word) - 1))
+                    # all bigrams equal to the third belong to the prefix, wherever they stand
+                    prefix = sorted((p, cost) for cost, gram, p in grams if (cost, gram) <= grams[2][:2])
+                    for pivot, places, moved in ((True, cheapest_pivots(prefix), range(1)), (False, [p for p, _ in prefix], range(-1, 2))):
+                        own = set().union(*(search_keys(word, p, moved) for p in places))
+                        words += [word] * len(own)
+                        pivots += [pivot] * len(own)
+                        keys += own
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(pivots, pa.bool_()), pa.array(keys, pa.string())],
+                                                 names=["word", "pivot", "key"])
+
+    return index
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -65,21 +107,14 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` (word) has distinct words of at least four letters.
     """
-    grams = words.select("word", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.length("word") - 1), lambda p: F.substring("word", p, F.lit(2)))).alias("place", "gram"))
-    frequency = grams.groupBy("gram").agg(F.count("*").alias("cost"))
+    grams = words.select(F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda p: F.substring("word", p, F.lit(2)))).alias("gram"))
     # one row per pair of letters of the alphabet, so always small
-    ranked = grams.join(F.broadcast(frequency), "gram").groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("cost", "gram", (F.col("place") + 1).alias("place")))).alias("grams"))
-    third = F.struct(F.col("grams")[2]["cost"], F.col("grams")[2]["gram"])
-    # all bigrams equal to the last one belong to the prefix, wherever they stand
-    prefix = ranked.select("word", F.filter("grams", lambda g: F.struct(g["cost"], g["gram"]) <= third).alias("grams"))
-    by_place = F.sort_array(F.transform("grams", lambda g: F.struct(g["place"].alias("place"), g["cost"].alias("cost"))))
-    indexed = cut_lineage(prefix.select("word", F.col("grams.place").alias("prefix"), _cheapest_pair(by_place).alias("pivots")))
-    pivots = indexed.select(F.col("word").alias("a"), F.explode(_keys(F.col("pivots"))).alias("key"))
-    prefixes = indexed.select(F.col("word").alias("b"), F.explode(F.array_distinct(_keys(F.col("prefix")))).alias("key"))
-    found = pivots.join(prefixes, "key").where(
-        (F.col("a") != F.col("b")) & (F.abs(F.length("a") - F.length("b")) <= 1) & (F.levenshtein("a", "b", 1) == 1))
+    frequency = {r.gram: r.n for r in grams.groupBy("gram").agg(F.count("*").alias("n")).collect()}
+    indexed = words.select("word").mapInArrow(_indexed(frequency), "word string, pivot boolean, key string").select(
+        "word", "pivot", F.xxhash64("key").alias("key"))
+    found = indexed.where("pivot").select("key", F.col("word").alias("a")).join(
+        indexed.where("NOT pivot").select("key", F.col("word").alias("b")), "key").where(
+        (F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
     pairs = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return pairs.select(F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")),
                                           F.struct(F.col("b").alias("word"), F.col("a").alias("near")))).alias("p")).select("p.*")

@@ -21,15 +21,17 @@ _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _SPACE = [0x20, *range(0x09, 0x0E)]
 
 
-def byte_values(separators: list[int]) -> np.ndarray:
-    """One random value per byte, A-Z as a-z; separators have 0."""
+def byte_values(separators: list[int], fold: bool = True) -> np.ndarray:
+    """One random value per byte, A-Z as a-z if ``fold``; separators have 0."""
     values = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-    values[65:91] = values[97:123]
+    if fold:
+        values[65:91] = values[97:123]
     values[separators] = 0
     return values
 
 
 SPACED = byte_values(_SPACE)  # words end at ASCII white space
+CASED = byte_values(_SPACE, fold=False)  # the same, and case counts
 LETTERS = byte_values([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])  # letters, digits, non-ASCII
 
 
@@ -95,6 +97,13 @@ def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def hash_spans(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each run of words from ``start`` to before ``end``; equal runs have equal hashes wherever they stand."""
+    powers, inverses = _powers(1 << max(16, len(words).bit_length()))
+    upto = np.concatenate([[np.uint64(0)], np.cumsum(mix(words) * powers[: len(words)], dtype=np.uint64)])
+    return mix((upto[end] - upto[start]) * inverses[start])
+
+
 def window_bounds(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Of each text, the first window and the one after the last that lie wholly inside it."""
     return first[:-1], np.maximum(first[:-1], first[1:] - size + 1)
