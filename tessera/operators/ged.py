@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.sizes import fits_broadcast
-from tessera.session import cut_lineage
+from tessera.operators.matching import cheapest_matching
+from tessera.session import cut_lineage, path_exists
 
 
 def ged_pairs(catalog: DataFrame) -> DataFrame:
@@ -123,46 +124,50 @@ def mirror_labels(hausdorff: DataFrame, pairs: DataFrame) -> DataFrame:
     return fwd.unionByName(back)
 
 
+LABEL_SCHEMA = "i bigint, j bigint, ged double, print_i bigint, print_j bigint, slice int"
+
+
+def edge_fingerprints(edges: DataFrame) -> DataFrame:
+    """(gid, print): a hash that changes with any edge of the graph."""
+    rows = F.bit_xor(F.xxhash64("eid", "src", "dst"))
+    return edges.groupBy("gid").agg(F.count("*").alias("n"), rows.alias("rows")).select("gid", F.xxhash64("n", "rows").alias("print"))
+
+
 def ged_label_table(spark, catalog: DataFrame, edges: DataFrame, path: str, n_slices: int = 8) -> DataFrame:
     """Write the label table under ``path`` slice by slice and return it.
 
-    Pairs are split into ``n_slices`` slices by a hash of i. Each slice is
-    computed and written as its own partition (dynamic partition overwrite,
-    so a slice interrupted half-way is rewritten whole). Slices that already
-    hold exactly the wanted pairs are skipped, so a restarted job computes only
-    what is missing, and added or removed graphs renew the slices they touch.
+    Labels are stored with fingerprints of the two graphs' edges. A run computes
+    the pairs without a label for today's edges and adds them, one slice (a hash
+    of i) at a time, so a restarted job computes what is missing, an added graph
+    its own pairs, and a changed graph gets new labels. Labels of earlier edges
+    stay in the files but are left out of the result.
     """
-    pairs = ged_pairs(catalog).withColumn("slice", F.pmod(F.xxhash64("i"), F.lit(n_slices)).cast("int"))
-    back = pairs.filter((F.col("kind") == "train") & (F.col("i") != F.col("j")))
-    wanted = pairs.select("i", "j", "slice").unionByName(back.select(F.col("j").alias("i"), F.col("i").alias("j"), "slice"))
-    todo = set(range(n_slices)) - _written_slices(spark, path)
-    if len(todo) < n_slices:
-        stored = spark.read.parquet(path).select("i", "j", F.col("slice").alias("stored"))
-        changed = wanted.join(stored, ["i", "j"], "full").filter("slice IS NULL OR stored IS NULL")
-        todo |= {r[0] for r in changed.select(F.coalesce("slice", "stored")).distinct().collect()}  # n_slices rows at most
-    if todo:
+    prints = edge_fingerprints(edges)
+    pairs = ged_pairs(catalog)
+    for side in ("i", "j"):
+        pairs = pairs.join(prints.select(F.col("gid").alias(side), F.col("print").alias(f"print_{side}")), side, "left")
+    pairs = cut_lineage(pairs.fillna(0, ["print_i", "print_j"]).withColumn("slice", F.pmod(F.xxhash64("i"), F.lit(n_slices)).cast("int")))
+    keys = ["i", "j", "print_i", "print_j"]
+    turned = pairs.filter((F.col("kind") == "train") & (F.col("i") != F.col("j"))).select(
+        F.col("j").alias("i"), F.col("i").alias("j"), F.col("print_j").alias("print_i"), F.col("print_i").alias("print_j"))
+    wanted = pairs.select(keys).unionByName(turned)
+    missing = pairs
+    if path_exists(spark, path):
+        stored = spark.read.schema(LABEL_SCHEMA).parquet(path)
+        lost = cut_lineage(wanted.join(stored, keys, "left_anti").select(F.least("i", "j").alias("a"), F.greatest("i", "j").alias("b")).distinct())
+        missing = cut_lineage(pairs.withColumns({"a": F.least("i", "j"), "b": F.greatest("i", "j")}).join(lost, ["a", "b"], "left_semi").drop("a", "b"))
+    slices = sorted(r.slice for r in missing.select("slice").distinct().collect())  # n_slices rows at most
+    if slices:
         sigs = cut_lineage(signature_multiplicity(edges))
-        best = cut_lineage(best_substitution(pairs, sigs))
-        for s in sorted(todo):
-            part = pairs.filter(F.col("slice") == s)
-            h = _hausdorff_from(part, sigs, best)
-            rows = mirror_labels(h, part).withColumn("slice", F.lit(s))
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slice").parquet(path)
-    return spark.read.parquet(path).select("i", "j", "ged").join(wanted.select("i", "j"), ["i", "j"], "left_semi")
-
-
-def _written_slices(spark, path: str) -> set[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return set()
-    out = set()
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("slice="):
-            out.add(int(name.split("=", 1)[1]))
-    return out
+        best = cut_lineage(best_substitution(missing, sigs))
+        for s in slices:
+            part = missing.filter(F.col("slice") == s)
+            rows = mirror_labels(_hausdorff_from(part, sigs, best), part).join(wanted, ["i", "j"]).withColumn("slice", F.lit(s))
+            rows.write.mode("append").partitionBy("slice").parquet(path)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "i bigint, j bigint, ged double")
+    # a run that stopped while it published a slice can leave a label twice
+    return spark.read.schema(LABEL_SCHEMA).parquet(path).join(wanted, keys, "left_semi").select("i", "j", "ged").dropDuplicates(["i", "j"])
 
 
 def _hausdorff_from(pairs: DataFrame, sigs: DataFrame, best: DataFrame) -> DataFrame:
@@ -196,17 +201,8 @@ def ged_matrix_rows(labels: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- upper bound
 
 def node_matching(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """(i, j, a, b): a one-to-one map from nodes of i to nodes of j for every pair.
-
-    Each graph's nodes are ranked once, busiest first, and nodes of equal rank are mapped to each other. That covers
-    the smaller graph, maps nodes of like signature where the graphs are alike, and gives a graph against itself the
-    identity.
-    """
-    w = Window.partitionBy("gid").orderBy(F.desc("degree"), F.desc("n_out"), F.desc("self_loops"), "node")
-    ranked = node_signature(edges).select("gid", "node", F.row_number().over(w).alias("rank"))
-    left = pairs.select("i", "j").join(ranked.select(F.col("gid").alias("i"), F.col("node").alias("a"), "rank"), "i")
-    return left.join(ranked.select(F.col("gid").alias("j"), F.col("node").alias("b"), "rank"), ["j", "rank"]).select(
-        "i", "j", "a", "b")
+    """(i, j, a, b): the one-to-one map from nodes of i to nodes of j with the least summed cost, for every pair."""
+    return cheapest_matching(pairs, node_signature(edges)).select("i", "j", F.explode("mapping").alias("a", "b"))
 
 
 def matching_cost(pairs: DataFrame, edges: DataFrame, matching: DataFrame) -> DataFrame:
@@ -263,6 +259,13 @@ def ged_upper_bound(pairs: DataFrame, edges: DataFrame) -> DataFrame:
         "i", "j", "upper", F.coalesce("mapping", F.create_map().cast("map<int,int>")).alias("mapping"))
 
 
+def match_graph_nodes(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """(i, j, matching_cost, upper, mapping): the cheapest node mapping of each pair and the edit cost it implies."""
+    matched = cut_lineage(cheapest_matching(pairs, node_signature(edges)))
+    upper = matching_cost(pairs, edges, matched.select("i", "j", F.explode("mapping").alias("a", "b")))
+    return matched.join(upper, ["i", "j"]).select("i", "j", "matching_cost", "upper", "mapping")
+
+
 def _listed(rows: DataFrame, keys: list[str], item: str, name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.array_sort(F.collect_set(item)).alias(name))
 

@@ -11,9 +11,10 @@
 * saved query results: the SPARQL JSON results format, one file per
   question, the question id taken from the digits of the file name.
 
-Every reader is a Spark scan with a declared schema (documents are parsed
-whole with ``from_json``), so many files are read in parallel and no file is
-loaded on the driver. The results carry the columns of
+Every reader is a Spark scan with a declared schema, so many files are read in
+parallel and no file is loaded on the driver. Provenance graphs can be larger
+than a worker's memory; each of their files is read by many tasks. The other
+documents are parsed whole with ``from_json``. The results carry the columns of
 :data:`tessera.sources.tables.SCHEMAS` and can be written as those tables.
 """
 
@@ -22,13 +23,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+from tessera.sources.json_lists import read_list_entries
 from tessera.sources.tables import SCHEMAS
 
-NODE_LINK_SCHEMA = (
-    "directed boolean, multigraph boolean, "
-    "nodes array<struct<id: string, type: string>>, "
-    "links array<struct<source: string, target: string, key: int, relation: string, type: string, label: string>>"
-)
+NODE_SCHEMA = "id string, type string"
+LINK_SCHEMA = ("source string, target string, key int, relation string, type string, label string, "
+               "link_id bigint, event_time string, detail string")
 QUESTIONS_SCHEMA = "questions array<struct<id: string, question: array<struct<language: string, string: string>>>>"
 RESULTS_SCHEMA = (
     "head struct<vars: array<string>>, "
@@ -50,29 +51,28 @@ def host_of(file: F.Column) -> F.Column:
     return F.regexp_extract(file, r"_([^_/]*?)(\.json)?$", 1)
 
 
-def read_node_link_graphs(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_node_link_graphs(spark: SparkSession, path: str, host: F.Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(links, nodes) in the ``prov_links`` and ``prov_nodes`` layouts from node-link JSON files.
 
-    A link's relation is its ``relation`` attribute, else ``type``, else
-    ``label``; ``link_key`` is the parallel-edge key (0 when absent). Ids are
-    hashes of the identifying columns, so a reread gives the same ids.
-    Timestamps are not part of the format and stay null.
+    ``host`` tells the host from the column ``file``, the file's path; by default
+    it is ``host_of`` it. A link's relation is its ``relation`` attribute, else
+    ``type``, else ``label``; ``link_key`` is the parallel-edge key (0 when absent).
+    Links keep their ``link_id``, ``event_time`` and ``detail`` if they have them; else
+    the id is a hash of the identifying columns, so a reread gives the same one.
+    A link's end has the type of the host's last node entry with its id.
     """
-    g = _documents(spark, path).select(host_of(F.col("file")).alias("host"),
-                                       F.from_json("text", NODE_LINK_SCHEMA).alias("g"))
-    nodes = g.select("host", F.explode("g.nodes").alias("n")).select(
-        "host", F.col("n.id").alias("node_id"), F.col("n.type").alias("node_type"))
-    nodes = nodes.withColumn("node_uid", F.xxhash64("host", "node_id")).withColumn("first_seen", F.lit(None))
-    links = g.select("host", F.explode("g.links").alias("l")).select(
-        "host", F.col("l.source").alias("source"), F.col("l.target").alias("target"),
-        F.coalesce(F.col("l.key"), F.lit(0)).alias("link_key"),
-        F.coalesce(F.col("l.relation"), F.col("l.type"), F.col("l.label")).alias("relation"))
-    types = nodes.groupBy("host", "node_id").agg(F.min("node_type").alias("node_type"))
+    entries = cut_lineage(read_list_entries(spark, path).withColumn("host", host_of(F.col("file")) if host is None else host))
+    nodes = entries.where("list = 'nodes'").select("host", "block", "number", F.from_json("entry", NODE_SCHEMA).alias("n")).select(
+        "host", F.col("n.id").alias("node_id"), F.col("n.type").alias("node_type"), F.struct("block", "number").alias("place"))
+    links = entries.where("list = 'links'").select("host", F.from_json("entry", LINK_SCHEMA).alias("l")).select(
+        "host", "l.source", "l.target", F.coalesce("l.key", F.lit(0)).alias("link_key"), F.coalesce("l.relation", "l.type", "l.label").alias("relation"),
+        "l.link_id", "l.event_time", "l.detail")
+    types = cut_lineage(nodes.groupBy("host", "node_id").agg(F.max_by("node_type", "place").alias("node_type")))
     links = (links.join(types.toDF("host", "source", "source_type"), ["host", "source"], "left")
              .join(types.toDF("host", "target", "target_type"), ["host", "target"], "left")
-             .withColumn("link_id", F.xxhash64("host", "source", "target", "link_key"))
-             .withColumn("event_time", F.lit(None)).withColumn("ingest_time", F.lit(None))
-             .withColumn("detail", F.lit(None)))
+             .withColumn("link_id", F.coalesce("link_id", F.xxhash64("host", "source", "target", "link_key")))
+             .withColumn("ingest_time", F.lit(None)))
+    nodes = nodes.withColumn("node_uid", F.xxhash64("host", "node_id")).withColumn("first_seen", F.lit(None))
     return _conform(links, "prov_links"), _conform(nodes, "prov_nodes")
 
 

@@ -1,4 +1,5 @@
 import itertools
+import os
 import random
 
 import pytest
@@ -6,6 +7,7 @@ from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
 from tessera.operators import ged
+from tessera.operators.matching import cheapest_matching
 from tessera.plans import ged_jobs as gj
 from tessera.sources.tables import Tables
 
@@ -196,3 +198,63 @@ def test_label_costs_stay_below_the_exact_cost(spark):
         assert r.ged <= cheapest_edit(graphs[r.i], graphs[r.j], cost) + 1e-9
         assert r.ged == 0 if r.i == r.j else (r.n_i, r.n_j) == (len(graphs[r.i][0]), len(graphs[r.j][0]))
     assert sum(r.ged > 0 for r in found) > len(found) / 2
+
+
+def cheapest_by_trying_all(a, b):
+    """Least matching cost of two lists of (self-loops, in, out), over all one-to-one maps."""
+    a, b = sorted((a, b), key=len)
+    costs = []
+    for image in itertools.permutations(range(len(b)), len(a)):
+        cost = sum(abs(x - y) for k, n in enumerate(image) for x, y in zip(a[k], b[n]))
+        costs.append(cost + sum(1 + sum(b[n]) for n in range(len(b)) if n not in image))
+    return min(costs)
+
+
+def test_matching_is_the_cheapest_of_all(spark):
+    draw = random.Random(11)
+    signatures = {g: [tuple(draw.choice([0, 0, 1, 2, 5]) for _ in range(3)) for _ in range(draw.randrange(7))] for g in range(16)}
+    table = spark.createDataFrame([(g, 7 * k, *s) for g, own in signatures.items() for k, s in enumerate(own)],
+                                  "gid long, node int, self_loops int, n_in int, n_out int")
+    pairs = spark.createDataFrame(list(itertools.product(signatures, repeat=2)), "i long, j long")
+    rows = cheapest_matching(pairs, table).collect()
+    assert len(rows) == len(signatures) ** 2
+    for r in rows:
+        a, b = signatures[r.i], signatures[r.j]
+        mapped = {x // 7: y // 7 for x, y in r.mapping.items()}
+        assert len(set(mapped.values())) == len(mapped)
+        cost = sum(abs(x - y) for k, n in mapped.items() for x, y in zip(a[k], b[n]))
+        cost += sum(1 + sum(a[k]) for k in range(len(a)) if k not in mapped) + sum(1 + sum(b[n]) for n in range(len(b)) if n not in mapped.values())
+        assert r.matching_cost == cost == cheapest_by_trying_all(a, b)
+
+
+def test_matching_laws(spark, sf01):
+    t = Tables(spark, sf01)
+    pairs = ged.ged_pairs(t.graph_catalog)
+    rows = {(r.i, r.j): r for r in ged.match_graph_nodes(pairs, t.graph_edges).collect()}
+    least = {(r.i, r.j): r.ged for r in ged.ged_hausdorff(pairs, t.graph_edges).collect()}
+    turned = pairs.select(F.col("j").alias("i"), F.col("i").alias("j"))
+    renumbered = t.graph_edges.withColumns({"src": 100 - F.col("src"), "dst": 100 - F.col("dst")})
+    other = {(r.j, r.i): r.matching_cost for r in cheapest_matching(turned, ged.node_signature(renumbered)).collect()}
+    assert rows.keys() == least.keys() == other.keys()
+    for key, r in rows.items():
+        assert r.upper >= least[key] and r.matching_cost == other[key]
+        assert r.i != r.j or r.matching_cost == r.upper == 0
+
+
+def test_changed_and_added_graphs_get_new_labels(spark, tmp_path):
+    def edges(sizes):
+        return spark.createDataFrame([(g, k, 0, k + 1, "read") for g, n in sizes.items() for k in range(n)], "gid long, eid int, src int, dst int, relation string")
+
+    def labels(sizes):
+        catalog = spark.createDataFrame([(g, "train") for g in sizes], "gid long, split string")
+        rows = ged.ged_label_table(spark, catalog, edges(sizes), path, n_slices=2).collect()
+        fresh = ged.ged_label_table(spark, catalog, edges(sizes), str(tmp_path / f"fresh{len(os.listdir(tmp_path))}"), n_slices=2)
+        assert sorted(rows) == sorted(fresh.collect()) and len(rows) == len(sizes) ** 2
+        return spark.read.parquet(path).count()
+
+    path = str(tmp_path / "labels")
+    assert labels({1: 3, 2: 3, 3: 8}) == 9
+    assert labels({1: 3, 2: 3, 3: 8}) == 9
+    assert labels({1: 3, 2: 9, 3: 8}) == 9 + 5  # the changed graph's own pairs
+    assert labels({1: 3, 2: 9, 3: 8, 4: 2}) == 14 + 7  # the added graph's
+    assert labels({1: 3, 2: 9}) == 21

@@ -45,6 +45,32 @@ def test_node_link_graphs(spark, tmp_path):
         ("hostA", "f/a.exe", "file"), ("hostA", "p/1", "Process"), ("hostB", "7", "process"), ("hostB", "8", None)]
 
 
+def test_one_document_read_by_many_tasks(spark, tmp_path):
+    # made-up entries with every character that could be mistaken for an object border
+    odd = ['}, {"id": "x"}, {', "\\", '\\"', '"], "links": [{', "line\nbreak", "é\u2028😀", "{" * 40, '{"' * 9, "", None, "x" * 3000]
+    nodes = [{"id": f"n{k}", "type": odd[k % len(odd)], "more": {"a": [{}, {"b": [1]}], "c": odd[k % 7]}} for k in range(300)]
+    nodes += [{"id": "n1", "type": "late"}, {"id": "n2", "type": None}]
+    links = [{"source": f"n{k % 310}", "target": "n1", "key": k, "link_id": k, "detail": odd[k % len(odd)], "type": "read"} for k in range(500)]
+    graph = {"directed": True, "graph": {"nodes": [{"id": "no"}]}, "tags": [1, 2], "nodes": nodes, "links": links, "end": {"links": [{}]}}
+    folder = tmp_path / "graphs"
+    folder.mkdir()
+    (folder / "g_a.json").write_text(json.dumps(graph, ensure_ascii=False))
+    (folder / "g_b.json").write_text(json.dumps(graph, indent=2))
+    types = {n["id"]: n["type"] for n in nodes}
+    want = sorted((e["link_id"], e["source"], e["key"], e["detail"] or "-", types.get(e["source"]) or "-", "late") for e in links)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split in ("1000", "7001", size):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            found, told = ji.read_node_link_graphs(spark, str(folder))
+            rows = found.collect()
+            for host in ("a", "b"):
+                assert sorted((r.link_id, r.source, r.link_key, r.detail or "-", r.source_type or "-", r.target_type) for r in rows if r.host == host) == want
+            assert told.count() == 2 * len(nodes)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_ioc_json(spark, tmp_path):
     # made-up indicators, one with a trailing space kept as written
     p = write(tmp_path / "iocs.json", {"ipv4addr": ["10.0.0.9"], "fqdn": [], "filename": ["x.exe ", "Y.DLL"]})
