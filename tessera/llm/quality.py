@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.sizes import broadcast_small
 from tessera.llm.near_duplicates import THRESHOLD, connected_components
 from tessera.llm.rows import row_key
 from tessera.session import cut_lineage
@@ -67,24 +68,29 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
+def _passages(texts: DataFrame) -> DataFrame:
+    """(copy, passages): hashes of each text's distinct passages; null for a text of fewer words."""
+    return (texts.select("copy", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
+            .select("copy", F.array_distinct(F.transform(_windows(F.col("words")), lambda h: F.hash(h))).alias("passages")))
+
+
 def near_copies(texts: DataFrame) -> DataFrame:
     """Classes of near copies among ``texts`` (copy, text), where ``copy`` is a hash of the text: node, component.
 
     Texts without a near copy have no row. MinHash values of the texts' passages of ``WINDOW`` words propose links,
-    each to the first text of a band; those with a Jaccard similarity of ``THRESHOLD`` hold, and linked texts are
-    one class.
+    each to the first and the last text of a band; those with a Jaccard similarity of ``THRESHOLD`` hold, and linked
+    texts are one class. Only the values are shuffled for all texts; passages are for those in a proposed link.
     """
-    held = cut_lineage(
-        texts.select("copy", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
-        .select("copy", F.array_distinct(F.transform(_windows(F.col("words")), lambda h: F.hash(h))).alias("passages"))
-        .groupBy("copy").agg(F.first("passages").alias("passages"))
-        .where("passages is not null"))  # not earlier: the filter would find the words again for each passage
-    signed = (held.select("copy", F.explode("passages").alias("passage"))
+    # explode_outer: for explode, Spark would find the passages once more to leave out empty lists
+    signed = (_passages(texts).select("copy", F.explode_outer("passages").alias("passage")).where("passage is not null")
               .groupBy("copy").agg(*[F.min(F.xxhash64("passage", F.lit(k))).alias(f"h{k}") for k in range(BAND_HASHES * BANDS)]))
     bands = cut_lineage(signed.select("copy", F.explode(F.array(*[
         F.xxhash64(F.lit(b), *[f"h{b * BAND_HASHES + k}" for k in range(BAND_HASHES)]) for b in range(BANDS)])).alias("band")))
-    heads = bands.groupBy("band").agg(F.min("copy").alias("head"), F.count("*").alias("n")).where("n > 1").select("band", "head")
-    pairs = bands.join(heads, "band").where("copy != head").select("copy", "head").distinct()
+    heads = bands.groupBy("band").agg(F.array(F.min("copy"), F.max("copy")).alias("heads"), F.count("*").alias("n")).where("n > 1")
+    pairs = cut_lineage(bands.join(heads, "band").select("copy", F.explode("heads").alias("head")).where("copy != head").select(
+        F.least("copy", "head").alias("copy"), F.greatest("copy", "head").alias("head")).distinct())
+    proposed = broadcast_small(pairs.select(F.explode(F.array("copy", "head")).alias("copy")).distinct())
+    held = cut_lineage(_passages(texts.join(proposed, "copy")).groupBy("copy").agg(F.first("passages").alias("passages")))
     both = F.size(F.array_intersect("passages", "head_passages"))
     links = (pairs.join(held, "copy").join(held.select(F.col("copy").alias("head"), F.col("passages").alias("head_passages")), "head")
              .where(both >= THRESHOLD * (F.size("passages") + F.size("head_passages") - both)))
@@ -98,16 +104,15 @@ def common_lines(docs: DataFrame, most_texts: int = MOST_TEXTS) -> DataFrame:
     """
     lines = (
         docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("copy"),
-                    F.explode(F.transform(_lines(F.coalesce("text", F.lit(""))), lambda x: F.struct(_normal(x).alias("line"), F.length(F.regexp_replace(x, BLANK, "")).alias("chars")))).alias("l"))
+                    F.explode_outer(F.transform(_lines(F.coalesce("text", F.lit(""))), lambda x: F.struct(_normal(x).alias("line"), F.length(F.regexp_replace(x, BLANK, "")).alias("chars")))).alias("l")).where("l is not null")
         .select("doc_id", "host", "copy", F.xxhash64("l.line").alias("line"), "l.chars"))
     def shared(lines: DataFrame, copy: str) -> DataFrame:
         frequent = lines.groupBy("host", "line").agg(F.count_distinct(copy).alias("texts")).where(F.col("texts") > most_texts)
-        return lines.join(frequent.select("host", "line"), ["host", "line"])
+        return lines.join(broadcast_small(frequent.select("host", "line")), ["host", "line"])
 
     # only texts with a line that enough others have too are compared with each other
     lines = cut_lineage(shared(lines, "copy"))
-    held = lines.select(F.col("copy").alias("_copy")).distinct()
-    texts = docs.select(F.xxhash64("text").alias("copy"), "text").join(held, F.col("copy") == F.col("_copy"), "left_semi")
+    texts = docs.select(F.xxhash64("text").alias("copy"), "text").join(broadcast_small(lines.select("copy").distinct()), "copy")
     classes = near_copies(texts).withColumnRenamed("node", "copy")
     lines = lines.join(classes, "copy", "left").withColumn("class", F.coalesce("component", "copy"))
     return shared(lines, "class").groupBy("doc_id").agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("chars"))
@@ -142,8 +147,10 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     keyed = docs.select(key.alias("doc_id"), "text", "source")
     common = cut_lineage(common_lines(keyed))
     # written down first: a filter would be pushed below the statistics and compute them again for each word
-    judged = cut_lineage(_judged(keyed, common, LEAST_LEFT).select("doc_id", "kept")).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    common = common.select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", F.xxhash64(_normal(x)))), "\n")
-    return (docs.join(judged, key == F.col("_kept"), "left_semi").join(common, key == F.col("_id"), "left")
-            .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left)).select(*docs.columns))
+    judged = cut_lineage(_judged(keyed, common, LEAST_LEFT).select("doc_id", "kept")).where("kept").select("doc_id").distinct()
+    # the document's own columns stay together, so that their names meet no others
+    rows = docs.select(key.alias("doc_id"), F.struct(*docs.columns).alias("row")).join(judged, "doc_id", "left_semi").join(
+        common.select("doc_id", "lines"), "doc_id", "left")
+    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda x: ~F.array_contains("lines", F.xxhash64(_normal(x)))), "\n")
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(left)
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
