@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tessera.llm.storage import open_folder, write_file
+from tessera.llm.words import text_blocks
 
 END_ID = 1
 ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("tokens", "<i8")])
 FILES_SCHEMA = "part int, records bigint, tokens bigint, width int"
 WORD_MEMO, CHUNK_MEMO = 1_500_000, 700_000  # words, and words with punctuation, that a worker remembers before it starts anew
 
+BLOCK_BYTES = 500_000  # of text encoded in one go
+
 
 def masked(data: bytes) -> int:
     """Checksum that stays useful when it is itself part of checked data."""
@@ -51,7 +54,7 @@ def unframe(data: memoryview | bytes, offset: int = 0) -> bytes:
 
 
 @cache
-def word_encoder(described: str, width: str) -> Callable[[str], bytes]:
+def word_encoder(described: str, width: str) -> Callable[[list[str]], list[bytes]]:
     """Encode texts word by word with the tokenizer that ``described`` (JSON) holds, packed in ``width``.
 
     For tokenizers that drop white space and split letters from punctuation, so that no token reaches over
@@ -71,26 +74,30 @@ def word_encoder(described: str, width: str) -> Callable[[str], bytes]:
     def parts(chunk: str) -> tuple[str, str]:
         """A word, in lower case where only A-Z change, and the punctuation after it."""
         word = chunk.rstrip(".,;:!?#*$%&")
-        if not word[-1:].isalnum():
+        if not word.lower()[-1:].isalnum():  # the lower case of some letters ends in a mark, which joins what follows
             return chunk, ""
         return (word.lower() if word.isascii() else word), chunk[len(word):]
 
-    def encode(text: str) -> bytes:
-        if any(s in text for s in special):
-            return pack(tokenizer.encode(text, add_special_tokens=False))
-        found = text.replace("\n", " ").split(" ")
-        if new := set(found).difference(chunks):
-            if len(chunks) > CHUNK_MEMO:
-                chunks.clear()
-                new = set(found)
-            split = {chunk: parts(chunk) for chunk in new}
-            wanted = {x for pair in split.values() for x in pair}
-            if len(words) > WORD_MEMO:
-                words.clear()
-            unknown = list(wanted.difference(words))
-            words.update(zip(unknown, map(pack, tokenizer.encode_batch_fast(unknown, add_special_tokens=False)), strict=True))
-            chunks.update((chunk, words[word] + words[tail]) for chunk, (word, tail) in split.items())
-        return b"".join(map(chunks.__getitem__, found))
+    def learn(new: set[str]) -> None:
+        split = {chunk: parts(chunk) for chunk in new}
+        wanted = {x for pair in split.values() for x in pair}
+        if len(words) > WORD_MEMO:
+            words.clear()
+        unknown = list(wanted.difference(words))
+        words.update(zip(unknown, map(pack, tokenizer.encode_batch_fast(unknown, add_special_tokens=False)), strict=True))
+        chunks.update((chunk, words[word] + words[tail]) for chunk, (word, tail) in split.items())
+
+    def encode(texts: list[str]) -> list[bytes]:
+        whole = {k: pack(tokenizer.encode(text, add_special_tokens=False)) for k, text in enumerate(texts) if any(s in text for s in special)}
+        found = [[] if k in whole else text.replace("\n", " ").split(" ") for k, text in enumerate(texts)]
+        if len(chunks) > CHUNK_MEMO:
+            chunks.clear()
+        packed = [list(map(chunks.get, own)) for own in found]
+        late = [k for k, own in enumerate(packed) if None in own]
+        learn({chunk for k in late for chunk, ids in zip(found[k], packed[k], strict=True) if ids is None})
+        for k in late:
+            packed[k] = list(map(chunks.__getitem__, found[k]))
+        return [whole[k] if k in whole else b"".join(own) for k, own in enumerate(packed)]
 
     return encode
 
@@ -118,11 +125,13 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str | None
         def fill(out) -> None:
             offset = 0
             for batch in (b for some in ([first], batches) for b in some):
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                    payload = encode(text.as_py() or "") + end
-                    out.write(frame(payload))
-                    entries.append((doc_id, offset, len(payload) // bytes_each))
-                    offset += len(payload) + 16
+                for a, b in text_blocks(batch.column("text"), BLOCK_BYTES):
+                    texts = batch.column("text").slice(a, b - a).fill_null("").to_pylist()
+                    for doc_id, ids in zip(batch.column("doc_id").slice(a, b - a).to_pylist(), encode(texts), strict=True):
+                        payload = ids + end
+                        out.write(frame(payload))
+                        entries.append((doc_id, offset, len(payload) // bytes_each))
+                        offset += len(payload) + 16
 
         write_file(folder, f"part-{part:06}.records", fill)
         index = np.array(entries, ENTRY)
