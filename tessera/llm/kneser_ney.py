@@ -109,7 +109,8 @@ def discounts(n: list[int]) -> tuple[float, float, float]:
 def train(docs: DataFrame, order: int = ORDER) -> Model:
     """Count the n-grams of ``docs`` (text) of up to ``order`` words, at least two, and write the model.
 
-    A null or empty text is one end token. Nothing is pruned: the arrays grow with the corpus.
+    A null or empty text is one end token. Nothing is pruned: the arrays grow with the corpus. Without any text, every
+    word is as unknown as the next.
     """
     spark = docs.sparkSession
     folder, parts = new_folder(spark, "ngrams"), int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -205,6 +206,8 @@ def _mapped(folder: str, part: int, width: int, kind: str) -> tuple[np.ndarray,
 
 def _look_up(model: Model, name: str, words: list[np.ndarray], width: int, kind: str = "<i8") -> np.ndarray:
     """Values of the n-grams ``words``, 0 for those that the model doesn't have. Sorted first, so that reads go forward."""
+    if not model.tokens:  # a model of no texts has no files
+        return np.zeros((len(words[0]), width), np.int64)
     hashes, part = _hash(words), _part(words, model.parts)
     order = np.lexsort([hashes, part])
     new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0

@@ -29,9 +29,11 @@ HEADERS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 #: What can stand in a head. Without an end tag, a head ends before anything else.
 _IN_HEAD = r"""(?:\s++|<!--.*?-->|<(script|style|template|noscript|title)\b[^>]*+>(?:.*?</\2\s*>|.*?(?=<body\b))
     |</?(?:base|basefont|bgsound|link|meta|noframes)\b[^>]*+>)*+"""
-_UNSEEN = re.compile(
+_HEAD_END = re.compile(r"</head\s*>", re.I)
+#: What a reader doesn't see, for pages without and with an end tag of a head.
+_UNSEEN = [re.compile(
     rf"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]*+>.*?(?:</\1\s*>|\Z)
-    |<head\b[^>]*+>(?:{_IN_HEAD}(?=<body\b)|.*?</head\s*>|{_IN_HEAD.replace("2", "3")})""", re.I | re.S | re.X)
+    |<head\b[^>]*+>(?:{_IN_HEAD}(?=<body\b){closed}|{_IN_HEAD.replace("2", "3")})""", re.I | re.S | re.X) for closed in ("", r"|.*?</head\s*>")]
 _TITLE = re.compile(r"<title\b[^>]*+>(.*?)(?:</title\s*>|\Z)", re.I | re.S)
 _LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z-]+)""", re.I)
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -43,7 +45,7 @@ _LINES = re.compile(r" ?\n[\s]*")
 
 def plain_text(page: str) -> str:
     """What a reader sees of an HTML page, one line per block."""
-    text = _TAG.sub("", _BLOCK.sub("\n", _UNSEEN.sub(" ", page).replace("\n", " ")))
+    text = _TAG.sub("", _BLOCK.sub("\n", _UNSEEN[_HEAD_END.search(page) is not None].sub(" ", page).replace("\n", " ")))
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 

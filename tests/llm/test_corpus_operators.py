@@ -10,6 +10,7 @@ import gzip
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -138,8 +139,11 @@ def test_cleaning_tells_rows_with_repeated_or_missing_ids_apart(spark):
     assert left(decontamination.drop_contaminated(frame, items)) == sorted((r for r in rows if r[1] is None or "three" not in r[1]), key=str)
 
 
+RANKS = secrets.word_ranks("the and with that have from this required massachusetts authentication".split())
+
+
 def test_guess_cost_and_secrets(spark):
-    assert secrets.guess_cost("password1999") < secrets.guess_cost("vK9#qLw2") and secrets.guess_cost("ab" * 50_000) < 10
+    assert secrets.guess_cost("password1999", RANKS) < secrets.guess_cost("vK9#qLw2", RANKS) and secrets.guess_cost("ab" * 50_000, RANKS) < 10
     texts = ['api_key = "abcdef123456xyz"', "password: changeme", "password: vK9#qLw2!x", "AKIAABCDEFGHIJKLMN", None]
     out = by_id(secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert {k: [s.kind for s in r.spans] for k, r in out.items()} == {0: ["assign"], 1: [], 2: ["guarded"], 3: ["access"], 4: []}
@@ -149,12 +153,39 @@ def test_guess_cost_and_secrets(spark):
     "password: QzXvKpLmWr", "password is QzXvKpLmWrTyBn", "DB_PASSWORD=p@ss!9Kx#Lq2", "client_secret: vK9#qLw2",
     "password        = vK9#qLw2!x", "SECRET_KEY = vK9#qLw2!x", "Bearer   vK9#qLw2!x"])
 def test_secrets_of_letters_and_in_settings(text):
-    assert [(text[start:end], kind) for start, end, kind, _ in secrets.secret_spans(text)] == [(re.split("[ =]", text)[-1], "guarded")]
+    assert [(text[start:end], kind) for start, end, kind, _ in secrets.secret_spans(text, RANKS)] == [(re.split("[ =]", text)[-1], "guarded")]
 
 
 @pytest.mark.parametrize("text", ["password: required", "The secret is Massachusetts", "the token is authentication"])
 def test_words_are_no_secrets(text):
-    assert secrets.secret_spans(text) == []
+    assert secrets.secret_spans(text, RANKS) == []
+
+
+@pytest.mark.parametrize("value", ["${DB_PASSWORD_VALUE}", "https://example.org/login/page", "{{ vault.secret_9x }}", "$(cat /run/key_7Q)", "%APP_PASS_WORD%"])
+def test_references_are_no_secrets(value):
+    assert secrets.secret_spans(f"password is {value}", RANKS) == []
+
+
+def test_a_login_in_an_address_is_a_secret():
+    assert secrets.secret_spans("token is https://me:vK9#qLw2@example.org/", RANKS)
+
+
+def test_long_texts_take_time_in_proportion():
+    def seconds(run, *given):
+        start = time.process_time()
+        run(*given)
+        return time.process_time() - start
+
+    settings = "password = aaaabbbbcccc\n" * 4000
+    heads = "<head><p>x</p>" * 3000
+    for run, text in ((lambda t: secrets.secret_spans(t, RANKS), settings), (warc.plain_text, heads)):
+        seconds(run, text)
+        assert seconds(run, text * 4) < 10 * seconds(run, text) + 0.2
+
+
+def test_language_model_of_no_texts(spark, docs):
+    rows = by_id(kneser_ney.score(docs, kneser_ney.train(docs.limit(0))))
+    assert len(rows) == len(TEXTS) and all(r.n_known == 0 and math.isfinite(r.score) for r in rows.values())
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
@@ -175,15 +206,29 @@ def test_large_groups_stay_in_as_few_shards_as_hold_them(spark):
     assert all(place[k] == place[k + 1] for k in range(420, 1000, 2))
 
 
-def test_shard_plans_cover_every_row_once():
-    random = np.random.default_rng(5)
-    for _ in range(200):
-        groups = {int(size): int(random.integers(1, 9)) for size in random.integers(1, 40, 6)}
-        total, shards = sum(size * n for size, n in groups.items()), int(random.integers(1, 9))
-        rooms = [(total + s) // shards for s in range(shards)]
-        plan = sharding.plan_shards(groups, rooms)
-        assert sorted(k for _, begin, end, _, _ in plan for k in range(begin, end)) == list(range(total))
-        assert sorted((s, slot + k) for _, begin, end, s, slot in plan for k in range(end - begin)) == [(s, k) for s in range(shards) for k in range(rooms[s])]
+def torn_by_packing(sizes, rooms):
+    """Groups that don't fit when the largest come first and each goes where most room is left."""
+    torn = 0
+    for size in sorted(sizes, reverse=True):
+        s = max(range(len(rooms)), key=rooms.__getitem__)
+        torn += rooms[s] < size
+        rooms[s] -= size if rooms[s] >= size else 0
+    return torn
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_shards_tear_no_more_groups_than_packing_does(spark, seed):
+    draw = np.random.default_rng(seed)
+    sizes = [int(n) for n in draw.choice([2, 3, 5, 17, 40], 60)] + [90]  # hardly any rows are free to fill gaps
+    texts = [f"text {g}" for g, size in enumerate(sizes) for _ in range(size)] + ["", None] * 5
+    out = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=6).collect()
+    rooms = [(len(texts) + s) // 6 for s in range(6)]
+    for s in range(6):
+        assert sorted(r.slot for r in out if r.shard == s) == list(range(rooms[s]))
+    places = {}
+    for r in out:
+        places.setdefault(texts[r.doc_id] or "", set()).add(r.shard)
+    assert sum(len(p) > 1 for p in places.values()) <= torn_by_packing([*sizes, 10], rooms)
 
 
 @pytest.mark.parametrize("order", [2, 3])
@@ -207,6 +252,14 @@ def test_language_model_looks_further_back_than_one_word(spark):
     assert out[0].score > out[1].score + 0.1
 
 
+def test_words_that_end_in_a_mark_in_lower_case(spark, tmp_path):
+    texts = ["BİLGİ. bilgi.", "İ.İ,x İ", "DİKKATİ!", "i̇. é. É? ǅ. Σ. ß,", "a.b c..d 'x' …", "٣. ⅷ, ½."]
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    files = token_records.write_token_records(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path))
+    for row in token_records.read_token_records(spark, str(tmp_path), files).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == [*plain.encode(texts[row.doc_id], add_special_tokens=False).ids, 1]
+
+
 def test_token_records_round_trip(spark, docs, tmp_path):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     files = token_records.write_token_records(docs, str(tmp_path))
