@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import kg as kgo
 from tessera.operators import linking as lk
 from tessera.operators import questions as qo
+from tessera.operators import redirects
 from tessera.session import cut_lineage, path_exists, work_path
 from tessera.sources.tables import Tables
 
@@ -190,3 +191,10 @@ def link_questions_job(spark: SparkSession, base: str, **limits: int | None) ->
     cols = ["question_id", "element", "item", "uri", "incoming", "score", "rank"]
     written = write_link_results(spark, rows, work_path(spark, "link_questions", base)).select(*cols)
     return written.join(questions.select("question_id"), "question_id", "left_semi")
+
+
+def canonical_triples_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the knowledge graph without redirects and return it."""
+    path = work_path(spark, "canonical_triples", base)
+    redirects.canonical_triples(Tables(spark, base).kg_triples).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

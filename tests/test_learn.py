@@ -1,6 +1,11 @@
+import math
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.ranking import global_positions
+from tessera.operators import features as fe
 from tessera.operators import learn
 from tessera.sources.tables import Tables
 
@@ -23,12 +28,38 @@ def test_training_pairs_are_permutations(spark, sf01):
     assert sorted(rows) == sorted(again)
 
 
-def test_edge_orientation(spark, sf01):
-    e = Tables(spark, sf01).graph_edges
-    und = {(r.gid, r.src, r.dst) for r in learn.edge_orientation(e, "undirected").collect()}
-    assert all((g, d, s) in und for g, s, d in und)
-    up = learn.edge_orientation(e, "upper").collect()
-    assert all(r.src < r.dst for r in up)
+def test_edge_orientation(spark):
+    rows = [(1, 0, 2, 1), (1, 1, 2, 1), (1, 2, 1, 3), (1, 3, 3, 3), (2, 0, 1, 2), (2, 1, 2, 1)]
+    edges = spark.createDataFrame(rows, "gid long, eid int, src int, dst int")
+    both = sorted(tuple(r) for r in learn.edge_orientation(edges, "undirected").collect())
+    assert both == [(1, 1, 2), (1, 1, 3), (1, 2, 1), (1, 3, 1), (1, 3, 3), (2, 1, 2), (2, 2, 1)]
+    assert sorted(tuple(r) for r in learn.edge_orientation(edges, "upper").collect()) == [(1, 1, 3), (2, 1, 2)]
+    with pytest.raises(ValueError):
+        learn.edge_orientation(edges, "down")
+
+
+def test_trained_model_beats_the_mean_and_the_given_weights(spark):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    weights, report = learn.train_similarity_model(t.graph_catalog, t.graph_edges, t.model_weights)
+    key = ["param", "k", "r", "c"]
+    given, new = ({tuple(r)[:4]: r.value for r in w.select(*key, "value").collect()} for w in (t.model_weights, weights))
+    assert given.keys() == new.keys() and all(map(math.isfinite, new.values()))
+    assert all(new[k] == given[k] for k in given if not k[0].startswith("head"))
+    errors = {r.kind: r for r in report.collect()}
+    for kind in ("train", "test"):
+        assert errors[kind].fitted_mse < min(errors[kind].mean_mse, errors[kind].given_mse)
+    # the table serves as it is in place of the given one
+    pairs = learn.labelled_targets(t.graph_catalog, t.graph_edges).where("kind = 'test'")
+    scored = pairs.join(fe.score_pairs(pairs, t.graph_edges, fe.Weights(weights)), ["i", "j"])
+    assert scored.agg(F.avg(F.pow(F.col("score") - F.col("target"), 2))).first()[0] == pytest.approx(errors["test"].fitted_mse)
+
+
+def test_equal_targets_leave_the_weights(spark, sf001):
+    t = Tables(spark, sf001)
+    edges = spark.createDataFrame([(g, 0, 0, 1, "read") for g in range(4)], "gid long, eid int, src int, dst int, relation string")
+    catalog = spark.createDataFrame([(g, "train" if g < 3 else "test") for g in range(4)], "gid long, split string")
+    weights, _ = learn.train_similarity_model(catalog, edges, t.model_weights)
+    assert sorted(weights.collect()) == sorted(t.model_weights.select(weights.columns).collect())
 
 
 def test_perturbed_pairs_consistent(spark, sf01):

@@ -76,10 +76,24 @@ def test_substring_trigram_path(spark):
     texts = spark.createDataFrame([("abcdef",), ("xyz",), ("zzab",)], "t string")
     pats = spark.createDataFrame([("cde",), ("ab",), ("yz",), ("q",), ("bcdef",)], "p string")
     small = {(r.t, r.p) for r in substring_matches(texts, "t", pats, "p").collect()}
-    big = {(r.t, r.p) for r in substring_matches(texts, "t", pats, "p", max_broadcast=0).collect()}
+    big = {(r.t, r.p) for r in substring_matches(texts, "t", pats, "p", max_tested=0).collect()}
     assert small == big == {("abcdef", "cde"), ("abcdef", "ab"), ("xyz", "yz"), ("zzab", "ab"), ("abcdef", "bcdef")}
 
 
+def test_substring_matches_with_very_many_patterns(spark):
+    import random
+
+    from tessera.functions.matching import substring_matches
+    draw = random.Random(8)
+    texts = {"".join(draw.choices("abcdéf/.", k=draw.randrange(30))) for _ in range(300)}
+    pats = {"".join(draw.choices("abcdéf/.", k=draw.choice([1, 3, 5, 6, 8]))) for _ in range(42_000)}
+    assert len(pats) > 20_000
+    got = substring_matches(spark.createDataFrame([(t,) for t in texts], "t string"), "t", spark.createDataFrame([(p,) for p in pats], "p string"), "p")
+    pieces = {(t, t[a:b]) for t in texts for a in range(len(t)) for b in range(a + 1, a + 9) if b <= len(t)}
+    rows = [(r.t, r.p) for r in got.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == {(t, p) for t, p in pieces if p in pats}
+
+
 def sequential_cover(entries: list[tuple[str, int, str, list[str]]]) -> list[list[str]]:
     """The greedy indicator cover of one host, run step by step: the emitted root lists in order.
 
