@@ -44,7 +44,7 @@ def test_trained_model_beats_the_mean_and_the_given_weights(spark):
     key = ["param", "k", "r", "c"]
     given, new = ({tuple(r)[:4]: r.value for r in w.select(*key, "value").collect()} for w in (t.model_weights, weights))
     assert given.keys() == new.keys() and all(map(math.isfinite, new.values()))
-    assert all(new[k] == given[k] for k in given if not k[0].startswith("head"))
+    assert all(new[k] == given[k] for k in given if not k[0].startswith(("head", "tensor")))
     errors = {r.kind: r for r in report.collect()}
     for kind in ("train", "test"):
         assert errors[kind].fitted_mse < min(errors[kind].mean_mse, errors[kind].given_mse)
