@@ -89,3 +89,15 @@ def test_rephrase_question_applies_the_repairs_in_order(spark):
     out = qo.rephrase_question(spark.createDataFrame(rows, "question_id long, text string"))
     assert {r.question_id: r.rephrased for r in out.collect()} == {
         1: "Is the Sun a Company and a Song?", 2: "Who sang for Whitey?", 3: None}
+
+
+def test_every_match_of_an_entity_is_a_candidate_and_is_found_once_for_all_questions(spark):
+    # Invented resources: 450 share the word "red", one of them also has the entity's other two words.
+    rows = [(f"http://x.org/resource/r{n:03}", kgo.LABEL, "Red thing") for n in range(450)]
+    rows += [("http://x.org/resource/r007", kgo.LABEL, "big, old red car"), ("http://x.org/resource/r008", kgo.LABEL, "big old car")]
+    kg = spark.createDataFrame(rows, "subject string, predicate string, object string")
+    entities = spark.createDataFrame([(q, e) for q in (1, 2) for e in ("red", "old Red BIG", "red blue")], "question_id long, entity string")
+    shared = kgo.label_matches(entities, kg)
+    assert shared.filter("entity = 'red'").count() == 451
+    got = {(r.question_id, r.entity): r["count"] for r in kgo.keyword_candidates(entities, kg).groupBy("question_id", "entity").count().collect()}
+    assert got == {(q, e): n for q in (1, 2) for e, n in (("red", 450), ("old Red BIG", 1))}
