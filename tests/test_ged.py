@@ -258,3 +258,20 @@ def test_changed_and_added_graphs_get_new_labels(spark, tmp_path):
     assert labels({1: 3, 2: 9, 3: 8}) == 9 + 5  # the changed graph's own pairs
     assert labels({1: 3, 2: 9, 3: 8, 4: 2}) == 14 + 7  # the added graph's
     assert labels({1: 3, 2: 9}) == 21
+
+
+def test_blocks_and_auctions_of_many_graphs(spark, monkeypatch):
+    # Invented graphs: a star, a ring, a star with a loop and a parallel edge, and one without edges.
+    star = [(1, n, 0, n + 1) for n in range(5)]
+    ring = [(2, n, n, (n + 1) % 4) for n in range(4)]
+    mixed = [(3, n, 0, n) for n in range(3)] + [(3, 3, 0, 2)]
+    edges = spark.createDataFrame([(*e, "r") for e in star + ring + mixed], "gid long, eid int, src int, dst int, relation string")
+    pairs = spark.createDataFrame([(i, j) for i in range(1, 5) for j in range(1, 5)], "i long, j long")
+    whole = sorted(ged.ged_hausdorff(pairs, edges).collect())
+    monkeypatch.setattr(ged, "BLOCK_GRAPHS", 1)
+    assert sorted(ged.ged_hausdorff(pairs, edges).collect()) == whole
+    bound = {(r.i, r.j): r.ged for r in whole}
+    assert bound[1, 4] == 6 + 5 and bound[4, 4] == bound[2, 2] == 0
+    upper = {(r.i, r.j): r.upper for r in ged.ged_upper_bound(pairs, edges).collect()}
+    assert set(upper) == set(bound) and all(upper[p] >= bound[p] for p in upper)
+    assert upper[1, 4] == 11 and upper[1, 1] == 0 and upper[4, 4] == 0
