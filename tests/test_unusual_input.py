@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 
+from tessera.functions.sizes import spread
 from tessera.operators import answers, ged, kg, questions
 from tessera.sources import ingest
 from tessera.sources.tables import SCHEMAS
@@ -47,3 +48,8 @@ def test_entity_tags(spark):
     asked = spark.createDataFrame([(k, "text") for k in range(5)], "question_id long, text string")
     tagged = spark.createDataFrame([(0, ["a"], ["B-PER"]), (1, ["a", "b"], ["O", None]), (2, [], []), (3, ["a"], None)], SCHEMAS["question_tags"])
     assert dict(map(tuple, questions.has_entity_tag(asked, tagged).collect())) == {0: True, 1: False, 2: False, 3: None, 4: None}
+
+
+def test_few_rows_that_take_long_are_spread_over_tasks(spark):
+    assert spread(spark.range(80), ["id"], 10).rdd.getNumPartitions() == 8
+    assert spread(spark.range(0), ["id"], 10).count() == 0
