@@ -1,6 +1,7 @@
 import itertools
 import os
 import random
+import time
 
 import pytest
 from oracle import assert_same, duck
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import ged
 from tessera.operators.matching import cheapest_matching
 from tessera.plans import ged_jobs as gj
+from tessera.session import cut_lineage
 from tessera.sources.tables import Tables
 
 
@@ -200,6 +202,19 @@ def test_label_costs_stay_below_the_exact_cost(spark):
     assert sum(r.ged > 0 for r in found) > len(found) / 2
 
 
+def test_label_costs_of_many_different_nodes(spark):
+    """40 graphs of 150 nodes that all look different: 36 million pairs of nodes."""
+    steps = spark.range(40 * 150).select((F.col("id") % 40).alias("gid"), F.expr("cast(id / 40 as int)").alias("node"))
+    relations = F.explode(F.filter(F.array(*[F.when(F.col("node").bitwiseAND(1 << b) > 0, F.lit(f"r{b}")) for b in range(8)], F.lit("r")), lambda r: r.isNotNull()))
+    edges = cut_lineage(steps.select("gid", F.col("node").alias("src"), F.col("node").alias("dst"), relations.alias("relation")))
+    graphs = spark.range(40)
+    pairs = graphs.select(F.col("id").alias("i")).join(graphs.select(F.col("id").alias("j")), how="cross")
+    start = time.time()
+    found = ged.ged_label_costs(pairs, edges).collect()
+    assert time.time() - start < 20
+    assert len(found) == 1600 and all((r.ged, r.n_i, r.n_j) == (0, 150, 150) for r in found)
+
+
 def cheapest_by_trying_all(a, b):
     """Least matching cost of two lists of (self-loops, in, out), over all one-to-one maps."""
     a, b = sorted((a, b), key=len)
