@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.functions.sizes import BROADCAST_BYTES, broadcast_small, fits_broadcast
+from tessera.functions.sizes import BROADCAST_BYTES, broadcast_small, fits_broadcast, spread
 from tessera.operators.matching import cheapest_matching
 from tessera.session import cut_lineage, path_exists
 
+TASK_PAIRS = 4_000_000  # pairs that a task forms
 BLOCK_GRAPHS = 256  # graphs whose signatures are compared with those of as many others in one go
 BLOCK_CELLS = 1_000_000  # signature pairs that are held at a time
 BLOCK_TASKS = 2000  # most tasks that the block pairs are dealt out to
@@ -37,14 +38,16 @@ def ged_pairs(catalog: DataFrame) -> DataFrame:
     """Labelled pairs: train x train with i <= j, and test x train.
 
     Forming all pairs is the definition of the job; the train list is
-    broadcast (after a size check) so the pair join never shuffles the pairs.
+    broadcast (after a size check) so the pair join never shuffles the pairs,
+    and the other side is dealt out so that no task forms too many of them.
     """
     train = catalog.filter(F.col("split") == "train").select(F.col("gid").alias("j")).distinct()
     test = catalog.filter(F.col("split") == "test").select(F.col("gid").alias("i")).distinct()
     right = F.broadcast(train) if fits_broadcast(train) else train
-    left_train = train.select(F.col("j").alias("i"))
+    each = max(1, TASK_PAIRS // max(1, train.count()))
+    left_train = spread(train.select(F.col("j").alias("i")), ["i"], each)
     tt = left_train.join(right, F.col("i") <= F.col("j")).withColumn("kind", F.lit("train"))
-    st = test.join(right, how="cross").withColumn("kind", F.lit("test"))
+    st = spread(test, ["i"], each).join(right, how="cross").withColumn("kind", F.lit("test"))
     return tt.unionByName(st).select("i", "j", "kind")
 
 

@@ -31,6 +31,13 @@ def test_hausdorff_at_sf0001(spark, sf001):
     assert_same(gj.ged_hausdorff_all_pairs_job(spark, sf001), duck(sf001), ged.GED_HAUSDORFF_SQL)
 
 
+def test_no_task_forms_too_many_pairs(spark, monkeypatch):
+    monkeypatch.setattr(ged, "TASK_PAIRS", 1000)
+    catalog = spark.range(300).select(F.col("id").alias("gid"), F.when(F.col("id") < 200, "train").otherwise("test").alias("split"))
+    tasks = ged.ged_pairs(catalog).withColumn("task", F.spark_partition_id()).groupBy("kind", "task").count().collect()
+    assert sum(r["count"] for r in tasks) == 20100 + 20000 and max(r["count"] for r in tasks) < 4000
+
+
 def test_upper_bound_laws(spark, sf01):
     t = Tables(spark, sf01)
     pairs = ged.ged_pairs(t.graph_catalog)
