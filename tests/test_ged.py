@@ -38,6 +38,12 @@ def test_no_task_forms_too_many_pairs(spark, monkeypatch):
     assert sum(r["count"] for r in tasks) == 20100 + 20000 and max(r["count"] for r in tasks) < 4000
 
 
+def test_both_ways_computes_distances_once(spark, sf001):
+    t = Tables(spark, sf001)
+    rows = ged.both_ways(ged.with_distances(ged.ged_pairs(t.graph_catalog), t.graph_edges))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_upper_bound_laws(spark, sf01):
     t = Tables(spark, sf01)
     pairs = ged.ged_pairs(t.graph_catalog)
