@@ -20,6 +20,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tessera.llm import byte_bpe, decontamination, kneser_ney, near_duplicates, pii, quality, secrets, sharding, token_records, warc
+from tessera.llm.storage import local_path
 
 PROSE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty"
 TEXTS = [None, "", " \n\t", "Hello  world, it's 2024!\n\n  Ünï çødé \U0001f600 x", PROSE, PROSE, PROSE.upper(), PROSE + " more", "a" * 3000,
@@ -252,6 +253,15 @@ def test_language_model_looks_further_back_than_one_word(spark):
     assert out[0].score > out[1].score + 0.1
 
 
+def test_language_model_takes_few_bytes_for_each_ngram(spark):
+    words = np.random.default_rng(5).zipf(1.3, 200_000) % 50_000
+    texts = [(k, " ".join(map(str, words[k * 1000 : k * 1000 + 1000]))) for k in range(200)]
+    model = kneser_ney.train(spark.createDataFrame(texts, "doc_id long, text string"))
+    files = [os.path.join(top, name) for top, _, names in os.walk(local_path(model.folder)) for name in names]
+    grams = sum(len({tuple(words[k : k + n]) for k in range(len(words) - n + 1)}) for n in (1, 2, 3))
+    assert sum(map(os.path.getsize, files)) < 12 * grams
+
+
 def test_words_that_end_in_a_mark_in_lower_case(spark, tmp_path):
     texts = ["BİLGİ. bilgi.", "İ.İ,x İ", "DİKKATİ!", "i̇. é. É? ǅ. Σ. ß,", "a.b c..d 'x' …", "٣. ⅷ, ½."]
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
