@@ -73,6 +73,16 @@ def test_phrase_similarity_laws(spark):
     assert got[3] == 0.0 and got[4] == 0.0
 
 
+def test_predicates_are_named_after_they_are_grouped(spark, capsys):
+    kg = spark.createDataFrame([("s", "http://x/p/birthPlace", "o"), ("t", "http://x/p/birthPlace", "o"), ("s", None, "o")],
+                               "subject string, predicate string, object string")
+    names = kgo.predicate_names(kg)
+    assert [tuple(r) for r in names.collect()] == [("http://x/p/birthPlace", "birth Place", False)]
+    names.explain()
+    plan = capsys.readouterr().out
+    assert "regexp" in plan and "regexp" not in plan[plan.rindex("Aggregate"):]
+
+
 def test_link_rerun_replaces(spark, sf01, tmp_path):
     path = str(tmp_path / "links")
     r1 = spark.createDataFrame([(1, "none", None, None, None, None, None), (2, "none", None, None, None, None, None)],
