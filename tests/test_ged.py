@@ -255,6 +255,16 @@ def test_matching_is_the_cheapest_of_all(spark):
         assert r.matching_cost == cost == cheapest_by_trying_all(a, b)
 
 
+def test_matching_where_many_nodes_want_the_same_partners(spark):
+    """Invented graphs: three nodes want the same two partners, and the third partner is a million edges away."""
+    rows = [(1, k, 0, 5, 0) for k in range(3)] + [(2, 0, 0, 6, 0), (2, 1, 0, 7, 0), (2, 2, 0, 1_000_000, 0)]
+    table = spark.createDataFrame(rows, "gid long, node int, self_loops int, n_in int, n_out int")
+    start = time.time()
+    found = cheapest_matching(spark.createDataFrame([(1, 2), (2, 1)], "i long, j long"), table).collect()
+    assert [r.matching_cost for r in found] == [1 + 2 + 999_995] * 2
+    assert time.time() - start < 20
+
+
 def test_matching_laws(spark, sf01):
     t = Tables(spark, sf01)
     pairs = ged.ged_pairs(t.graph_catalog)
