@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -69,3 +70,14 @@ def test_gyear_edge_values(spark):
     assert got["0"] is None and got["-44"] is None and got["12000"] is None and got["abc"] is None
     out = {r.answer_pos: r.value_out for r in ans.filter_answers(b).collect()}
     assert out[0] == "1261-01-01" and out[1] == "0" and out[3] == "0042-01-01"
+
+
+def test_kendall_forms_no_row_per_rank_and_bit(spark):
+    draw = random.Random(3)
+    rows = [(q, j, draw.random(), draw.random()) for q in range(4) for j in range(1 + 20 * q)]
+    found = ev.kendall_per_query(spark.createDataFrame(rows, "query_id long, j long, prediction double, target double"))
+    assert "Generate" not in found._jdf.queryExecution().toString()
+    for r in found.collect():
+        own = [row[2:] for row in rows if row[0] == r.query_id]
+        signs = [1 if (a[0] < b[0]) == (a[1] < b[1]) else -1 for a, b in itertools.combinations(own, 2)]
+        assert r.n == len(own) and (r.tau is None if r.n < 2 else abs(r.tau - sum(signs) / len(signs)) < 1e-12)
