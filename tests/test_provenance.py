@@ -1,3 +1,5 @@
+import re
+
 from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
@@ -18,6 +20,25 @@ def test_suspicious_ego_networks(spark, sf01):
     assert_same(pj.suspicious_ego_networks_job(spark, sf01), duck(sf01), prov.SUSPICIOUS_EGO_NETWORKS_SQL)
 
 
+def test_links_meet_the_roots_before_the_allowed_neighbours(spark, sf01):
+    t = Tables(spark, sf01)
+    ego = prov.suspicious_ego_networks(t.prov_links, t.prov_nodes, t.ioc_entries)
+    joins = re.findall(r"Join .*", ego._jdf.queryExecution().optimizedPlan().toString())  # the last to run comes first
+    assert "neighbour" in joins[0] and "root" in joins[1]
+
+
+def test_seed_sizes_of_unusual_links(spark):
+    """Each two nodes count once, whichever way and however often they are linked; a missing end does not count."""
+    ends = [("a", "b"), ("b", "a"), ("a", "b"), ("a", "a"), ("a", None), (None, "c"), ("c", None), (None, None), ("a", "d")]
+    links = spark.createDataFrame([(k, "h", *e) for k, e in enumerate(ends)], "link_id long, host string, source string, target string")
+    nodes = spark.createDataFrame([("h", n, "file") for n in "abcde"], "host string, node_id string, node_type string")
+    iocs = spark.createDataFrame([("filename", "evil")], "category string, ioc string")
+    sizes = prov.benign_seed_sizes(links, nodes, iocs)
+    assert {r.seed: r.n_nodes for r in sizes.collect()} == {"a": 3, "b": 2, "c": 1, "d": 2}
+    plan = sizes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("least(")  # a pair is shuffled once, not once for each of its nodes
+
+
 def test_explore_graph(spark, sf01):
     assert_same(pj.explore_graph_job(spark, sf01), duck(sf01), prov.EXPLORE_GRAPH_SQL)
 
