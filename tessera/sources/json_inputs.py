@@ -61,9 +61,9 @@ def read_node_link_graphs(spark: SparkSession, path: str, host: F.Column | None
     the id is a hash of the identifying columns, so a reread gives the same one.
     A link's end has the type of the host's last node entry with its id.
     """
-    entries = cut_lineage(read_list_entries(spark, path).withColumn("host", host_of(F.col("file")) if host is None else host))
-    nodes = entries.where("list = 'nodes'").select("host", "block", "number", F.from_json("entry", NODE_SCHEMA).alias("n")).select(
-        "host", F.col("n.id").alias("node_id"), F.col("n.type").alias("node_type"), F.struct("block", "number").alias("place"))
+    entries = read_list_entries(spark, path).withColumn("host", host_of(F.col("file")) if host is None else host)
+    nodes = cut_lineage(entries.where("list = 'nodes'").select("host", "block", "number", F.from_json("entry", NODE_SCHEMA).alias("n")).select(
+        "host", F.col("n.id").alias("node_id"), F.col("n.type").alias("node_type"), F.struct("block", "number").alias("place")))
     links = entries.where("list = 'links'").select("host", F.from_json("entry", LINK_SCHEMA).alias("l")).select(
         "host", "l.source", "l.target", F.coalesce("l.key", F.lit(0)).alias("link_key"), F.coalesce("l.relation", "l.type", "l.label").alias("relation"),
         "l.link_id", "l.event_time", "l.detail")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.session import cut_lineage
+
 _ESCAPED = re.compile(r"\\.", re.DOTALL)
 _LIST = re.compile(r'"((?:[^"\\]|\\.)*)"\s*:\s*\[\s*$')
 
@@ -130,18 +132,19 @@ def read_list_entries(spark: SparkSession, path: str) -> DataFrame:
     ``entry`` starts with the object's text; what follows the object in the document may come after it, which
     ``from_json`` ignores. ``block`` and ``number`` order the entries of a document. Each file holds one object in UTF-8.
     Lists of other values than objects, and objects outside lists, are left out. The splits' notes pass through the
-    driver: a few numbers for each ``spark.sql.files.maxPartitionBytes`` of text.
+    driver: a few numbers for each ``spark.sql.files.maxPartitionBytes`` of text. The text is read twice, for the notes and
+    for the entries, which are written down, so the result can be used several times.
     """
     pieces = spark.read.text(path, lineSep="{").select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("piece"))
     notes = pieces.mapInArrow(_notes, "file string, block bigint, start int, inside int, depth int, list_depth int, list string").collect()
     starts = spark.createDataFrame(_starts(notes), "file string, block bigint, inside int, depth int, list string")
-    found = pieces.join(F.broadcast(starts), ["file", "block"]).mapInArrow(
-        _entries, "file string, block bigint, list string, number bigint, complete boolean, entry string")
+    found = cut_lineage(pieces.join(F.broadcast(starts), ["file", "block"]).mapInArrow(
+        _entries, "file string, block bigint, list string, number bigint, complete boolean, entry string"))
     # at most two parts per split
     in_order = Window.partitionBy("file").orderBy("block", "number")
     parts = found.where("NOT complete").withColumn("of", F.count_if(F.col("number") >= 0).over(in_order))
-    joined = parts.groupBy("file", "of").agg(F.sort_array(F.collect_list(F.struct("block", "number", "list", "entry"))).alias("parts"))
+    joined = cut_lineage(parts.groupBy("file", "of").agg(F.sort_array(F.collect_list(F.struct("block", "number", "list", "entry"))).alias("parts")))
     columns = ["file", "list", "block", "number", "entry"]
     return found.where("complete").select(columns).union(joined.select(
         "file", F.col("parts")[0]["list"], F.col("parts")[0]["block"], F.col("parts")[0]["number"], F.array_join("parts.entry", "")))

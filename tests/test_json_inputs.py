@@ -3,6 +3,7 @@
 import json
 
 from tessera.sources import json_inputs as ji
+from tessera.sources.json_lists import read_list_entries
 from tessera.sources.tables import SCHEMAS
 
 
@@ -104,3 +105,12 @@ def test_result_json(spark, tmp_path):
         ("system", 12, 0, "uri", "uri", None, "http://kg.example/r/A", None, None),
         ("system", 12, 1, "uri", "typed-literal", "http://www.w3.org/2001/XMLSchema#gYear", "1999", None, None),
     ]
+
+
+def test_entries_are_taken_from_the_text_once(spark, tmp_path):
+    # a made-up graph; one of its nodes has no type, and one list is empty
+    path = write(tmp_path / "g_a.json", {"nodes": [{"id": "n", "type": None}, {"id": "n", "type": "file"}], "links": []})
+    entries = read_list_entries(spark, path)
+    assert entries.inputFiles() == []  # later uses don't go back to the documents
+    assert [(r.list, json.JSONDecoder().raw_decode(r.entry)[0]["type"]) for r in entries.orderBy("block", "number").collect()] == [
+        ("nodes", None), ("nodes", "file")]
