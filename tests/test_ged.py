@@ -2,6 +2,7 @@ import itertools
 import os
 import random
 import time
+from collections import Counter
 
 import pytest
 from oracle import assert_same, duck
@@ -313,3 +314,20 @@ def test_blocks_and_auctions_of_many_graphs(spark, monkeypatch):
     upper = {(r.i, r.j): r.upper for r in ged.ged_upper_bound(pairs, edges).collect()}
     assert set(upper) == set(bound) and all(upper[p] >= bound[p] for p in upper)
     assert upper[1, 4] == 11 and upper[1, 1] == 0 and upper[4, 4] == 0
+
+
+def test_pairs_are_formed_once_if_their_graphs_are_known(spark):
+    """Also with a graph in two splits, one without edges, one without a split and one without an id."""
+    catalog = spark.createDataFrame([(1, "train"), (2, "train"), (2, "test"), (3, "test"), (4, "train"), (5, None), (6, "query"), (None, "test")],
+                                    "gid long, split string")
+    edges = spark.createDataFrame([(g, k, 0, k, "read") for g in (1, 2, 3, 5, 6) for k in range(g + 1)], "gid long, eid int, src int, dst int, relation string")
+    formed = spark.sparkContext.accumulator(0)
+
+    def note(i):
+        formed.add(1)
+        return i
+
+    pairs = ged.ged_pairs(catalog).withColumn("i", F.udf(note, "long")("i"))
+    found = ged.ged_hausdorff(pairs, edges, ged.paired_graphs(catalog)).collect()
+    assert formed.value == len(found) == 6 + 3 * 3
+    assert Counter(found) == Counter(ged.ged_hausdorff(ged.ged_pairs(catalog), edges).collect())
